@@ -50,9 +50,10 @@ def station_measures(readings: DataFrame, sets: DataFrame) -> DataFrame:
 def _fence_columns(df: DataFrame) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     lo = F.col("q1") - F.lit(1.5) * iqr
-    return df.withColumn(
-        "lo", F.when(F.col("measure") == "TEMP", lo).otherwise(F.greatest(lo, F.lit(0.0)))
-    ).withColumn("hi", F.col("q3") + F.lit(1.5) * iqr)
+    floored = F.when(F.col("measure") == "TEMP", lo).otherwise(F.greatest(lo, F.lit(0.0)))
+    return df.withColumn("lo", F.when(F.col("q1").isNotNull(), floored)).withColumn(
+        "hi", F.col("q3") + F.lit(1.5) * iqr
+    )
 
 
 def _finish(pairs: DataFrame, stats: DataFrame) -> DataFrame:

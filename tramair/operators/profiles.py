@@ -14,7 +14,11 @@ from pyspark.sql import types as T
 
 HOURS = tuple(range(24))
 HOUR_COLUMNS = tuple(f"P_{h:02d}h" for h in HOURS)
-EMPTY_PROFILE = F.create_map().cast(T.MapType(T.IntegerType(), T.DoubleType()))
+
+
+def empty_profile() -> F.Column:
+    """A typed empty hour map."""
+    return F.create_map().cast(T.MapType(T.IntegerType(), T.DoubleType()))
 
 
 def hourly_profile(indexed: DataFrame) -> DataFrame:

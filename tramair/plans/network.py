@@ -166,7 +166,7 @@ def _attach_profiles(st: SensorStages, seg: DataFrame) -> DataFrame:
     pm = profiles.profile_map(st.profile).select("station", "profile")
     return v.join(pm, "station", "left").select(
         "station_id", "station", "lines",
-        F.coalesce("profile", profiles.EMPTY_PROFILE).alias("profile"),
+        F.coalesce("profile", profiles.empty_profile()).alias("profile"),
         F.col("profile").isNotNull().alias("has_profile"),
     )
 
