@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_CSV_OPTIONS = {"header": "true", "sep": ";", "quote": '"', "escape": '"', "emptyValue": '""'}
+_CSV_OPTIONS = {"header": "true", "sep": ";", "quote": '"', "escape": '"'}
 
 SCORE_NODE_SCHEMA = T.StructType(
     [
