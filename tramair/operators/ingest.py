@@ -91,14 +91,17 @@ def classify_lines(lines: DataFrame, monitor_files: DataFrame) -> DataFrame:
     )
 
 
-def typed_readings(classified: DataFrame, keep_measures: bool = False) -> DataFrame:
-    """Kept lines with parsed measures; a measure the file does not carry is null."""
+def typed_readings(classified: DataFrame, keep_measures: bool = False, extra=()) -> DataFrame:
+    """Kept lines with parsed measures; a measure the file does not carry is null.
+
+    ``extra`` names further columns of ``classified`` to keep.
+    """
     kept = classified.where(F.col("reason").isNull())
     values = {
         m: F.when(F.array_contains(F.col("measures"), m), parse_measure(F.col(m))) for m in MEASURES
     }
     out = kept.withColumns(values)
-    cols = list(READING_COLUMNS) + (["measures"] if keep_measures else [])
+    cols = list(READING_COLUMNS) + (["measures"] if keep_measures else []) + list(extra)
     return out.select(*cols)
 
 
