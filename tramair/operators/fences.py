@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tramair.functions.measures import MEASURES
 from tramair.operators.joins import lookup_join
+from tramair.sources.tables import materialize
 
 KEYS = ("station", "measure")
 QUARTILES = (0.25, 0.75)
@@ -144,8 +145,9 @@ def exact_quartiles(values: DataFrame, probs=QUARTILES, accuracy: int = 10_000)
         "n_values",
         *[F.col("br")[2 * i].alias(f"lo_{i}") for i in range(len(probs))],
         *[F.col("br")[2 * i + 1].alias(f"hi_{i}") for i in range(len(probs))],
-    ).checkpoint()
-    picked = _exact_ranks(values, brackets, probs).checkpoint()
+    )
+    brackets = materialize(brackets, "quartile_brackets")
+    picked = materialize(_exact_ranks(values, brackets, probs), "quartile_ranks")
     missed = picked.where(~F.col("found")).select(*KEYS).distinct()
     if missed.take(1):
         open_brackets = brackets.join(missed, list(KEYS), "left_semi").select(

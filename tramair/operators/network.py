@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramair.functions.hashing import string_hash32
+from tramair.sources.tables import materialize
 
 
 def union_networks(*segment_tables: DataFrame) -> DataFrame:
@@ -124,8 +125,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     Alternates the large-star and small-star steps over the undirected edge
     list until it stops changing; the result links every vertex to the
     smallest name of its component in O(log n) rounds, with each round a
-    few shuffles of the edge list.  Lineage is cut with ``checkpoint()``
-    every round.  ``component`` is then the smallest ``station_id`` of the
+    few shuffles of the edge list.  Each round's edge list is written below
+    the shared folder, which cuts lineage.  ``component`` is then the smallest ``station_id`` of the
     component and ``component_size`` its vertex count.
     """
     und = (
@@ -133,8 +134,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         .where((F.col("u") != F.col("v")) & (F.col("u") != "") & (F.col("v") != ""))
         .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
         .distinct()
-        .checkpoint()
     )
+    und = materialize(und, "components_edges")
 
     def both_ways(e: DataFrame) -> DataFrame:
         return e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -166,7 +167,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
     current = und
     for _ in range(max_rounds):
-        nxt = small_star(large_star(current)).checkpoint()
+        nxt = materialize(small_star(large_star(current)), "components_round")
         changed = nxt.exceptAll(current).take(1) or current.exceptAll(nxt).take(1)
         current = nxt
         if not changed:

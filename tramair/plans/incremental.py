@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramair.operators import ingest
-from tramair.sources.tables import new_run_dir, read_table
+from tramair.sources.tables import materialize, new_run_dir, read_table
 
 KEY = ["file_id", "line_no"]
 
@@ -83,7 +83,7 @@ def _apply(spark, lines, monitor_files, days, readings_path, quarantine_path) ->
         existing = _read_or_none(spark, path)
         if existing is not None:
             first = first.join(existing.where(~F.col("batch_day").isin(days)).select(*KEY), KEY, "left_anti")
-    classified = ingest.classify_lines(first, monitor_files).checkpoint()
+    classified = materialize(ingest.classify_lines(first, monitor_files), "incremental_batch")
     readings = ingest.typed_readings(classified, extra=("batch_day",))
     quarantine = classified.where(F.col("reason").isNotNull()).select(*KEY, "date_heure", "reason", "batch_day")
     for df, path in ((readings, readings_path), (quarantine, quarantine_path)):

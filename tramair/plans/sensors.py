@@ -19,12 +19,11 @@ from tramair.sources.tables import read_table
 def readings_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, stacked readings: one row per distinct line of a known file with a readable time.
 
-    Writes the readings table and the quarantine of rejected lines; a rerun
+    Writes one table of all distinct lines, typed, with a reject reason; the
+    readings are its kept rows and the quarantine its rejected ones.  A rerun
     writes a new run folder with the same content.
     """
-    st = SensorStages(spark, data_dir, "readings_ingest")
-    st.quarantine  # the rejects are written next to the readings
-    return st.readings_out()
+    return SensorStages(spark, data_dir, "readings_ingest").readings_out()
 
 
 def quarantine_bad_readings(spark: SparkSession, data_dir: str) -> DataFrame:

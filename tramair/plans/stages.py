@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tramair.functions.measures import MEASURES, parse_measure
 from tramair.operators import fences as fence_ops
 from tramair.operators import forecast, ingest, readings as reading_ops
 from tramair.operators.profiles import hourly_profile
@@ -46,19 +47,23 @@ class SensorStages:
         return ingest.sensor_sets(self.files)
 
     @cached_property
-    def _ingested(self):
+    def lines(self) -> DataFrame:
+        """Every distinct line, typed, with its reject reason (null when kept), written once."""
         classified = ingest.classify_lines(ingest.distinct_lines(self.raw), self.files)
-        kept = ingest.typed_readings(classified, keep_measures=True)
-        return kept, ingest.quarantined_lines(classified)
+        typed = classified.withColumns(
+            {m: F.when(F.array_contains(F.col("measures"), m), parse_measure(F.col(m))) for m in MEASURES}
+        ).select(*ingest.READING_COLUMNS, "measures", "date_heure", "reason")
+        return self._write(typed, "lines")
 
     @cached_property
     def readings(self) -> DataFrame:
-        """Typed readings with each file's ``measures`` list, written once."""
-        return self._write(self._ingested[0], "readings")
+        """Typed readings with each file's ``measures`` list."""
+        return self.lines.where(F.col("reason").isNull()).drop("date_heure", "reason")
 
     @cached_property
     def quarantine(self) -> DataFrame:
-        return self._write(self._ingested[1], "quarantine")
+        """Rejected lines with raw time text and reason."""
+        return self.lines.where(F.col("reason").isNotNull()).select("file_id", "line_no", "date_heure", "reason")
 
     @cached_property
     def fences(self) -> DataFrame:
