@@ -103,7 +103,7 @@ def test_trees_beat_the_mean_and_stay_in_range(spark, n_trees, per_node, bootstr
     train, test = df.where("split = 'train'"), df.where("split = 'test'")
     model = models.fit_trees(train, FEATURES, n_trees=n_trees, features_per_node=per_node,
                              bootstrap=bootstrap, seed=7)
-    preds = models.predict_trees(test, model, FEATURES, n_trees=n_trees).collect()
+    preds = models.predict_trees(test, model, FEATURES).collect()
     assert len(preds) == test.count()
     stats = {r.station: r for r in train.groupBy("station").agg(
         F.avg("label").alias("m"), F.min("label").alias("lo"), F.max("label").alias("hi")).collect()}
@@ -116,7 +116,7 @@ def test_trees_beat_the_mean_and_stay_in_range(spark, n_trees, per_node, bootstr
             assert len({round(r.prediction, 12) for r in rows}) <= 32
     again = models.predict_trees(test, models.fit_trees(train, FEATURES, n_trees=n_trees,
                                  features_per_node=per_node, bootstrap=bootstrap, seed=7),
-                                 FEATURES, n_trees=n_trees).collect()
+                                 FEATURES).collect()
     first = {(r.station, r.line_no): r.prediction for r in preds}
     assert all(math.isclose(first[(r.station, r.line_no)], r.prediction, rel_tol=1e-9) for r in again)
 

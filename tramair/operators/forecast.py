@@ -6,9 +6,9 @@ complete row, calendar fields become features and the index is the label.
 
 The previous-row lookup must not sort a whole station in one task: a hub
 station can hold a large share of all rows.  Rows are therefore ordered
-inside ``(station, day)`` partitions, and the first row of each day takes the
-last index of the station's previous day with data, found on a small table
-of one row per station and day.
+inside ``(station, day, hour)`` partitions, and the first row of each hour
+takes the last index of the station's previous hour with data, found on a
+small table of one row per station and hour.
 """
 
 from __future__ import annotations
@@ -26,22 +26,21 @@ def _order_struct():
 
 def lag_feature(complete: DataFrame) -> DataFrame:
     """Attach the previous complete row's index per station; drop each station's first row."""
-    base = complete.select("file_id", "line_no", "station", "ts", "pollution_index").withColumn(
-        "day", F.to_date("ts")
+    base = complete.select("file_id", "line_no", "station", "ts", "pollution_index").withColumns(
+        {"day": F.to_date("ts"), "hr": F.hour("ts")}
     )
-    w = Window.partitionBy("station", "day").orderBy("ts", "file_id", "line_no")
+    bucket = ["station", "day", "hr"]
+    w = Window.partitionBy(*bucket).orderBy("ts", "file_id", "line_no")
     with_prev = base.withColumn("previous_index", F.lag("pollution_index").over(w))
-    day_last = base.groupBy("station", "day").agg(
-        F.max_by("pollution_index", _order_struct()).alias("last_index")
-    )
-    carry = day_last.withColumn(
-        "carried", F.lag("last_index").over(Window.partitionBy("station").orderBy("day"))
-    ).select("station", "day", "carried")
+    bucket_last = base.groupBy(*bucket).agg(F.max_by("pollution_index", _order_struct()).alias("last_index"))
+    carry = bucket_last.withColumn(
+        "carried", F.lag("last_index").over(Window.partitionBy("station").orderBy("day", "hr"))
+    ).select(*bucket, "carried")
     inner = with_prev.where(F.col("previous_index").isNotNull())
     firsts = (
         with_prev.where(F.col("previous_index").isNull())
         .drop("previous_index")
-        .join(carry, ["station", "day"])
+        .join(carry, bucket)
         .withColumnRenamed("carried", "previous_index")
         .where(F.col("previous_index").isNotNull())
     )
@@ -100,22 +99,24 @@ def rmse_by_station(predictions: DataFrame, model: str) -> DataFrame:
 def prediction_sample(predictions: DataFrame, features: DataFrame, per_station: int = 20) -> DataFrame:
     """The earliest ``per_station`` test rows per station, with hour, label and prediction.
 
-    A top-k per station: each task keeps at most ``per_station`` rows per
-    station before the final ranking, so a hub station never sorts in one task.
+    A top-k per station that never ranks a whole station in one task: rows
+    are first ranked within (station, day, hour) and only the first
+    ``per_station`` of each hour survive; the hours whose earlier hours hold
+    fewer than ``per_station`` survivors are then ranked per station.
     """
-    rows = predictions.join(features.select(*KEY, "ts", "hour"), list(KEY))
-    order = F.struct("ts", "file_id", "line_no")
-    # Bucket by day first so each window partition is bounded, then rank the survivors.
-    by_day = Window.partitionBy("station", F.to_date("ts")).orderBy(order)
-    pre = rows.withColumn("r", F.row_number().over(by_day)).where(F.col("r") <= per_station)
-    top = Window.partitionBy("station").orderBy(order)
-    days = pre.groupBy("station", F.to_date("ts").alias("d")).count()
-    first_days = days.withColumn(
-        "before", F.sum("count").over(Window.partitionBy("station").orderBy("d")) - F.col("count")
-    ).where(F.col("before") < per_station)
-    cand = pre.join(first_days.select("station", "d"),
-                    (pre.station == first_days.station) & (F.to_date(pre.ts) == first_days.d),
-                    "left_semi")
+    rows = predictions.join(features.select(*KEY, "ts", "hour"), list(KEY)).withColumn("day", F.to_date("ts"))
+    bucket = ["station", "day", "hour"]
+    order = [F.col("ts"), F.col("file_id"), F.col("line_no")]
+    pre = rows.withColumn("r", F.row_number().over(Window.partitionBy(*bucket).orderBy(*order))).where(
+        F.col("r") <= per_station
+    )
+    hours = pre.groupBy(*bucket).count()
+    running = Window.partitionBy("station").orderBy("day", "hour")
+    first_hours = hours.withColumn("before", F.sum("count").over(running) - F.col("count")).where(
+        F.col("before") < per_station
+    )
+    cand = pre.join(first_hours.select(*bucket), bucket, "left_semi")
+    top = Window.partitionBy("station").orderBy(*order)
     return (
         cand.withColumn("r", F.row_number().over(top))
         .where(F.col("r") <= per_station)

@@ -56,8 +56,7 @@ def _trees(st: SensorStages, n_trees: int, features_per_node: int | None, bootst
         train_rows(feats), FEATURES, n_trees=n_trees, max_depth=TREE_DEPTH, max_bins=TREE_BINS,
         features_per_node=features_per_node, bootstrap=bootstrap, seed=TREE_SEED,
     )
-    return models.predict_trees(test_rows(feats), model, FEATURES, n_trees=n_trees,
-                                max_depth=TREE_DEPTH).select(*OUT)
+    return models.predict_trees(test_rows(feats), model, FEATURES).select(*OUT)
 
 
 def _forest_features_per_node() -> int:
