@@ -96,28 +96,23 @@ def _exact_ranks(values: DataFrame, brackets: DataFrame, probs) -> DataFrame:
                 F.col("value") <= F.col(f"hi_{i}"),
                 F.struct(
                     F.lit(i).alias("i"),
+                    F.ceil(F.lit(float(p)) * F.col("n_values")).alias("target"),
                     F.when(F.col("value") >= F.col(f"lo_{i}"), F.col("value")).alias("band_value"),
                 ),
             )
-            for i in range(len(probs))
+            for i, p in enumerate(probs)
         ]
     )
     band = (
         joined.select(*KEYS, F.explode(per_prob).alias("b"))
         .where(F.col("b").isNotNull())
-        .select(*KEYS, "b.i", "b.band_value")
-        .groupBy(*KEYS, "i", "band_value")
+        .select(*KEYS, "b.i", "b.target", "b.band_value")
+        .groupBy(*KEYS, "i", "target", "band_value")
         .count()
     )
     w = Window.partitionBy(*KEYS, "i").orderBy(F.col("band_value").asc_nulls_first())
     ranked = band.withColumn("cum", F.sum("count").over(w))
-    rank_of = F.element_at(
-        F.array(*[F.lit(float(p)) for p in probs]), F.col("i") + 1
-    )
-    target = lookup_join(ranked, brackets.select(*KEYS, "n_values"), list(KEYS)).withColumn(
-        "target", F.ceil(rank_of * F.col("n_values"))
-    )
-    return target.groupBy(*KEYS, "i").agg(
+    return ranked.groupBy(*KEYS, "i").agg(
         F.min(F.when(F.col("band_value").isNotNull() & (F.col("cum") >= F.col("target")),
                      F.col("band_value"))).alias("q"),
         F.max(F.when(F.col("band_value").isNull(), F.col("cum"))).alias("below"),
