@@ -4,7 +4,7 @@ import pytest
 
 from tramair.plans import catalog
 from tramair.plans import catalog_sql as C
-from tramair.plans import network
+from tramair.plans import forecasting, network
 
 from compare import assert_same_rows
 
@@ -31,9 +31,22 @@ CASES = [
     (network.station_id_collisions, C.STATION_ID_COLLISIONS_SQL),
 ]
 
+SENSOR_CASES = [
+    (network.line_hourly_profile, C.LINE_HOURLY_PROFILE_SQL),
+    (catalog.catalog_vs_measured, C.CATALOG_VS_MEASURED_SQL),
+    (forecasting.row_counts, C.ROW_COUNTS_SQL),
+]
+
 
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, data_root, folder, job, sql):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(job(spark, data_dir), sql, data_dir)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", SENSOR_CASES, ids=[c[0].__name__ for c in SENSOR_CASES])
+def test_joined_jobs_match_reference_sql(spark, data_root, folder, job, sql):
+    data_dir = f"{data_root}/{folder}"
+    assert_same_rows(job(spark, data_dir), sql, data_dir)

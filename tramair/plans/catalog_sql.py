@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from tramair.functions.levels import LEVEL_RULES
 from tramair.functions.measures import DECIMAL_PATTERN
+from tramair.plans import sensors_sql as _S
 
 
 def level_sql(col: str) -> str:
@@ -161,3 +162,29 @@ STATION_ID_COLLISIONS_SQL = with_ctes(PREPARED_CTE, SCORES_CTE, STOPS_CTE) + f""
 FROM (SELECT station, {hash32_sql('station')} AS station_id
       FROM (SELECT station FROM members UNION SELECT station FROM scores))
 GROUP BY station_id HAVING count(*) >= 2"""
+
+_MASKING = (_S.SETS_CTE, _S.LINES_CTE, _S.CLASSIFIED_CTE, _S.READINGS_CTE, _S.FENCES_CTE, _S.MASKED_CTE)
+
+LINE_HOURLY_PROFILE_SQL = with_ctes(*_MASKING, _S.PROFILE_CTE, STOPS_CTE) + """SELECT m.line, p.hour,
+  avg(p.avg_index) AS avg_index, CAST(count(*) AS BIGINT) AS n_stations
+FROM members m JOIN profile p USING (station) GROUP BY m.line, p.hour"""
+
+CATALOG_VS_MEASURED_SQL = with_ctes(*_MASKING, PREPARED_CTE, SCORES_CTE) + """SELECT i.station,
+  s.score AS catalog_score, avg(i.pollution_index) AS mean_index, CAST(count(*) AS BIGINT) AS n_rows
+FROM indexed i JOIN scores s USING (station) GROUP BY i.station, s.score"""
+
+_NUMBERS = f"""numbers AS (
+  SELECT nom_de_la_station AS station, nom_de_la_ligne AS line, {decimal_comma_sql('stop_lat')} AS lat,
+         {decimal_comma_sql('stop_lon')} AS lon, pollution_air AS pollution FROM prepared
+)"""
+
+ROW_COUNTS_SQL = with_ctes(
+    *_MASKING, _S.COMPLETE_CTE, _S.LAG_CTE, _S.FEATURES_CTE, PREPARED_CTE, _NUMBERS
+) + """SELECT 'catalog_distinct_rows' AS metric,
+  CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM station_catalog)) AS BIGINT) AS value
+UNION ALL SELECT 'clustering_rows', CAST(count(*) AS BIGINT) FROM numbers
+  WHERE station IS NOT NULL AND line IS NOT NULL AND lat IS NOT NULL AND NOT isnan(lat)
+    AND lon IS NOT NULL AND NOT isnan(lon) AND pollution IS NOT NULL AND NOT isnan(pollution)
+UNION ALL SELECT 'complete_rows', CAST(count(*) AS BIGINT) FROM complete
+UNION ALL SELECT 'train_rows', CAST(count(*) AS BIGINT) FROM features WHERE split = 'train'
+UNION ALL SELECT 'test_rows', CAST(count(*) AS BIGINT) FROM features WHERE split = 'test'"""
