@@ -17,12 +17,14 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def lookup_join(fact: DataFrame, lookup: DataFrame, on, how: str = "inner",
-                row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                row_limit: int = BROADCAST_ROW_LIMIT, max_rows: int | None = None) -> DataFrame:
     """Join ``fact`` to ``lookup``, broadcasting ``lookup`` only when it is small.
 
-    ``lookup`` should be cheap to count: a dimension table or a materialised
-    aggregate.
+    ``max_rows`` is a known upper bound on the lookup's row count; without it
+    the lookup is counted, so it should be cheap to count: a dimension table
+    or a materialised aggregate.
     """
-    if lookup.count() <= row_limit:
+    rows = max_rows if max_rows is not None and max_rows <= row_limit else lookup.count()
+    if rows <= row_limit:
         return fact.join(F.broadcast(lookup), on, how)
     return fact.join(lookup, on, how)
