@@ -36,14 +36,22 @@ def parse_number(text: Column, pattern: str = NUMBER_PATTERN) -> Column:
     return F.when(text.rlike(pattern), F.trim(text).try_cast("double"))
 
 
+def _dotted(raw: Column) -> Column:
+    return F.trim(F.replace(raw, F.lit(","), F.lit(".")))
+
+
 def parse_measure(raw: Column) -> Column:
-    """Turn one raw measure cell into a double following the rules above."""
-    text = F.trim(F.regexp_replace(raw, ",", "."))
-    below = parse_number(F.regexp_replace(text, "<", "")) / F.lit(2.0)
-    above = parse_number(F.regexp_replace(text, ">", ""))
+    """Turn one raw measure cell into a double following the rules above.
+
+    The normalised text is used in the first condition, so code generation
+    computes it once per cell for all branches.  Null text falls through
+    every branch to null.
+    """
+    text = _dotted(raw)
+    below = parse_number(F.replace(text, F.lit("<"), F.lit(""))) / F.lit(2.0)
+    above = parse_number(F.replace(text, F.lit(">"), F.lit("")))
     return (
-        F.when(raw.isNull(), F.lit(None).cast("double"))
-        .when(text.contains("<"), below)
+        F.when(text.contains("<"), below)
         .when(text.contains(">"), above)
         .when(text == F.lit("ND"), F.lit(None).cast("double"))
         .otherwise(parse_number(text))
@@ -52,10 +60,10 @@ def parse_measure(raw: Column) -> Column:
 
 def is_censored(raw: Column) -> Column:
     """True when the trimmed text carries a detection-limit marker and parses."""
-    text = F.trim(F.regexp_replace(raw, ",", "."))
+    text = _dotted(raw)
     return (text.contains("<") | text.contains(">")) & parse_measure(raw).isNotNull()
 
 
 def parse_decimal_comma(raw: Column) -> Column:
     """Catalogue numbers: comma to dot, then a plain decimal number or null."""
-    return parse_number(F.regexp_replace(raw, ",", "."), DECIMAL_PATTERN)
+    return parse_number(F.replace(raw, F.lit(","), F.lit(".")), DECIMAL_PATTERN)

@@ -65,8 +65,15 @@ def file_header_check(monitor_files: DataFrame) -> DataFrame:
 
 
 def distinct_lines(air_readings: DataFrame) -> DataFrame:
-    """One row per ``(file_id, line_no)``; redeliveries of a line are identical copies."""
-    return air_readings.dropDuplicates(["file_id", "line_no"])
+    """One row per ``(file_id, line_no)``.
+
+    Redeliveries of a line are identical copies of the whole row, so a plain
+    ``distinct()`` keeps one per key.  It runs as a hash aggregate on the row
+    itself, with partial deduplication before the shuffle; keeping the first
+    of each key's other columns instead would need a sort-based aggregate
+    over the text columns.
+    """
+    return air_readings.distinct()
 
 
 def normalize_measures(lines: DataFrame) -> DataFrame:
