@@ -35,6 +35,7 @@ SENSOR_CASES = [
     (network.line_hourly_profile, C.LINE_HOURLY_PROFILE_SQL),
     (catalog.catalog_vs_measured, C.CATALOG_VS_MEASURED_SQL),
     (forecasting.row_counts, C.ROW_COUNTS_SQL),
+    (network.line_peak_hour, C.LINE_PEAK_HOUR_SQL),
 ]
 
 

@@ -28,6 +28,7 @@ CASES = [
     (forecasting.lag_feature, S.LAG_FEATURE_SQL),
     (forecasting.forecast_features, S.FORECAST_FEATURES_SQL),
     (forecasting.train_test_split, S.TRAIN_TEST_SPLIT_SQL),
+    (sensors.station_monthly_profile, S.STATION_MONTHLY_PROFILE_SQL),
 ]
 
 

@@ -77,3 +77,18 @@ def line_hourly_profile(profile: DataFrame, memberships: DataFrame) -> DataFrame
         .groupBy("line", "hour")
         .agg(F.avg("avg_index").alias("avg_index"), F.count("station").alias("n_stations"))
     )
+
+
+def monthly_profile(indexed: DataFrame) -> DataFrame:
+    """``(station, month, avg_index, n_rows)``: mean index per station and calendar month."""
+    return indexed.groupBy("station", F.month("ts").cast("int").alias("month")).agg(
+        F.avg("pollution_index").alias("avg_index"), F.count(F.lit(1)).alias("n_rows")
+    )
+
+
+def line_peak_hour(line_profile: DataFrame) -> DataFrame:
+    """The hour of highest mean index per line; ties go to the earliest hour."""
+    best = F.max(F.struct(F.col("avg_index"), (-F.col("hour")).alias("neg_hour")))
+    return line_profile.groupBy("line").agg(best.alias("b")).select(
+        "line", (-F.col("b.neg_hour")).cast("int").alias("peak_hour"), F.col("b.avg_index").alias("peak_index")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramair.functions.measures import MEASURES, is_censored, parse_measure
-from tramair.operators.ingest import classify_lines, distinct_lines, sensor_sets
+from tramair.operators.ingest import classify_lines, distinct_lines
 
 CONTENT = ("date_heure",) + MEASURES
 

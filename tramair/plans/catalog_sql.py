@@ -188,3 +188,10 @@ UNION ALL SELECT 'clustering_rows', CAST(count(*) AS BIGINT) FROM numbers
 UNION ALL SELECT 'complete_rows', CAST(count(*) AS BIGINT) FROM complete
 UNION ALL SELECT 'train_rows', CAST(count(*) AS BIGINT) FROM features WHERE split = 'train'
 UNION ALL SELECT 'test_rows', CAST(count(*) AS BIGINT) FROM features WHERE split = 'test'"""
+
+LINE_PEAK_HOUR_SQL = with_ctes(*_MASKING, _S.PROFILE_CTE, STOPS_CTE) + """, line_profile AS (
+  SELECT m.line, p.hour, avg(p.avg_index) AS avg_index FROM members m JOIN profile p USING (station)
+  GROUP BY m.line, p.hour
+)
+SELECT line, CAST(arg_max(hour, struct_pack(a := avg_index, h := -hour)) AS INTEGER) AS peak_hour,
+  max(avg_index) AS peak_index FROM line_profile GROUP BY line"""

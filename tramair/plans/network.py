@@ -161,6 +161,11 @@ def line_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.line_hourly_profile(prof, net.memberships(_segments(spark, data_dir)).select("line", "station").distinct())
 
 
+def line_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour of the highest mean index of each line's profile (earliest on ties)."""
+    return profiles.line_peak_hour(line_hourly_profile(spark, data_dir))
+
+
 def _attach_profiles(st: SensorStages, seg: DataFrame) -> DataFrame:
     v = net.graph_vertices(seg)
     pm = profiles.profile_map(st.profile).select("station", "profile")

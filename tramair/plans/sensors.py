@@ -6,7 +6,6 @@ Each public function takes ``(spark, data_dir)`` and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tramair.functions.measures import MEASURES
 from tramair.operators import fences as fence_ops
@@ -125,3 +124,8 @@ def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: files, rows, time span, hours with data and complete rows."""
     st = SensorStages(spark, data_dir, "station_coverage")
     return quality.station_coverage(st.readings, st.complete)
+
+
+def station_monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean pollution index per station and calendar month, next to the daily profile."""
+    return profiles.monthly_profile(SensorStages(spark, data_dir, "monthly_profile").indexed)

@@ -295,3 +295,6 @@ FORECAST_FEATURES_SQL = with_ctes(*_FORECAST) + """SELECT file_id, line_no, stat
   previous_index, label FROM features"""
 
 TRAIN_TEST_SPLIT_SQL = with_ctes(*_FORECAST) + "SELECT file_id, line_no, station, split FROM features"
+
+STATION_MONTHLY_PROFILE_SQL = with_ctes(*_MASKING) + """SELECT station, CAST(month(ts) AS INTEGER) AS month,
+  avg(pollution_index) AS avg_index, CAST(count(*) AS BIGINT) AS n_rows FROM indexed GROUP BY station, month(ts)"""
