@@ -168,7 +168,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     current = und
     for _ in range(max_rounds):
         nxt = materialize(small_star(large_star(current)), "components_round")
-        changed = nxt.exceptAll(current).take(1) or current.exceptAll(nxt).take(1)
+        # both edge lists are distinct sets: they differ iff an edge lacks a partner
+        diff = nxt.withColumn("n", F.lit(1)).join(current.withColumn("c", F.lit(1)), ["u", "v"], "full_outer")
+        changed = diff.where(F.col("n").isNull() | F.col("c").isNull()).take(1)
         current = nxt
         if not changed:
             break
