@@ -134,3 +134,22 @@ def test_standardize_one_two_three(spark):
     nums = spark.createDataFrame(rows, "station string, line string, lat double, lon double, pollution double")
     got = sorted(r.z_lat for r in catalog.standardize_features(nums).collect())
     assert got == [-1.0, 0.0, 1.0]
+
+
+def test_lookup_join_same_rows_with_and_without_broadcast(spark, monkeypatch):
+    from tramair.operators import joins
+
+    fact = spark.range(1000).selectExpr("id % 7 AS k", "id")
+    lookup = spark.createDataFrame([(i, f"v{i}") for i in range(5)], "k long, v string")
+    small = sorted(tuple(r) for r in joins.lookup_join(fact, lookup, "k", "left").collect())
+    monkeypatch.setattr(joins, "BROADCAST_BYTE_LIMIT", 1)
+    large = joins.lookup_join(fact, lookup, "k", "left")
+    assert sorted(tuple(r) for r in large.collect()) == small
+
+
+def test_union_of_separate_network_tables(spark):
+    metro = spark.createDataFrame([(1, "Métro", "M1", ["A", "B"])], SEG_SCHEMA)
+    rer = spark.createDataFrame([(2, "RER", "A", ["B", "C"]), (3, "RER", "A", ["B", "C"])], SEG_SCHEMA)
+    out = network.union_networks(metro, rer)
+    assert sorted((r.segment_id, r.network, r.n_stops) for r in out.collect()) == [
+        (1, "Métro", 2), (2, "RER", 2), (3, "RER", 2)]

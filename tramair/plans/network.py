@@ -29,11 +29,13 @@ def route_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All networks' segments in one table, repeats kept."""
-    seg = _segments(spark, data_dir)
-    networks = [seg.where(F.col("reseau") == n) for n in ("Métro", "RER", "Tramway")]
-    others = seg.where(~F.col("reseau").isin("Métro", "RER", "Tramway") | F.col("reseau").isNull())
-    return net.union_networks(*networks, others)
+    """All networks' segments in one table with their stop counts, repeats kept.
+
+    The segment table already holds every network (Métro, RER, Tramway and
+    any other); ``operators.network.union_networks`` also stacks separately
+    delivered network tables.
+    """
+    return net.union_networks(_segments(spark, data_dir))
 
 
 def station_lines(spark: SparkSession, data_dir: str) -> DataFrame:
