@@ -1,4 +1,4 @@
-"""Catalogue and network jobs against their reference SQL."""
+"""Catalogue and network jobs against their oracle SQL."""
 
 import pytest
 
@@ -41,13 +41,13 @@ SENSOR_CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_matches_oracle_sql(spark, data_root, folder, job, sql):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(job(spark, data_dir), sql, data_dir)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", SENSOR_CASES, ids=[c[0].__name__ for c in SENSOR_CASES])
-def test_joined_jobs_match_reference_sql(spark, data_root, folder, job, sql):
+def test_joined_jobs_match_oracle_sql(spark, data_root, folder, job, sql):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(job(spark, data_dir), sql, data_dir)

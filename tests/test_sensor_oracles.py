@@ -1,4 +1,4 @@
-"""Sensor jobs against their reference SQL at scale 0.01 and on the odd tables."""
+"""Sensor jobs against their oracle SQL at scale 0.01 and on the odd tables."""
 
 import pytest
 
@@ -34,6 +34,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_matches_oracle_sql(spark, data_root, folder, job, sql):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(job(spark, data_dir), sql, data_dir)

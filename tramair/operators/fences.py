@@ -9,7 +9,7 @@ kept.
 Two quartile flavours are offered:
 
 * ``approx_fences`` -- a mergeable quantile sketch with a given rank error,
-  one partial aggregate per partition, as in the original job;
+  one partial aggregate per partition;
 * ``exact_fences`` -- observed values at ranks ``ceil(p n)``.  A fine sketch
   first brackets each quartile between two values; one more pass counts the
   values below the bracket and aggregates the few values inside it by

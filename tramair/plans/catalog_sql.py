@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the catalogue and network jobs."""
+"""Oracle SQL (DuckDB dialect) for the catalogue and network jobs."""
 
 from __future__ import annotations
 

@@ -89,7 +89,7 @@ def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_profile_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly profile with sketch quartiles of 1% rank error, as the original job computed it."""
+    """Hourly profile whose fences use sketch quartiles of 1% rank error."""
     return SensorStages(spark, data_dir, "hourly_profile_sketch", exact=False).profile
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sensor jobs.
+"""Oracle SQL (DuckDB dialect) for the sensor jobs.
 
 Each constant states, over the input tables registered as views under their
 own names, what the job of the same name returns.  The tests run them in

@@ -1,8 +1,7 @@
 """Reading delimited sensor files and catalogues.
 
 Measures are read as text (no schema inference pass) and converted by
-``functions.measures``.  The reader can drop lines equal in every column,
-the optional deduplication of the original job.
+``functions.measures``.  The reader can also drop lines equal in every column.
 """
 
 from __future__ import annotations
