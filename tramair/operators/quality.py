@@ -14,15 +14,17 @@ CONTENT = ("date_heure",) + MEASURES
 def dedup_rows(air_readings: DataFrame) -> DataFrame:
     """Per file: delivered rows, distinct line numbers and distinct line contents.
 
-    Counted in two aggregation levels so that no file's rows are ever
-    gathered in one place: first per (file, content) and per (file, line),
-    then per file.
+    One scan groups the rows by file, line and content (copies collapse in
+    the partial aggregate); the three counts are then taken from that table,
+    whose shuffle Spark reuses, so no file's rows are ever gathered in one
+    place.
     """
-    rows = air_readings.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
-    lines = air_readings.select("file_id", "line_no").distinct().groupBy("file_id").agg(
+    per_line = air_readings.groupBy("file_id", "line_no", *CONTENT).agg(F.count(F.lit(1)).alias("n"))
+    rows = per_line.groupBy("file_id").agg(F.sum("n").cast("bigint").alias("rows"))
+    lines = per_line.select("file_id", "line_no").distinct().groupBy("file_id").agg(
         F.count(F.lit(1)).alias("lines")
     )
-    contents = air_readings.select("file_id", *CONTENT).distinct().groupBy("file_id").agg(
+    contents = per_line.select("file_id", *CONTENT).distinct().groupBy("file_id").agg(
         F.count(F.lit(1)).alias("distinct_rows")
     )
     return rows.join(lines, "file_id").join(contents, "file_id")
