@@ -36,6 +36,8 @@ SENSOR_CASES = [
     (catalog.catalog_vs_measured, C.CATALOG_VS_MEASURED_SQL),
     (forecasting.row_counts, C.ROW_COUNTS_SQL),
     (network.line_peak_hour, C.LINE_PEAK_HOUR_SQL),
+    (network.profile_graph, C.PROFILE_GRAPH_SQL),
+    (network.export_profile_nodes, C.EXPORT_PROFILE_NODES_SQL),
 ]
 
 

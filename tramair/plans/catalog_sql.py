@@ -195,3 +195,15 @@ LINE_PEAK_HOUR_SQL = with_ctes(*_MASKING, _S.PROFILE_CTE, STOPS_CTE) + """, line
 )
 SELECT line, CAST(arg_max(hour, struct_pack(a := avg_index, h := -hour)) AS INTEGER) AS peak_hour,
   max(avg_index) AS peak_index FROM line_profile GROUP BY line"""
+
+_HOURS = ", ".join(f"coalesce(max(CASE WHEN hour = {h} THEN avg_index END), 0.0::DOUBLE) AS P_{h:02d}h" for h in range(24))
+_PROFILE_WIDE_CTE = f"""pwide AS (SELECT station, {_HOURS} FROM profile GROUP BY station)"""
+_WIDE_COLUMNS = ", ".join(f"coalesce(w.P_{h:02d}h, 0.0::DOUBLE) AS P_{h:02d}h" for h in range(24))
+
+PROFILE_GRAPH_SQL = with_ctes(*_MASKING, _S.PROFILE_CTE, _PROFILE_WIDE_CTE, STOPS_CTE, VERTICES_CTE) + f"""SELECT
+  v.station_id, v.station, v.lines, w.station IS NOT NULL AS has_profile, {_WIDE_COLUMNS}
+FROM vertices v LEFT JOIN pwide w USING (station)"""
+
+EXPORT_PROFILE_NODES_SQL = with_ctes(*_MASKING, _S.PROFILE_CTE, _PROFILE_WIDE_CTE, STOPS_CTE, VERTICES_CTE) + f"""SELECT
+  v.station_id AS "Id", v.station AS "Label", v.lines AS "Ligne", {_WIDE_COLUMNS}
+FROM vertices v LEFT JOIN pwide w USING (station)"""
