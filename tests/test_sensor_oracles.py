@@ -29,6 +29,7 @@ CASES = [
     (forecasting.forecast_features, S.FORECAST_FEATURES_SQL),
     (forecasting.train_test_split, S.TRAIN_TEST_SPLIT_SQL),
     (sensors.station_monthly_profile, S.STATION_MONTHLY_PROFILE_SQL),
+    (sensors.file_header_check, S.FILE_HEADER_CHECK_SQL),
 ]
 
 

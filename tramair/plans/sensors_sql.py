@@ -298,3 +298,21 @@ TRAIN_TEST_SPLIT_SQL = with_ctes(*_FORECAST) + "SELECT file_id, line_no, station
 
 STATION_MONTHLY_PROFILE_SQL = with_ctes(*_MASKING) + """SELECT station, CAST(month(ts) AS INTEGER) AS month,
   avg(pollution_index) AS avg_index, CAST(count(*) AS BIGINT) AS n_rows FROM indexed GROUP BY station, month(ts)"""
+
+FILE_HEADER_CHECK_SQL = f"""WITH h AS (
+  SELECT file_id, header, time_header, header[2:] AS tail,
+         list_filter(list_transform(header[2:], lambda x: upper(x)), lambda x: list_contains({_KNOWN}, x)) AS kn
+  FROM monitor_files
+),
+checks AS (
+  SELECT file_id,
+         coalesce(header[1] = time_header AND upper(header[1]) = 'DATE/HEURE', false) AS time_ok,
+         list_filter(tail, lambda x: NOT list_contains({_KNOWN}, upper(x))) AS unknown,
+         list_filter(kn, lambda x, i: list_position(kn, x) = i AND len(list_filter(kn, lambda y: y = x)) > 1)
+           AS repeated,
+         coalesce(len(list_filter(tail, lambda x: list_contains({_KNOWN}, upper(x)) AND x <> upper(x))) > 0, false)
+           AS lower_case,
+         len(kn) > 0 AS has_known
+  FROM h
+)
+SELECT file_id, time_ok, unknown, repeated, lower_case, time_ok AND has_known AS valid FROM checks"""
