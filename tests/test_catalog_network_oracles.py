@@ -29,6 +29,7 @@ CASES = [
     (network.station_degree, C.STATION_DEGREE_SQL),
     (network.line_network_scores, C.LINE_NETWORK_SCORES_SQL),
     (network.station_id_collisions, C.STATION_ID_COLLISIONS_SQL),
+    (catalog.standardize_features, C.STANDARDIZE_FEATURES_SQL),
 ]
 
 SENSOR_CASES = [

@@ -207,3 +207,21 @@ FROM vertices v LEFT JOIN pwide w USING (station)"""
 EXPORT_PROFILE_NODES_SQL = with_ctes(*_MASKING, _S.PROFILE_CTE, _PROFILE_WIDE_CTE, STOPS_CTE, VERTICES_CTE) + f"""SELECT
   v.station_id AS "Id", v.station AS "Label", v.lines AS "Ligne", {_WIDE_COLUMNS}
 FROM vertices v LEFT JOIN pwide w USING (station)"""
+
+_KEPT = """kept AS (
+  SELECT * FROM numbers
+  WHERE station IS NOT NULL AND line IS NOT NULL AND lat IS NOT NULL AND NOT isnan(lat)
+    AND lon IS NOT NULL AND NOT isnan(lon) AND pollution IS NOT NULL AND NOT isnan(pollution)
+),
+stats AS (
+  SELECT avg(lat) AS m_lat, avg(lon) AS m_lon, avg(pollution) AS m_pollution,
+         stddev_samp(lat) AS s_lat, stddev_samp(lon) AS s_lon, stddev_samp(pollution) AS s_pollution FROM kept
+)"""
+
+
+def _z(c: str) -> str:
+    return f"CASE WHEN s_{c} IS NULL OR s_{c} = 0 OR isnan(s_{c}) THEN 0.0::DOUBLE ELSE ({c} - m_{c}) / s_{c} END AS z_{c}"
+
+
+STANDARDIZE_FEATURES_SQL = with_ctes(PREPARED_CTE, _NUMBERS, _KEPT) + f"""SELECT station, line, lat, lon, pollution,
+  {_z('lat')}, {_z('lon')}, {_z('pollution')} FROM kept, stats"""
