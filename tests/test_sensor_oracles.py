@@ -3,7 +3,7 @@
 import pytest
 
 from tramair.plans import sensors
-from tramair.plans import forecasting
+from tramair.plans import forecasting, incremental
 from tramair.plans import sensors_sql as S
 
 from compare import assert_same_rows
@@ -30,6 +30,7 @@ CASES = [
     (forecasting.train_test_split, S.TRAIN_TEST_SPLIT_SQL),
     (sensors.station_monthly_profile, S.STATION_MONTHLY_PROFILE_SQL),
     (sensors.file_header_check, S.FILE_HEADER_CHECK_SQL),
+    (incremental.readings_incremental_load, S.READINGS_INGEST_SQL),
 ]
 
 
