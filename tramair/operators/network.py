@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramair.functions.hashing import string_hash32
-from tramair.sources.tables import materialize
+from tramair.operators.components import component_roots
 
 
 def union_networks(*segment_tables: DataFrame) -> DataFrame:
@@ -119,65 +119,18 @@ def attach_by_name(vertices: DataFrame, values: DataFrame, how: str = "left") ->
     return vertices.join(values, "station", how)
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Connected parts of the undirected station graph, keyed by name.
 
-    Alternates the large-star and small-star steps over the undirected edge
-    list until it stops changing; the result links every vertex to the
-    smallest name of its component in O(log n) rounds, with each round a
-    few shuffles of the edge list.  Each round's edge list is written below
-    the shared folder, which cuts lineage.  ``component`` is then the smallest ``station_id`` of the
-    component and ``component_size`` its vertex count.
+    ``component`` is the smallest ``station_id`` of the component and
+    ``component_size`` its vertex count.
     """
-    und = (
-        edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-        .where((F.col("u") != F.col("v")) & (F.col("u") != "") & (F.col("v") != ""))
-        .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
-        .distinct()
-    )
-    und = materialize(und, "components_edges")
-
-    def both_ways(e: DataFrame) -> DataFrame:
-        return e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-
-    def large_star(e: DataFrame) -> DataFrame:
-        nb = both_ways(e)
-        m = nb.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        return (
-            nb.where(F.col("v") > F.col("u"))
-            .join(m, "u")
-            .select(F.col("v").alias("u"), F.col("m").alias("v"))
-            .where(F.col("u") != F.col("v"))
-            .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
-            .distinct()
-        )
-
-    def small_star(e: DataFrame) -> DataFrame:
-        nb = both_ways(e).where(F.col("v") <= F.col("u"))
-        m = nb.groupBy("u").agg(F.min("v").alias("m"))
-        linked = nb.join(m, "u")
-        out = linked.select(F.col("v").alias("a"), F.col("m").alias("b")).unionByName(
-            linked.select(F.col("u").alias("a"), F.col("m").alias("b"))
-        )
-        return (
-            out.where(F.col("a") != F.col("b"))
-            .select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v"))
-            .distinct()
-        )
-
-    current = und
-    for _ in range(max_rounds):
-        nxt = materialize(small_star(large_star(current)), "components_round")
-        # both edge lists are distinct sets: they differ iff an edge lacks a partner
-        diff = nxt.withColumn("n", F.lit(1)).join(current.withColumn("c", F.lit(1)), ["u", "v"], "full_outer")
-        changed = diff.where(F.col("n").isNull() | F.col("c").isNull()).take(1)
-        current = nxt
-        if not changed:
-            break
-    # after convergence every edge links a vertex to its component's smallest name
-    root = current.groupBy(F.col("v").alias("station")).agg(F.min("u").alias("root"))
-    labelled = vertices.select("station", "station_id").join(root, "station", "left").withColumn(
-        "root", F.coalesce("root", "station")
+    named = edges.where((F.col("src") != "") & (F.col("dst") != ""))
+    roots = component_roots(named.select(F.col("src").alias("u"), F.col("dst").alias("v")))
+    labelled = (
+        vertices.select("station", "station_id")
+        .join(roots.withColumnRenamed("node", "station"), "station", "left")
+        .withColumn("root", F.coalesce("root", "station"))
     )
     comp = labelled.groupBy("root").agg(
         F.min("station_id").alias("component"), F.count(F.lit(1)).alias("component_size")
