@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramair.llm import language_id, near_duplicates
-from tramair.sources.tables import materialize, read_table
+from tramair.llm import decontamination, language_id, near_duplicates, toxicity
+from tramair.sources.tables import read_table
 
 LANGUAGE_FOLDS = 5
 LANGUAGE_HELD_OUT = 0
+TOXICITY_FOLDS = 4
+TOXICITY_HELD_OUT = 2
+TOXIC_FROM = 0.3
 
 
 def _fold(doc_id: str, folds: int) -> Column:
@@ -30,3 +33,19 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.select("doc_id", near_duplicates.hex_fingerprint(F.col("fp")).alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, one row per document and item."""
+    items = decontamination.split_items(read_table(spark, data_dir, "benchmark"))
+    return decontamination.quoted_items(read_table(spark, data_dir, "documents"), items)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from labels outside the held-out fold."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = _fold("doc_id", TOXICITY_FOLDS) == TOXICITY_HELD_OUT
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    scores = toxicity.toxicity_scores(docs, docs.where(~held_out).join(labels, "doc_id"))
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
