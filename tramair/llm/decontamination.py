@@ -21,6 +21,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,7 @@ from tramair.llm.batches import small_batches
 from tramair.llm.words import plain_words
 
 K1, B = 1.2, 0.75
-MIN_SCORE = 0.6
+MIN_SCORE = 0.75
 MIN_OVERLAP = 0.8
 SHINGLE_WORDS = 5
 
@@ -47,10 +48,11 @@ class Index:
 
     terms: dict[bytes, int]
     starts: np.ndarray
+    sizes: np.ndarray
     items: np.ndarray
     weights: np.ndarray
-    frequent: np.ndarray  # per term, its row in block_max or -1
-    block_max: np.ndarray
+    most: np.ndarray  # per term, its largest weight
+    block_max: np.ndarray  # per frequent term and block of items, the largest weight
     block: np.ndarray  # per item
     span: int  # words of the longest item
     parts: list[tuple[list[bytes], list[bytes]]]
@@ -63,7 +65,9 @@ def build_index(items: list[tuple[str | None, str | None]]) -> Index:
     lengths = [sum(c.values()) for c in counts]
     mean = max(1.0, sum(lengths) / max(1, len(lengths)))
     found = Counter(t for c in counts for t in c)
-    terms = {t: i for i, t in enumerate(sorted(found))}
+    ranked = sorted(found, key=lambda t: (found[t] <= LONG_LIST, t))  # words with long lists come first
+    terms = {t: i for i, t in enumerate(ranked)}
+    long = sum(n > LONG_LIST for n in found.values())
     idf = {t: math.log(1 + (len(items) - n + 0.5) / (n + 0.5)) for t, n in found.items()}
     rows = []
     for i, c in enumerate(counts):
@@ -71,16 +75,17 @@ def build_index(items: list[tuple[str | None, str | None]]) -> Index:
         total = sum(own.values())
         rows += [(terms[t], i, w / total) for t, w in own.items()]
     rows.sort()
-    term, item, weight = (np.array(x) for x in zip(*rows)) if rows else (np.zeros(0, int),) * 3
+    term, item = (np.array([r[k] for r in rows], np.int64) for k in (0, 1))
+    weight = np.array([r[2] for r in rows])
     starts = np.searchsorted(term, np.arange(len(terms) + 1))
     block = np.arange(len(items)) * BLOCKS // max(1, len(items))
-    long = np.flatnonzero(np.diff(starts) > LONG_LIST)
-    frequent = np.full(len(terms), -1)
-    frequent[long] = np.arange(len(long))
-    block_max = np.zeros((len(long), BLOCKS))
-    held = frequent[term] >= 0 if len(term) else np.zeros(0, bool)
-    np.maximum.at(block_max, (frequent[term[held]], block[item[held]]), weight[held])
-    return Index(terms, starts, item, weight, frequent, block_max, block, max([1, *lengths]), parts)
+    most = np.zeros(len(terms))
+    np.maximum.at(most, term, weight)
+    block_max = np.zeros((long, BLOCKS), np.float32)
+    held = term < long
+    # rounded up, so that a bound in single precision stays a bound
+    np.maximum.at(block_max, (term[held], block[item[held]]), weight[held].astype(np.float32) * np.float32(1.000001))
+    return Index(terms, starts, np.diff(starts), item, weight, most, block_max, block, max([1, *lengths]), parts)
 
 
 def _exact_score(index: Index, passage: set[bytes], item: int) -> float:
@@ -101,52 +106,70 @@ def _overlap(part: list[bytes], passage: set[bytes], size: int) -> float:
     return len(own & passage) / len(own) if own else 1.0
 
 
-def candidates(index: Index, words: list[bytes], min_score: float) -> np.ndarray:
-    """Pairs (passage, item) whose upper bound reaches the threshold.
+def candidates(index: Index, texts: list[list[bytes]], min_score: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (passage, item) whose upper bound reaches the threshold, for a batch of texts.
 
-    Passage ``p`` holds the words of spans ``p`` and ``p + 1``, so an item of up to a span lies in one passage.
+    Texts are cut into spans as long as the longest item, with an empty span
+    after each text; passage ``p`` holds the words of spans ``p`` and ``p + 1``,
+    so an item lies in one passage.  Also returns the first span of every text.
     """
-    get, n = index.terms.get, len(index.parts)
-    ids = np.fromiter((get(w, -1) for w in words), np.int64, len(words))
-    at = np.flatnonzero(ids >= 0)
-    ids, passage = np.tile(ids[at], 2), np.concatenate([at // index.span, at // index.span - 1])
-    ids, passage = ids[passage >= 0], passage[passage >= 0]
-    row = index.frequent[ids]
-    held = np.unique(passage[row >= 0] * (len(index.block_max) + 1) + row[row >= 0])
-    bound = np.zeros((len(words) // index.span + 1, BLOCKS))
-    np.add.at(bound, held // (len(index.block_max) + 1), index.block_max[held % (len(index.block_max) + 1)])
-    ids, passage = ids[row < 0], passage[row < 0]
-    sizes = index.starts[ids + 1] - index.starts[ids]
-    posting = np.repeat(index.starts[ids] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-    pair, place = np.unique(np.repeat(passage, sizes) * n + index.items[posting], return_inverse=True)
-    total = np.bincount(place, index.weights[posting], len(pair)) + bound[pair // n, index.block[pair % n]]
+    n, long = len(index.parts), len(index.block_max)
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    firsts = np.concatenate([[0], np.cumsum(sizes // index.span + 2)])
+    ids = np.fromiter(map(index.terms.get, chain.from_iterable(texts), repeat(-1)), np.int32, sizes.sum())
+    place = np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    span = place // index.span + np.repeat(firsts[:-1], sizes)
+    held = np.zeros((firsts[-1] + 1, long + 1), bool)
+    held[span, np.minimum(ids, long)] = True  # missing and rare words share the last column
+    bound = (held[:-1, :long] | held[1:, :long]).astype(np.float32) @ index.block_max
+    # rare words' largest weights tell which passages can reach the threshold at all
+    at = np.flatnonzero(ids >= long)
+    ids, span = ids[at], span[at]
+    most = np.bincount(span, index.most[ids], len(bound) + 1)
+    open_ = most[:-1] + most[1:] + bound.max(axis=1, initial=0) >= min_score
+    ids, passage = np.concatenate([ids, ids]), np.concatenate([span, span - 1])
+    use = (passage >= 0) & open_[passage]
+    ids, passage = ids[use], passage[use]
+    pair = total = np.zeros(0, int)
+    if len(ids):
+        first, sizes = index.starts[ids], index.sizes[ids]
+        posting = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        pair = np.repeat(passage, sizes) * n + index.items[posting]
+        order = np.argsort(pair, kind="stable")
+        pair = pair[order]
+        new = np.flatnonzero(np.concatenate([[True], pair[1:] != pair[:-1]]))
+        pair, total = pair[new], np.add.reduceat(index.weights[posting[order]], new)
+        total = total + bound[pair // n, index.block[pair % n]]
     found = [pair[total >= min_score]]
     for p, b in np.argwhere(bound >= min_score):  # frequent words alone may suffice in these blocks
         found.append(p * n + np.flatnonzero(index.block == b))
     pair = np.unique(np.concatenate(found))
-    return np.stack([pair // n, pair % n], axis=1)
+    return np.stack([pair // n, pair % n], axis=1), firsts
 
 
-def search(index: Index, text: str | None, min_score: float = MIN_SCORE,
-           min_overlap: float = MIN_OVERLAP) -> dict[int, tuple[float, float, float, int]]:
-    """Items inside a text: per item its best score, both overlaps and the passage's first word."""
-    words, best = plain_words(text), {}
-    if not words or not index.parts:
+def search(index: Index, texts: list[str | None], min_score: float = MIN_SCORE,
+           min_overlap: float = MIN_OVERLAP) -> list[dict[int, tuple[float, float, float, int]]]:
+    """Items inside each text: per item its best score, both overlaps and the passage's first word."""
+    words, best = [plain_words(t) for t in texts], [{} for _ in texts]
+    if not index.terms:
         return best
+    pairs, firsts = candidates(index, words, min_score)
+    of_text = np.searchsorted(firsts, pairs[:, 0], "right") - 1
     last, passage, shingles = -1, set(), set()
-    for p, item in candidates(index, words, min_score).tolist():
+    for (p, item), k in zip(pairs.tolist(), of_text.tolist()):
+        at = (p - int(firsts[k])) * index.span
         if p != last:
-            part = words[p * index.span:(p + 2) * index.span]
+            part = words[k][at:at + 2 * index.span]
             last, passage, shingles = p, set(part), _shingles(part, SHINGLE_WORDS)
         score = _exact_score(index, passage, item)
-        if score < min_score or score <= best.get(item, (0.0,))[0]:
+        if score < min_score or score <= best[k].get(item, (0.0,))[0]:
             continue
         question, answer = index.parts[item]
-        overlaps = (_overlap(question, shingles if len(question) >= SHINGLE_WORDS else passage,
-                             SHINGLE_WORDS if len(question) >= SHINGLE_WORDS else 1),
+        whole = len(question) >= SHINGLE_WORDS
+        overlaps = (_overlap(question, shingles if whole else passage, SHINGLE_WORDS if whole else 1),
                     _overlap(answer, passage, 1))
         if min(overlaps) >= min_overlap:
-            best[item] = (score, *overlaps, p * index.span)
+            best[k][item] = (score, *overlaps, at)
     return best
 
 
@@ -163,8 +186,8 @@ def _matcher(items: DataFrame, min_score: float, min_overlap: float):
         ids, index = sent.value
         names = ("item_id", "score", "question_overlap", "answer_overlap", "word")
         return pd.Series([
-            [dict(zip(names, (ids[i], *found))) for i, found in search(index, t, min_score, min_overlap).items()]
-            for t in texts
+            [dict(zip(names, (ids[i], *found))) for i, found in items.items()]
+            for items in search(index, list(texts), min_score, min_overlap)
         ], dtype=object)
 
     return matches
