@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramair.llm import decontamination, language_id, near_duplicates, toxicity
+from tramair.llm import decontamination, language_id, near_duplicates, repeated_text, toxicity
 from tramair.sources.tables import read_table
 
 LANGUAGE_FOLDS = 5
@@ -49,3 +49,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = toxicity.toxicity_scores(docs, docs.where(~held_out).join(labels, "doc_id"))
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def repeated_document_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of what remains."""
+    return repeated_text.repetition_digest(read_table(spark, data_dir, "documents"))

@@ -26,6 +26,7 @@ rows with the same id are one document and get the same spans.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -150,10 +151,64 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     firsts = other.groupBy("seed", "content", "windows").agg(F.min(F.struct("doc", "start")).alias("first"))
     varied = firsts.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("seed")
     open_ = firsts.join(varied, "seed").select("first.*", "windows")
-    unique_texts = texts.dropDuplicates(["doc"]) if False else texts
     spans = (
         own.select("doc", "start", "windows")
         .unionByName(_all_but_first(other, "seed", "content", "windows").select("doc", "start", "windows"))
-        .unionByName(_all_but_first(_edges(unique_texts, open_, length), "hash").select("doc", "start", F.lit(1).alias("windows")))
+        .unionByName(_all_but_first(_edges(texts, open_, length), "hash").select("doc", "start", F.lit(1).alias("windows")))
     )
-    return spans
+
+    @F.pandas_udf("array<struct<start: int, end: int>>")
+    def merged(places: pd.Series) -> pd.Series:
+        return pd.Series([_merge(p, length) for p in places], dtype=object)
+
+    by_doc = spans.groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("places"))
+    by_doc = by_doc.select(F.col("doc").alias("__doc"), merged("places").alias("repeated"))
+    return (
+        docs.join(by_doc, doc == F.col("__doc"), "left").drop("__doc")
+        .withColumn("repeated", F.coalesce("repeated", F.array().cast("array<struct<start: int, end: int>>")))
+    )
+
+
+def _merge(places: list, length: int) -> list[dict]:
+    """Byte ranges covered by windows, in order and joined where they touch."""
+    start, windows = (np.array([p[k] for p in places]) for k in ("start", "windows"))
+    order = np.argsort(start)
+    start, end = start[order], np.maximum.accumulate((start + windows + length - 1)[order])
+    new = np.concatenate([[True], start[1:] > end[:-1]])
+    last = np.concatenate([np.flatnonzero(new)[1:] - 1, [len(end) - 1]])
+    return [{"start": int(a), "end": int(b)} for a, b in zip(start[new], end[last])]
+
+
+def remaining_bytes(text: str | None, repeated: list) -> bytes:
+    """What is left of a text's UTF-8 bytes without the given ranges."""
+    data, at, kept = (text or "").encode("utf-8", "replace"), 0, []
+    for span in repeated:
+        kept.append(data[at:span["start"]])
+        at = span["end"]
+    return b"".join([*kept, data[at:]])
+
+
+def remove_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
+    """Cut repeated strings out of every text; characters cut in half at an edge go too."""
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([t if t is None else remaining_bytes(t, s).decode("utf-8", "ignore") for t, s in zip(texts, spans)],
+                         dtype=object)
+
+    return repeated_spans(docs, doc_id, text, length).withColumn(text, cut(text, "repeated")).drop("repeated")
+
+
+def repetition_digest(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per document: its bytes, how many are repeated in how many runs, and the SHA-256 of the rest."""
+
+    @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    def digest(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, repeated in zip(texts, spans):
+            kept, removed = remaining_bytes(text, repeated), sum(s["end"] - s["start"] for s in repeated)
+            rows.append((len(kept) + removed, removed, len(repeated), hashlib.sha256(kept).hexdigest()))
+        return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
+
+    found = repeated_spans(docs.select(doc_id, text), doc_id, text)
+    return found.select(doc_id, digest(text, "repeated").alias("digest")).select(doc_id, "digest.*")
