@@ -40,6 +40,10 @@ from tramair.sources.tables import materialize
 LENGTH = 100
 SEED_BYTES = 24
 
+# Different stretches with one seed that a task may compare at once, and stretches it should hold in all.
+CROWDED = 2_000
+TABLE_PIECES = 20_000
+
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _VALUES = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64, endpoint=False)
@@ -116,18 +120,58 @@ def _rows(docs: DataFrame, length: int, seed_bytes: int) -> DataFrame:
     return docs.mapInPandas(split, "doc long, seed long, content long, start int, windows int")
 
 
-def _edges(docs: DataFrame, open_: DataFrame, length: int) -> DataFrame:
-    """Every window of the stretches in ``open_`` with its hash."""
-    places = open_.groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("places"))
+def _pieces(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
+    """The bytes of every stretch in ``places``."""
 
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            rows = []
             for doc, text, places in zip(batch["doc"], batch["text"], batch["places"]):
-                hasher = _Hasher(text.encode("utf-8", "replace"))
-                at = np.concatenate([np.arange(p["start"], p["start"] + p["windows"]) for p in places])
-                yield pd.DataFrame({"doc": doc, "start": at, "hash": hasher.at(at, at + length).view("int64")})
+                data = text.encode("utf-8", "replace")
+                rows += [(p["seed"], p["crowded"], doc, p["start"], data[p["start"]:p["start"] + p["windows"] + length - 1])
+                         for p in places]
+            yield pd.DataFrame(rows, columns=["seed", "crowded", "doc", "start", "data"])
+
+    wanted = places.groupBy("doc").agg(F.collect_list(F.struct("seed", "crowded", "start", "windows")).alias("places"))
+    return docs.join(wanted, "doc").select("doc", "text", "places").mapInPandas(
+        cut, "seed long, crowded boolean, doc long, start int, data binary")
+
+
+def _windows(pieces: pd.DataFrame, length: int) -> pd.DataFrame:
+    """One row per window of the pieces, with its hash."""
+    hashes = [_Hasher(data).all(length).view("int64") for data in pieces["data"]]
+    sizes = np.array([len(h) for h in hashes])
+    first = np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return pd.DataFrame({
+        "doc": np.repeat(pieces["doc"].to_numpy(), sizes),
+        "start": (np.repeat(pieces["start"].to_numpy(), sizes) + np.arange(sizes.sum()) - first).astype("int32"),
+        "hash": np.concatenate(hashes),
+    })
+
+
+def _repeated_windows(pieces: DataFrame, length: int) -> DataFrame:
+    """Windows of the pieces that also start earlier.
+
+    Equal windows share a seed, so seeds are dealt to tasks whole and compared
+    there; windows of seeds that very many pieces share are spread by their own hash.
+    """
+    def compare(part: pd.DataFrame) -> pd.DataFrame:
+        found = _windows(part, length).sort_values(["hash", "doc", "start"])
+        earliest = found.groupby("hash")[["doc", "start"]].transform("first")
+        later = found.loc[(found[["doc", "start"]] != earliest).any(axis=1), ["doc", "start"]]
+        later = later.drop_duplicates().sort_values(["doc", "start"])
+        run = ((later["doc"].diff() != 0) | (later["start"].diff() != 1)).cumsum()
+        return later.groupby(run).agg(doc=("doc", "first"), start=("start", "first"), windows=("start", "size"))
+
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield _windows(batch, length)
 
-    return docs.join(places, "doc").select("doc", "text", "places").mapInPandas(split, "doc long, start int, hash long")
+    parts = F.lit(pieces.count() // TABLE_PIECES + 1)
+    few = pieces.where(~F.col("crowded")).withColumn("part", F.pmod(F.xxhash64("seed"), parts))
+    crowded = pieces.where("crowded").mapInPandas(spread, "doc long, start int, hash long")
+    return few.groupBy("part").applyInPandas(compare, "doc long, start int, windows int").unionByName(
+        _all_but_first(crowded, "hash").select("doc", "start", F.lit(1).alias("windows")))
 
 
 def _all_but_first(rows: DataFrame, *key: str) -> DataFrame:
@@ -149,12 +193,13 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     own = found.where(F.col("seed") == 0)
     other = found.where(F.col("seed") != 0)
     firsts = other.groupBy("seed", "content", "windows").agg(F.min(F.struct("doc", "start")).alias("first"))
-    varied = firsts.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("seed")
-    open_ = firsts.join(varied, "seed").select("first.*", "windows")
+    varied = firsts.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    open_ = firsts.join(varied, "seed").select("seed", (F.col("n") > CROWDED).alias("crowded"), "first.*", "windows")
+    pieces = materialize(_pieces(texts, open_, length), "stretch_texts")
     spans = (
         own.select("doc", "start", "windows")
         .unionByName(_all_but_first(other, "seed", "content", "windows").select("doc", "start", "windows"))
-        .unionByName(_all_but_first(_edges(texts, open_, length), "hash").select("doc", "start", F.lit(1).alias("windows")))
+        .unionByName(_repeated_windows(pieces, length))
     )
 
     @F.pandas_udf("array<struct<start: int, end: int>>")
