@@ -40,9 +40,8 @@ from tramair.sources.tables import materialize
 LENGTH = 100
 SEED_BYTES = 24
 
-# Different stretches with one seed that a task may compare at once, and stretches it should hold in all.
-CROWDED = 2_000
-TABLE_PIECES = 20_000
+# Stretches that one task compares at once; a seed with more different ones is spread over many tasks.
+CROWDED = TABLE_PIECES = 20_000
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
