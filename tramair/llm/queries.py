@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramair.llm import decontamination, language_id, near_duplicates, repeated_text, toxicity
+from tramair.llm import (
+    decontamination,
+    language_id,
+    line_quality,
+    near_duplicates,
+    repeated_text,
+    secret_scan,
+    toxicity,
+)
 from tramair.sources.tables import read_table
 
 LANGUAGE_FOLDS = 5
@@ -54,3 +62,18 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_document_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats earlier text, and a digest of what remains."""
     return repeated_text.repetition_digest(read_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text counts of every document and whether line-first cleaning keeps it."""
+    judged = line_quality.judge_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and places of the secrets in every document."""
+    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
+    counts = [secret_scan.count_kind(F.col("base"), k).alias(f"n_{k}") for k in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.span_list(F.col("base")), 256).alias("base_sha256"),
+                        secret_scan.span_list(F.col("spans")).alias("spans"))
