@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramair.llm import (
+    chat_format,
     decontamination,
     language_id,
     line_quality,
+    mixing,
     near_duplicates,
     repeated_text,
     secret_scan,
     toxicity,
+    url_filter,
 )
 from tramair.sources.tables import read_table
 
@@ -77,3 +80,19 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [secret_scan.count_kind(F.col("base"), k).alias(f"n_{k}") for k in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(secret_scan.span_list(F.col("base")), 256).alias("base_sha256"),
                         secret_scan.span_list(F.col("spans")).alias("spans"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each web page's URL is allowed, and by which rule."""
+    judged = url_filter.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order in which a training run reads the documents, sources mixed by temperature."""
+    return mixing.mixture(read_table(spark, data_dir, "documents"))
+
+
+def speaker_dialogues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation rendered for each of its speakers."""
+    return chat_format.render_perspectives(read_table(spark, data_dir, "conversations"))
