@@ -14,9 +14,9 @@ MIN_LANGUAGE_SCORE = 0.2
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without a recognisable language, and label the others with the one found."""
-    found = language_id.identify(docs, language_id.language_profiles(docs))
-    known = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return found.where(known).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    found = language_id.identify(docs, language_id.language_profiles(docs), into=("__lang", "__score"))
+    known = (F.col("__lang") != language_id.UNDETERMINED) & (F.col("__score") >= MIN_LANGUAGE_SCORE)
+    return found.where(known).withColumn("lang", F.col("__lang")).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -194,8 +194,8 @@ def _matcher(items: DataFrame, min_score: float, min_overlap: float):
 
 
 def with_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text", min_score: float = MIN_SCORE,
-                 min_overlap: float = MIN_OVERLAP, index_items: int = INDEX_ITEMS) -> DataFrame:
-    """Add ``matches``: an array of the benchmark items that each document holds.
+                 min_overlap: float = MIN_OVERLAP, index_items: int = INDEX_ITEMS, into: str = "matches") -> DataFrame:
+    """Add the column ``into``: an array of the benchmark items that each document holds.
 
     ``benchmark`` has ``item_id``, ``question`` and ``answer``.  A match has at
     least ``min_score`` of the item's own BM25 score and ``min_overlap`` of the
@@ -206,7 +206,7 @@ def with_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text", min_
     parts = max(1, -(-items.count() // index_items))
     part = F.pmod(F.xxhash64("question", "answer", "item_id"), F.lit(parts))
     found = [_matcher(items.where(part == k), min_score, min_overlap)(F.col(text)) for k in range(parts)]
-    return docs.withColumn("matches", F.concat(*found))
+    return docs.withColumn(into, F.concat(*found))
 
 
 def quoted_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -217,7 +217,7 @@ def quoted_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """Keep the documents that hold no benchmark item, with all their columns."""
-    return with_matches(docs, benchmark, text).where(F.size("matches") == 0).drop("matches")
+    return with_matches(docs, benchmark, text, into="__matches").where(F.size("__matches") == 0).drop("__matches")
 
 
 def split_items(benchmark: DataFrame, answer_share: float = 0.25) -> DataFrame:

@@ -82,10 +82,11 @@ def language_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang
     return counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= length).drop("n")
 
 
-def identify(docs: DataFrame, profiles: DataFrame, text: str = "text", length: int = PROFILE_LENGTH) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to every row.
+def identify(docs: DataFrame, profiles: DataFrame, text: str = "text", length: int = PROFILE_LENGTH,
+             into: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """Add a language and a score to every row, in columns named by ``into``.
 
-    ``score`` is 1 minus the distance to the chosen profile as a share of the
+    The score is 1 minus the distance to the chosen profile as a share of the
     largest possible one: 1 for a text ranked exactly like its language, 0 for
     one that shares no n-gram with it.
     """
@@ -117,4 +118,4 @@ def identify(docs: DataFrame, profiles: DataFrame, text: str = "text", length: i
         return pd.DataFrame([nearest(t) for t in texts], columns=["lang_pred", "score"])
 
     found = docs.withColumn("__language", predict(F.col(text)))
-    return found.withColumns({c: F.col(f"__language.{c}") for c in ("lang_pred", "score")}).drop("__language")
+    return found.withColumns({into[0]: F.col("__language.lang_pred"), into[1]: F.col("__language.score")}).drop("__language")

@@ -68,7 +68,11 @@ def repeated_words(words: Column, size: int = 3) -> Column:
 
 
 def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``."""
+    """Add ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``.
+
+    Columns that have these names are replaced.
+    """
+    kept = [c for c in docs.columns if c not in ("n_words", "word_chars", "n_repeat_words", "n_symbols", "n_dup_lines")]
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
     counts = let(split_words(F.col(text)), lambda w: F.struct(
@@ -80,7 +84,7 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
         "__counts": counts,
         "n_symbols": F.regexp_count(body, F.lit(r"[#*$%&|<>]")).cast("long"),
         "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-    }).select(*docs.columns, "__counts.*", "n_symbols", "n_dup_lines")
+    }).select(*kept, "__counts.*", "n_symbols", "n_dup_lines")
 
 
 def with_clean_text(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -137,6 +137,9 @@ def mixture(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", tex
 
 
 def mix_documents(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
-    """The mixture with all columns of the documents, and ``pass``, ``block`` and ``position``."""
+    """The mixture with all columns of the documents, and ``pass``, ``block`` and ``position``.
+
+    Columns of the documents that have these names are replaced.
+    """
     order = mixture(docs, doc_id, **options).select(F.col(doc_id).alias("__id"), "pass", "block", "position")
-    return docs.join(order, F.col(doc_id).eqNullSafe(F.col("__id"))).drop("__id")
+    return docs.drop("pass", "block", "position").join(order, F.col(doc_id).eqNullSafe(F.col("__id"))).drop("__id")

@@ -162,29 +162,25 @@ def _signed(mask: int) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 
 
-def _banded(rows: DataFrame, masks: list[int]) -> DataFrame:
-    """Every fingerprint once for each mask, with the bits it has under it."""
-    bands = F.explode(F.array(*[F.lit(_signed(m)) for m in masks]))
-    return rows.select("fp", bands.alias("mask")).withColumn("value", F.col("fp").bitwiseAND(F.col("mask")))
-
-
 def _small_groups(distinct: DataFrame, max_bits: int, group_rows: int) -> DataFrame:
-    """Fingerprints by band value, large groups divided again by bands of their remaining bits."""
+    """Each fingerprint with its value in every band, large groups divided again by bands of their remaining bits."""
+    def with_values(rows: DataFrame, masks: Column) -> DataFrame:
+        return rows.select("fp", F.explode(masks).alias("mask")).withColumn("value", F.col("fp").bitwiseAND(F.col("mask")))
+
     masks = _bands(0, max_bits + 1)
-    found = _banded(distinct, masks)
-    while BITS - min(m.bit_count() for m in masks) > max_bits:
+    found = with_values(distinct, F.array(*[F.lit(_signed(m)) for m in masks]))
+    while masks := [m for m in masks if BITS - m.bit_count() > max_bits]:
         large = found.groupBy("mask", "value").count().where(F.col("count") > group_rows).drop("count")
-        large = materialize(large, "large_bands")
+        large = materialize(large.where(F.col("mask").isin([_signed(m) for m in masks])), "large_bands")
         if large.isEmpty():
             break
-        rest = found.join(large, ["mask", "value"], "left_anti")
-        hot = found.join(large, ["mask", "value"])
-        next_masks = {m: _bands(m, max_bits + 1) for m in masks if BITS - m.bit_count() > max_bits}
-        parts = [_banded(hot.where(F.col("mask") == _signed(m)), finer) for m, finer in next_masks.items()]
-        for part in parts:
-            rest = rest.unionByName(part)
-        found = materialize(rest, "bands")
-        masks = sorted({x for finer in next_masks.values() for x in finer})
+        finer = {m: _bands(m, max_bits + 1) for m in masks}
+        next_bands = F.create_map(*[x for m, parts in finer.items() for x in (
+            F.lit(_signed(m)), F.array(*[F.lit(_signed(p)) for p in parts]))])
+        divided = with_values(found.join(large, ["mask", "value"]), next_bands[F.col("mask")])
+        found = materialize(found.join(large, ["mask", "value"], "left_anti").select("fp", "mask", "value")
+                            .unionByName(divided), "bands")
+        masks = [p for parts in finer.values() for p in parts]
     return found
 
 

@@ -180,8 +180,8 @@ def _all_but_first(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH,
-                   seed_bytes: int = SEED_BYTES) -> DataFrame:
-    """Add ``repeated``: a document's repeated byte ranges, ``(start, end)`` in order, apart from each other."""
+                   seed_bytes: int = SEED_BYTES, into: str = "repeated") -> DataFrame:
+    """Add the column ``into``: a document's repeated byte ranges, ``(start, end)`` in order, apart from each other."""
     small_batches(docs.sparkSession)
     doc = F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63)))
     texts = docs.select(doc.alias("doc"), F.col(text).alias("text"))
@@ -206,10 +206,10 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return pd.Series([_merge(p, length) for p in places], dtype=object)
 
     by_doc = spans.groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("places"))
-    by_doc = by_doc.select(F.col("doc").alias("__doc"), merged("places").alias("repeated"))
+    by_doc = by_doc.select(F.col("doc").alias("__doc"), merged("places").alias("__repeated"))
     return (
-        docs.join(by_doc, doc == F.col("__doc"), "left").drop("__doc")
-        .withColumn("repeated", F.coalesce("repeated", F.array().cast("array<struct<start: int, end: int>>")))
+        docs.join(by_doc, doc == F.col("__doc"), "left").withColumn(into, F.coalesce("__repeated", F.array().cast("array<struct<start: int, end: int>>")))
+        .drop("__doc", *({"__repeated"} - {into}))
     )
 
 
@@ -240,7 +240,8 @@ def remove_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return pd.Series([t if t is None else remaining_bytes(t, s).decode("utf-8", "ignore") for t, s in zip(texts, spans)],
                          dtype=object)
 
-    return repeated_spans(docs, doc_id, text, length).withColumn(text, cut(text, "repeated")).drop("repeated")
+    found = repeated_spans(docs, doc_id, text, length, into="__repeated")
+    return found.withColumn(text, cut(text, "__repeated")).drop("__repeated")
 
 
 def repetition_digest(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -111,7 +111,7 @@ def redact(text: Column, spans: Column, mask: str = "[secret]") -> Column:
 def redact_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """All documents, with the secrets in their texts masked."""
     found = find_secrets(docs, doc_id, text).where(F.size("spans") > 0)
-    found = found.select(F.col(doc_id).alias("__id"), "spans").dropDuplicates(["__id"])
+    found = found.select(F.col(doc_id).alias("__id"), F.col("spans").alias("__spans")).dropDuplicates(["__id"])
     joined = docs.join(found, F.col(doc_id).eqNullSafe(F.col("__id")), "left")
-    masked = F.when(F.col("spans").isNull(), F.col(text)).otherwise(redact(F.col(text), F.col("spans")))
+    masked = F.when(F.col("__spans").isNull(), F.col(text)).otherwise(redact(F.col(text), F.col("__spans")))
     return joined.withColumn(text, masked).select(docs.columns)

@@ -104,7 +104,7 @@ def word_model(counts: DataFrame, discount: float = DISCOUNT) -> WordModel | Non
 
 
 def with_evidence(docs: DataFrame, model: WordModel, text: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
-    """Add ``evidence``, the largest mean log-likelihood difference of a window, and ``log_words``."""
+    """Add ``__evidence``, the largest mean log-likelihood difference of a window, and ``__log_words``."""
     small_batches(docs.sparkSession)
 
     def evidence(text: str | None) -> tuple[float, float]:
@@ -125,7 +125,7 @@ def with_evidence(docs: DataFrame, model: WordModel, text: str = "text", window:
         return pd.DataFrame([evidence(t) for t in texts], columns=["evidence", "log_words"])
 
     found = docs.withColumn("__toxicity", measure(F.col(text)))
-    return found.withColumns({c: F.col(f"__toxicity.{c}") for c in ("evidence", "log_words")}).drop("__toxicity")
+    return found.withColumns({f"__{c}": F.col(f"__toxicity.{c}") for c in ("evidence", "log_words")}).drop("__toxicity")
 
 
 def fit_curve(evidence: np.ndarray, log_words: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -151,6 +151,6 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, text: str = "text", la
     if model is None or sample["toxic"].nunique() < 2:
         share = rows.agg(F.avg((F.col("toxic") != 0).cast("double"))).first()[0]
         return docs.withColumn("score", F.lit(float(share or 0.0)))
-    w = fit_curve(*(sample[c].to_numpy("float64") for c in ("evidence", "log_words", "toxic")))
-    power = F.lit(float(w[0])) + F.col("evidence") * float(w[1]) + F.col("log_words") * float(w[2])
-    return with_evidence(docs, model, text).withColumn("score", 1 / (1 + F.exp(-power))).drop("evidence", "log_words")
+    w = fit_curve(*(sample[c].to_numpy("float64") for c in ("__evidence", "__log_words", "toxic")))
+    power = F.lit(float(w[0])) + F.col("__evidence") * float(w[1]) + F.col("__log_words") * float(w[2])
+    return with_evidence(docs, model, text).withColumn("score", 1 / (1 + F.exp(-power))).drop("__evidence", "__log_words")

@@ -55,9 +55,9 @@ def _fits(rule: str) -> Column:
 
 
 def with_rule(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
-    """Add ``rule``, the longest fitting rule, and ``ruling``, its verdict; both null if none fits."""
+    """Add ``rule``, the longest fitting rule, and ``__ruling``, its verdict; both null if none fits."""
     ranked = sorted(rules, key=lambda r: -len(r[1]))
-    columns = {"rule": 1, "ruling": 0}
+    columns = {"rule": 1, "__ruling": 0}
     return pages.withColumns({
         name: F.coalesce(F.lit(None).cast("string"), *[F.when(_fits(r[1]), F.lit(r[k])) for r in ranked])
         for name, k in columns.items()
@@ -116,16 +116,17 @@ def best_threshold(scored: DataFrame) -> float:
 
 def judge_urls(pages: DataFrame, url: str = "url", rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``score`` and ``verdict`` (``allow`` or ``block``) to every row."""
-    ruled = with_rule(with_host_and_path(pages, url), rules).withColumn("text", F.concat("host", "path"))
-    texts = ruled.groupBy("text").agg(*[
-        F.max((F.coalesce("ruling", F.lit("")) == verdict).cast("int")).alias(name)
+    ruled = with_rule(with_host_and_path(pages, url), rules).withColumn("__text", F.concat("host", "path"))
+    texts = ruled.groupBy(F.col("__text").alias("text")).agg(*[
+        F.max((F.coalesce("__ruling", F.lit("")) == verdict).cast("int")).alias(name)
         for verdict, name in (("allow", "accepted"), ("block", "rejected"))])
     texts = materialize(texts, "url_texts")
     scored = materialize(texts.join(score_texts(texts), "text"), "url_scores")
     taught = scored.agg(F.max("accepted"), F.max("rejected")).first()
     both = bool(taught[0] and taught[1])
     threshold = best_threshold(scored) if both else 0.0
-    score = F.coalesce("score", F.lit(0.0)) if both else F.lit(0.0)
-    judged = ruled.join(scored.select("text", "score"), "text", "left").withColumn("score", score)
-    verdict = F.coalesce("ruling", F.when(F.col("score") >= threshold, "allow").otherwise("block"))
-    return judged.withColumn("verdict", verdict).drop("text", "ruling")
+    score = F.coalesce("__score", F.lit(0.0)) if both else F.lit(0.0)
+    scores = scored.select(F.col("text").alias("__text"), F.col("score").alias("__score"))
+    judged = ruled.join(scores, "__text", "left").withColumn("score", score)
+    verdict = F.coalesce("__ruling", F.when(F.col("score") >= threshold, "allow").otherwise("block"))
+    return judged.withColumn("verdict", verdict).drop("__text", "__score", "__ruling")
