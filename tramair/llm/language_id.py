@@ -117,5 +117,6 @@ def identify(docs: DataFrame, profiles: DataFrame, text: str = "text", length: i
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([nearest(t) for t in texts], columns=["lang_pred", "score"])
 
-    found = docs.withColumn("__language", predict(F.col(text)))
+    # marked so that a filter on the result does not compute it twice
+    found = docs.withColumn("__language", predict.asNondeterministic()(F.col(text)))
     return found.withColumns({into[0]: F.col("__language.lang_pred"), into[1]: F.col("__language.score")}).drop("__language")
