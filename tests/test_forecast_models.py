@@ -122,12 +122,18 @@ def test_trees_beat_the_mean_and_stay_in_range(spark, n_trees, per_node, bootstr
 
 
 def test_prediction_sample_takes_earliest(spark):
-    rows, feats = [], []
-    for i in range(60):
-        ts = datetime.datetime(2024, 1, 1) + datetime.timedelta(hours=7 * i)
-        rows.append((1, i, "s", 0.1 * i, 0.2))
-        feats.append((1, i, "s", ts, ts.hour))
-    preds = spark.createDataFrame(rows, "file_id bigint, line_no bigint, station string, label double, prediction double")
-    f = spark.createDataFrame(feats, "file_id bigint, line_no bigint, station string, ts timestamp_ntz, hour int")
-    got = sorted(r.line_no for r in forecast.prediction_sample(preds, f).collect())
-    assert got == list(range(20))
+    start = datetime.datetime(2024, 1, 1)
+    rows = [(1, i, "s", start + datetime.timedelta(hours=7 * i), 0.1 * i) for i in range(60)]
+    rows = [(*r, r[3].hour) for r in rows]
+    table = spark.createDataFrame(
+        rows, "file_id bigint, line_no bigint, station string, ts timestamp_ntz, label double, hour int")
+    assert sorted(r.line_no for r in forecast.earliest_rows(table).collect()) == list(range(20))
+
+
+def test_forest_stays_within_labels_of_small_stations(spark):
+    rows = [(f"s{n}", 1, i, 8, 1, 2, 0.5, 1.0 + i) for n in (1, 2, 3) for i in range(n)]
+    table = spark.createDataFrame(rows, "station string, file_id bigint, line_no bigint, hour int, month int, weekday int, "
+                                        "previous_index double, label double")
+    model = models.fit_trees(table, FEATURES, n_trees=50, features_per_node=2, bootstrap=True, seed=7)
+    for r in models.predict_trees(table, model, FEATURES).collect():
+        assert 1.0 <= r.prediction <= float(r.station[1:])

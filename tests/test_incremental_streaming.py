@@ -51,6 +51,21 @@ def _same(a, b):
     assert sorted(a.select(*cols).collect(), key=key) == sorted(b.collect(), key=key)
 
 
+def test_lines_arriving_later_on_a_loaded_day_are_added(spark, tmp_path):
+    raw, files = _tables(spark)
+    want, _ = _batch(raw, files)
+    target = str(tmp_path / "open_day")
+    load_increments(spark, raw.where(F.hour("received_at") < 12), files, target)
+    _same(load_increments(spark, raw, files, target).select(*want.columns), want)
+
+
+def test_load_with_every_line_rejected_is_empty(spark, tmp_path):
+    raw, files = _tables(spark)
+    bad = raw.withColumn("date_heure", F.lit("NaT"))
+    loaded = load_increments(spark, bad, files, str(tmp_path / "rejected"))
+    assert loaded.count() == 0 and "station" in loaded.columns
+
+
 def test_incremental_load_equals_batch_and_resumes(spark, tmp_path):
     raw, files = _tables(spark)
     want, want_q = _batch(raw, files)

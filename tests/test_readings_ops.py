@@ -122,10 +122,11 @@ def test_value_on_fence_survives(spark):
     assert 11.0 in [r.PM10 for r in masked.collect()]
 
 
-def test_approx_quartiles_within_rank_error(spark, data_root):
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_approx_quartiles_within_rank_error(spark, data_root, scale):
     from tramair.plans.stages import SensorStages
 
-    st = SensorStages(spark, f"{data_root}/sf0.01", "test_approx", exact=False)
+    st = SensorStages(spark, f"{data_root}/{scale}", "test_approx", exact=False)
     approx = {(r.station, r.measure): r for r in st.fences.collect()}
     values = fences.measure_values(st.readings).toPandas()
     for (station, measure), grp in values.groupby(["station", "measure"]):
@@ -136,7 +137,7 @@ def test_approx_quartiles_within_rank_error(spark, data_root):
             exact_rank = math.ceil(p * n)
             lo_rank = vals.index(q) + 1
             hi_rank = n - vals[::-1].index(q)
-            assert lo_rank - 0.01 * n - 1 <= exact_rank <= hi_rank + 0.01 * n + 1
+            assert lo_rank - 0.01 * n <= exact_rank <= hi_rank + 0.01 * n
 
 
 def test_file_header_check_and_sets(spark):

@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 MEASURES = ("NO", "NO2", "PM10", "PM2_5", "CO2", "TEMP", "HUMI")
 
 # A plain decimal number, or NaN / Infinity, with optional surrounding spaces.
-NUMBER_PATTERN = r"^ *[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity) *$"
+NUMBER_PATTERN = r"^ *[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity) *\z"
 
 # The same without NaN and Infinity, for catalogue coordinates.
-DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
 def parse_number(text: Column, pattern: str = NUMBER_PATTERN) -> Column:

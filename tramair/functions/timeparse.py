@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 WALL_CLOCK_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"(T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9][+-][0-9]{2}:[0-9]{2}"
-    r"| ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])$"
+    r"| ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])\z"
 )
 
 

@@ -21,12 +21,12 @@ def encode_levels(catalog: DataFrame) -> DataFrame:
 
 
 def prepare_catalog(catalog: DataFrame) -> DataFrame:
-    """Deduplicate whole raw rows, score both level columns, keep the five clean columns."""
+    """Deduplicate whole raw rows, score both level columns and keep the clean columns."""
     return (
         catalog.dropDuplicates()
         .withColumn("pollution_air", level_score(F.col("niveau")))
         .withColumn("pollution_particules", level_score(F.col("niveau_de_pollution_aux_particules")))
-        .select("nom_de_la_station", "nom_de_la_ligne", "stop_lat", "stop_lon", "pollution_air")
+        .select("nom_de_la_station", "nom_de_la_ligne", "stop_lat", "stop_lon", "pollution_air", "pollution_particules")
     )
 
 

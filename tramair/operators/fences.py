@@ -69,8 +69,11 @@ def _finish(pairs: DataFrame, stats: DataFrame) -> DataFrame:
 
 
 def approx_fences(readings: DataFrame, sets: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Fences from sketch quartiles whose rank is within ``relative_error * n``."""
-    accuracy = int(round(1.0 / relative_error))
+    """Fences from sketch quartiles whose rank is within ``relative_error * n``.
+
+    The sketch is built ten times finer, as merging partial sketches adds error.
+    """
+    accuracy = int(round(10.0 / relative_error))
     stats = (
         measure_values(readings)
         .groupBy(*KEYS)

@@ -96,15 +96,16 @@ def rmse_by_station(predictions: DataFrame, model: str) -> DataFrame:
     ).withColumn("model", F.lit(model))
 
 
-def prediction_sample(predictions: DataFrame, features: DataFrame, per_station: int = 20) -> DataFrame:
-    """The earliest ``per_station`` test rows per station, with hour, label and prediction.
+def earliest_rows(rows: DataFrame, per_station: int = 20) -> DataFrame:
+    """The earliest ``per_station`` rows per station, with all their columns.
 
     A top-k per station that never ranks a whole station in one task: rows
     are first ranked within (station, day, hour) and only the first
     ``per_station`` of each hour survive; the hours whose earlier hours hold
     fewer than ``per_station`` survivors are then ranked per station.
     """
-    rows = predictions.join(features.select(*KEY, "ts", "hour"), list(KEY)).withColumn("day", F.to_date("ts"))
+    columns = rows.columns
+    rows = rows.withColumn("day", F.to_date("ts"))
     bucket = ["station", "day", "hour"]
     order = [F.col("ts"), F.col("file_id"), F.col("line_no")]
     pre = rows.withColumn("r", F.row_number().over(Window.partitionBy(*bucket).orderBy(*order))).where(
@@ -120,5 +121,5 @@ def prediction_sample(predictions: DataFrame, features: DataFrame, per_station:
     return (
         cand.withColumn("r", F.row_number().over(top))
         .where(F.col("r") <= per_station)
-        .select("file_id", "line_no", "station", "hour", "label", "prediction")
+        .select(*columns)
     )

@@ -41,8 +41,8 @@ def sensor_sets(monitor_files: DataFrame) -> DataFrame:
 def file_header_check(monitor_files: DataFrame) -> DataFrame:
     """Validate each file's declared header before its lines are read."""
     known = F.array(*[F.lit(m) for m in MEASURES])
-    tail = F.slice(F.col("header"), 2, 1_000_000)
-    first = F.element_at(F.col("header"), 1)
+    tail = F.slice(F.col("header"), 2, F.greatest(F.size("header"), F.lit(0)))
+    first = F.get(F.col("header"), 0)
     upper_tail = F.transform(tail, lambda h: F.upper(h))
     known_names = F.filter(upper_tail, lambda h: F.array_contains(known, h))
     repeated = F.array_distinct(
@@ -51,7 +51,7 @@ def file_header_check(monitor_files: DataFrame) -> DataFrame:
     time_ok = F.coalesce(
         (first == F.col("time_header")) & (F.upper(first) == F.lit("DATE/HEURE")), F.lit(False)
     )
-    has_known = F.exists(upper_tail, lambda h: F.array_contains(known, h))
+    has_known = F.coalesce(F.exists(upper_tail, lambda h: F.array_contains(known, h)), F.lit(False))
     return monitor_files.select(
         "file_id",
         time_ok.alias("time_ok"),

@@ -14,20 +14,14 @@ CONTENT = ("date_heure",) + MEASURES
 def dedup_rows(air_readings: DataFrame) -> DataFrame:
     """Per file: delivered rows, distinct line numbers and distinct line contents.
 
-    One scan groups the rows by file, line and content (copies collapse in
-    the partial aggregate); the three counts are then taken from that table,
-    whose shuffle Spark reuses, so no file's rows are ever gathered in one
-    place.
+    One scan feeds all three counts.  Distinct values are reduced before they
+    are shuffled, so no file's rows are ever gathered in one place.
     """
-    per_line = air_readings.groupBy("file_id", "line_no", *CONTENT).agg(F.count(F.lit(1)).alias("n"))
-    rows = per_line.groupBy("file_id").agg(F.sum("n").cast("bigint").alias("rows"))
-    lines = per_line.select("file_id", "line_no").distinct().groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("lines")
+    return air_readings.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("line_no").alias("lines"),
+        F.count_distinct(F.struct(*CONTENT)).alias("distinct_rows"),
     )
-    contents = per_line.select("file_id", *CONTENT).distinct().groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("distinct_rows")
-    )
-    return rows.join(lines, "file_id").join(contents, "file_id")
 
 
 def reading_quality_report(air_readings: DataFrame, monitor_files: DataFrame) -> DataFrame:

@@ -32,8 +32,8 @@ def prepared_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated catalogue with five columns and the numeric air score."""
-    return prepared_catalog(spark, data_dir)
+    """Deduplicated catalogue with the numeric air score; the written table has the particle score too."""
+    return prepared_catalog(spark, data_dir).drop("pollution_particules")
 
 
 def parse_catalog_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,13 +50,17 @@ def _linear(st: SensorStages) -> DataFrame:
     return models.predict_linear(test_rows(feats), coef, FEATURES).select(*OUT)
 
 
-def _trees(st: SensorStages, n_trees: int, features_per_node: int | None, bootstrap: bool) -> DataFrame:
+def _trees(st: SensorStages, n_trees: int, features_per_node: int | None, bootstrap: bool,
+           rows: DataFrame | None = None) -> DataFrame:
+    """Fit on the training rows and predict ``rows``, the test rows by default."""
     feats = st.features
     model = models.fit_trees(
         train_rows(feats), FEATURES, n_trees=n_trees, max_depth=TREE_DEPTH, max_bins=TREE_BINS,
         features_per_node=features_per_node, bootstrap=bootstrap, seed=TREE_SEED,
     )
-    return models.predict_trees(test_rows(feats), model, FEATURES).select(*OUT)
+    if rows is None:
+        rows = test_rows(feats).select(*OUT[:-1], *FEATURES)
+    return models.predict_trees(rows, model, FEATURES)
 
 
 def _forest_features_per_node() -> int:
@@ -70,20 +74,20 @@ def forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-station regression tree predictions for the test rows."""
-    return _trees(SensorStages(spark, data_dir, "forecast_tree"), 1, None, False)
+    return _trees(SensorStages(spark, data_dir, "forecast_tree"), 1, None, False).select(*OUT)
 
 
 def forecast_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-station 50-tree random forest predictions for the test rows."""
     return _trees(SensorStages(spark, data_dir, "forecast_forest"), FOREST_TREES,
-                  _forest_features_per_node(), True)
+                  _forest_features_per_node(), True).select(*OUT)
 
 
 def model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE of the linear model, the tree and the forest per station.
 
     Stations with no complete rows, or without both train and test rows, get
-    no row; ``skipped_stations`` lists them.
+    no row.  The run's folder keeps both tables, ``model_rmse`` and ``skipped_stations``.
     """
     st = SensorStages(spark, data_dir, "model_rmse")
     feats = st.features
@@ -97,40 +101,49 @@ def model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
         forecast.rmse_by_station(_trees(st, FOREST_TREES, _forest_features_per_node(), True), "forest"),
     ]
     rmse = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return (
+    st.keep(_skipped(st), "skipped_stations")
+    return st.keep(
         counts.where((F.col("n_train") > 0) & (F.col("n_test") > 0))
         .join(rmse, "station")
-        .select("station", "model", "n_train", "n_test", "rmse")
+        .select("station", "model", "n_train", "n_test", "rmse"),
+        "model_rmse",
     )
 
 
-def skipped_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitored stations that get no model, with the reason."""
-    st = SensorStages(spark, data_dir, "skipped_stations")
-    feats = st.features
-    stations = st.readings.select("station").distinct()
-    counts = feats.groupBy("station").agg(
+def _skipped(st: SensorStages) -> DataFrame:
+    complete = st.complete.groupBy("station").agg(F.count(F.lit(1)).alias("n_complete"))
+    counts = st.features.groupBy("station").agg(
         F.count_if(F.col("split") == "train").alias("n_train"),
         F.count_if(F.col("split") == "test").alias("n_test"),
     )
+    reason = (
+        F.when(F.col("n_complete").isNull(), F.lit("no_complete_rows"))
+        .when(F.col("n_train").isNull(), F.lit("no_previous_reading"))
+        .when(F.col("n_train") == 0, F.lit("no_train_rows"))
+        .when(F.col("n_test") == 0, F.lit("no_test_rows"))
+    )
+    stations = st.sets.select("station").distinct()
     return (
-        stations.join(counts, "station", "left")
-        .where(F.col("n_train").isNull() | (F.col("n_train") == 0) | (F.col("n_test") == 0))
-        .select(
-            "station",
-            F.when(F.col("n_train").isNull(), F.lit("no_complete_rows"))
-            .when(F.col("n_train") == 0, F.lit("no_train_rows"))
-            .otherwise(F.lit("no_test_rows"))
-            .alias("reason"),
-        )
+        stations.join(complete, "station", "left").join(counts, "station", "left")
+        .select("station", reason.alias("reason")).where(F.col("reason").isNotNull())
     )
 
 
+def skipped_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monitored stations that get no model, with the first step at which they drop out.
+
+    ``no_complete_rows``; ``no_previous_reading`` for a single complete row,
+    which has no lag; ``no_train_rows`` and ``no_test_rows``.
+    """
+    return _skipped(SensorStages(spark, data_dir, "skipped_stations"))
+
+
 def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 earliest forest test predictions per station, with hour and label."""
     st = SensorStages(spark, data_dir, "prediction_sample")
-    preds = _trees(st, FOREST_TREES, _forest_features_per_node(), True)
-    return forecast.prediction_sample(preds, st.features)
+    shown = forecast.earliest_rows(test_rows(st.features))
+    return _trees(st, FOREST_TREES, _forest_features_per_node(), True, shown).select(
+        "file_id", "line_no", "station", "hour", "label", "prediction")
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

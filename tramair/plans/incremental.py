@@ -10,8 +10,9 @@ The target and the quarantine are partitioned by ``batch_day``, the day a
 key first arrived, and every write replaces exactly the partitions of the
 days it covers.  Replaying a day therefore rewrites the same rows, and a run
 stopped between (or during) batches and restarted finishes with the same
-table.  Done days are recorded in ``_progress``; a restart resumes from the
-first day not recorded.  Several pending days can be applied in one Spark
+table.  Done days are recorded in ``_progress`` with the number of lines they
+had; a restart resumes from the first day not recorded, and a day that has
+received more lines since is applied again.  Several pending days can be applied in one Spark
 job (``days_per_run``); the result is the same as applying them one by one.
 """
 
@@ -58,20 +59,28 @@ def load_increments(
     progress_path = f"{target_dir}/_progress"
     lines = air_readings.withColumn("batch_day", batch_day(F.col("received_at")))
     done = _read_or_none(spark, progress_path)
-    done_days = set() if done is None else {r[0] for r in done.select("batch_day").distinct().collect()}
-    all_days = sorted(r[0] for r in lines.select("batch_day").distinct().collect())
-    pending = [d for d in all_days if d not in done_days or (replay_days and d in set(replay_days))]
+    applied = set() if done is None else {tuple(r) for r in done.select("batch_day", "n_lines").distinct().collect()}
+    found = {r[0]: r[1] for r in lines.groupBy("batch_day").count().collect()}
+    replay = set(replay_days or ())
+    pending = sorted(d for d, n in found.items() if (d, n) not in applied or d in replay)
     runs = [pending[i:i + days_per_run] for i in range(0, len(pending), days_per_run)]
     for n, days in enumerate(runs):
         if max_runs is not None and n >= max_runs:
             break
         _apply(spark, lines, monitor_files, days, readings_path, quarantine_path)
-        spark.createDataFrame([(d,) for d in days], "batch_day int").write.mode("append").parquet(progress_path)
-    return spark.read.parquet(readings_path).drop("batch_day")
+        counted = spark.createDataFrame([(d, found[d]) for d in days], "batch_day int, n_lines long")
+        counted.write.mode("append").parquet(progress_path)
+    readings = _read_or_none(spark, readings_path)
+    if readings is None:  # no line at all was accepted
+        readings = ingest.ingest_readings(air_readings.limit(0), monitor_files)[0]
+    return readings.drop("batch_day")
 
 
 def _apply(spark, lines, monitor_files, days, readings_path, quarantine_path) -> None:
-    chunk = lines.where(F.col("batch_day").isin(days))
+    # the range on the stored column lets Parquet skip files and row groups of other days
+    first_time, end_time = (F.timestamp_seconds(F.lit(d * 86400)) for d in (min(days), max(days) + 1))
+    arrived = (F.col("received_at") >= first_time) & (F.col("received_at") < end_time)
+    chunk = lines.where(arrived & F.col("batch_day").isin(days))
     others = [c for c in chunk.columns if c not in KEY + ["batch_day", "received_at"]]
     # the earliest delivery of each key within these days
     first = (

@@ -18,18 +18,22 @@ class SensorStages:
     """Builds, once per instance, the stages every sensor job starts from.
 
     ``exact=True`` uses exact quartiles for the fences; ``exact=False`` uses
-    the quantile sketch with ``relative_error`` rank error.
+    the quantile sketch with ``relative_error`` rank error.  ``readings_dir``
+    names a readings table saved by an earlier run (``<run_dir>/lines/table=readings``),
+    which then takes the place of the raw lines.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, job: str = "sensors",
-                 exact: bool = True, relative_error: float = 0.01):
+                 exact: bool = True, relative_error: float = 0.01, readings_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.exact = exact
         self.relative_error = relative_error
+        self.readings_dir = readings_dir
         self.run_dir = new_run_dir(spark, job)
 
-    def _write(self, df: DataFrame, name: str) -> DataFrame:
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a table to the run's folder and read it back."""
         path = f"{self.run_dir}/{name}"
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
@@ -48,22 +52,27 @@ class SensorStages:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """Every distinct line, typed, with its reject reason (null when kept), written once."""
+        """Every distinct line, typed, written once as two tables: ``readings`` and ``quarantine``."""
         classified = ingest.classify_lines(ingest.distinct_lines(self.raw), self.files)
         typed = classified.withColumns(
             {m: F.when(F.array_contains(F.col("measures"), m), parse_measure(F.col(m))) for m in MEASURES}
         ).select(*ingest.READING_COLUMNS, "measures", "date_heure", "reason")
-        return self._write(typed, "lines")
+        table = F.when(F.col("reason").isNull(), "readings").otherwise("quarantine")
+        path = f"{self.run_dir}/lines"
+        typed.withColumn("table", table).write.partitionBy("table").parquet(path)
+        return self.spark.read.schema(typed.schema.add("table", "string")).parquet(path)
 
     @cached_property
     def readings(self) -> DataFrame:
         """Typed readings with each file's ``measures`` list."""
-        return self.lines.where(F.col("reason").isNull()).drop("date_heure", "reason")
+        found = self.lines.where(F.col("table") == "readings").drop("table") if self.readings_dir is None else (
+            self.spark.read.parquet(self.readings_dir))
+        return found.drop("date_heure", "reason")
 
     @cached_property
     def quarantine(self) -> DataFrame:
         """Rejected lines with raw time text and reason."""
-        return self.lines.where(F.col("reason").isNotNull()).select("file_id", "line_no", "date_heure", "reason")
+        return self.lines.where(F.col("table") == "quarantine").select("file_id", "line_no", "date_heure", "reason")
 
     @cached_property
     def fences(self) -> DataFrame:
@@ -71,7 +80,7 @@ class SensorStages:
             f = fence_ops.exact_fences(self.readings, self.sets)
         else:
             f = fence_ops.approx_fences(self.readings, self.sets, self.relative_error)
-        return self._write(f, "fences")
+        return self.keep(f, "fences")
 
     @cached_property
     def masked(self) -> DataFrame:
@@ -83,17 +92,17 @@ class SensorStages:
 
     @cached_property
     def profile(self) -> DataFrame:
-        return self._write(hourly_profile(self.indexed), "hourly_profile")
+        return self.keep(hourly_profile(self.indexed), "hourly_profile")
 
     @cached_property
     def complete(self) -> DataFrame:
-        return self._write(reading_ops.complete_cases(self.indexed), "complete_cases")
+        return self.keep(reading_ops.complete_cases(self.indexed), "complete_cases")
 
     @cached_property
     def features(self) -> DataFrame:
         """Forecasting table with the hash split, written once."""
         lagged = forecast.lag_feature(self.complete)
-        return self._write(forecast.hash_split(forecast.forecast_features(lagged)), "forecast_features")
+        return self.keep(forecast.hash_split(forecast.forecast_features(lagged)), "forecast_features")
 
     def readings_out(self) -> DataFrame:
         return self.readings.select(*ingest.READING_COLUMNS)

@@ -11,6 +11,7 @@ file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _CSV_OPTIONS = {"header": "true", "sep": ";", "quote": '"', "escape": '"'}
@@ -84,8 +85,8 @@ def export_edges(edges: DataFrame, out_dir: str, edge_type: str | None = None,
     does with ``connexion``.
     """
     path = f"{out_dir.rstrip('/')}/edges"
-    type_expr = f"'{edge_type}' AS Type" if edge_type is not None else "label AS Type"
+    kind = F.col("label") if edge_type is None else F.lit(edge_type)
     write_semicolon(
-        edges.selectExpr("src_id AS Source", "dst_id AS Target", type_expr), path, single_file
+        edges.select(F.col("src_id").alias("Source"), F.col("dst_id").alias("Target"), kind.alias("Type")), path, single_file
     )
     return path
