@@ -17,6 +17,7 @@ from tramair.llm import (
     toxicity,
     url_filter,
 )
+from tramair.operators.joins import lookup_join
 from tramair.sources.tables import read_table
 
 LANGUAGE_FOLDS = 5
@@ -57,7 +58,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = _fold("doc_id", TOXICITY_FOLDS) == TOXICITY_HELD_OUT
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    scores = toxicity.toxicity_scores(docs, docs.where(~held_out).join(labels, "doc_id"))
+    scores = toxicity.toxicity_scores(docs, lookup_join(docs.where(~held_out), labels, "doc_id"))
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 

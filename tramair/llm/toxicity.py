@@ -42,6 +42,7 @@ CALIBRATION_ROWS = 20_000  # the curve has three parameters; this many rows fix
 MODEL_WORDS = 10_000_000  # words of one broadcast table, at 12 bytes each
 
 _SEED = 42
+_CONTEXTS = (1 << 24) - 1  # preceding words are told apart by 24 bits of their hash, which keeps the shuffle small
 
 
 def _hashes(words: list[bytes]) -> np.ndarray:
@@ -68,11 +69,12 @@ def continuation_counts(labelled: DataFrame, text: str = "text", label: str = "t
                 for t in texts:
                     own = _hashes(plain_words(t))
                     found.append(np.stack([own, np.concatenate([[0], own[:-1]])], axis=1) if len(own) else np.empty((0, 2), "int64"))
-                found = pd.DataFrame(np.concatenate(found), columns=["word", "before"]).drop_duplicates()
+                found = pd.DataFrame(np.concatenate(found), columns=["word", "before"])
+                found = found.assign(before=found["before"] & _CONTEXTS).drop_duplicates()
                 yield found.assign(classes=1 + int(label != 0))
 
     rows = labelled.select(F.col(label).cast("int").alias("label"), F.col(text).alias("text")).dropna()
-    seen = rows.mapInPandas(pairs, "word long, before long, classes int").groupBy("word", "before").agg(
+    seen = rows.mapInPandas(pairs, "word long, before int, classes int").groupBy("word", "before").agg(
         F.bit_or("classes").alias("classes"))
     in_class = [F.sum(F.col("classes").bitwiseAND(F.lit(k)) / k).cast("long") for k in (1, 2)]
     return seen.groupBy("word").agg(in_class[0].alias("ordinary"), in_class[1].alias("toxic"))
