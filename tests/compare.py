@@ -26,7 +26,8 @@ def _norm(v):
             return "NaN"
         return v
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return tuple(_norm(x) for x in v.tolist())
+        plain = v.tolist()
+        return tuple(_norm(x) for x in plain) if isinstance(plain, list) else _norm(plain)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
@@ -53,7 +54,8 @@ def _sort_key(row):
 def assert_same_rows(spark_df, sql: str, data_dir: str, rel: float = 1e-9) -> None:
     """Spark rows equal DuckDB rows as multisets, floats within ``rel``."""
     columns = spark_df.columns
-    got = sorted(rows_of(spark_df.toPandas(), columns), key=_sort_key)
+    whole = {c: "Int64" for c, t in spark_df.dtypes if t in ("int", "bigint")}  # else nulls turn them into floats
+    got = sorted(rows_of(spark_df.toPandas().astype(whole), columns), key=_sort_key)
     want_pdf = duckdb_frame(sql, data_dir)
     assert list(want_pdf.columns) == columns, (list(want_pdf.columns), columns)
     want = sorted(rows_of(want_pdf, columns), key=_sort_key)

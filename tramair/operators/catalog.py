@@ -77,13 +77,13 @@ def canonical_names(names: DataFrame, rules: DataFrame, name_col: str = "name")
     )
 
 
-def station_max_score(prepared: DataFrame, rules: DataFrame) -> DataFrame:
-    """Highest score per canonical, trimmed station name; a null score counts as 0.0."""
+def station_max_score(prepared: DataFrame, rules: DataFrame, level: str = "pollution_air") -> DataFrame:
+    """Highest score of column ``level`` per canonical, trimmed station name; a null score counts as 0.0."""
     canon = canonical_names(prepared, rules, "nom_de_la_station")
     rows = prepared.join(canon, prepared["nom_de_la_station"] == canon["name"])
     return (
         rows.select(F.trim(F.col("canonical_name")).alias("station"),
-                    F.coalesce(F.col("pollution_air"), F.lit(0.0)).alias("score"))
+                    F.coalesce(F.col(level), F.lit(0.0)).alias("score"))
         .where(F.col("station").isNotNull() & (F.col("station") != ""))
         .groupBy("station")
         .agg(F.max("score").alias("score"))

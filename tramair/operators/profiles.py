@@ -8,7 +8,7 @@ landing on one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,3 +92,20 @@ def line_peak_hour(line_profile: DataFrame) -> DataFrame:
     return line_profile.groupBy("line").agg(best.alias("b")).select(
         "line", (-F.col("b.neg_hour")).cast("int").alias("peak_hour"), F.col("b.avg_index").alias("peak_index")
     )
+
+
+def pollution_episodes(indexed: DataFrame, threshold: float = 1.0) -> DataFrame:
+    """Longest runs of consecutive clock hours whose mean index exceeds ``threshold``.
+
+    Hours count from 1970 as written on the clock, so no time zone shifts them.
+    Only hourly means are ordered within a station, never its readings.
+    """
+    day = F.datediff(F.to_date("ts"), F.lit("1970-01-01").cast("date"))
+    hourly = indexed.groupBy("station", (day * 24 + F.hour("ts")).alias("at")).agg(F.avg("pollution_index").alias("mean"))
+    polluted = hourly.where(F.col("mean") > threshold + 1e-9)
+    run = F.col("at") - F.row_number().over(Window.partitionBy("station").orderBy("at"))
+    start = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.min("at"))
+    return polluted.withColumn("run", run).groupBy("station", "run").agg(
+        start.alias("start_ts"), F.count(F.lit(1)).alias("n_hours"),
+        F.avg("mean").alias("mean_index"), F.max("mean").alias("peak_index"),
+    ).drop("run")

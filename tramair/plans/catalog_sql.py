@@ -225,3 +225,21 @@ def _z(c: str) -> str:
 
 STANDARDIZE_FEATURES_SQL = with_ctes(PREPARED_CTE, _NUMBERS, _KEPT) + f"""SELECT station, line, lat, lon, pollution,
   {_z('lat')}, {_z('lon')}, {_z('pollution')} FROM kept, stats"""
+
+STATION_OVERVIEW_SQL = with_ctes(*_MASKING, _S.PROFILE_CTE, PREPARED_CTE, SCORES_CTE, STOPS_CTE) + f""", particles AS (
+  SELECT trim(c.canonical_name) AS station,
+    max(coalesce({level_sql('s.niveau_de_pollution_aux_particules')}, 0.0::DOUBLE)) AS score
+  FROM station_catalog s JOIN pcanon c ON s.nom_de_la_station = c.name GROUP BY 1
+),
+measured AS (SELECT station, count(*) AS n, avg(pollution_index) AS mean_index FROM indexed GROUP BY station),
+peaks AS (
+  SELECT station, arg_max(hour, struct_pack(a := avg_index, h := -hour)) AS peak_hour FROM profile GROUP BY station
+),
+all_names AS (
+  SELECT station FROM station_lines UNION SELECT station FROM scores UNION SELECT station FROM measured
+)
+SELECT station, lines, coalesce(s.score, 0.0::DOUBLE) AS air_score, coalesce(p.score, 0.0::DOUBLE) AS particle_score,
+  CAST(coalesce(n, 0) AS BIGINT) AS n_readings, mean_index, CAST(peak_hour AS INTEGER) AS peak_hour
+FROM all_names LEFT JOIN station_lines USING (station) LEFT JOIN scores s USING (station)
+  LEFT JOIN particles p USING (station) LEFT JOIN measured USING (station) LEFT JOIN peaks USING (station)
+WHERE station <> ''"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tramair.operators import catalog as cat
 from tramair.operators import network as net
-from tramair.operators import profiles
+from tramair.operators import profiles, routes
 from tramair.plans.stages import SensorStages
 from tramair.sources import graph_files
 from tramair.sources.tables import new_run_dir, read_table
@@ -205,3 +205,37 @@ def export_profile_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "export_profile_nodes")
     profile_graph_to(spark, data_dir, out)
     return graph_files.read_semicolon(spark, f"{out}/nodes", graph_files.PROFILE_NODE_SCHEMA)
+
+
+def station_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, published scores, measured pollution and worst hour of every station known to any table."""
+    st = SensorStages(spark, data_dir, "station_overview")
+    prepared = cat.prepare_catalog(read_table(spark, data_dir, "station_catalog"))
+    rules = read_table(spark, data_dir, "name_rules")
+    air, particles = (cat.station_max_score(prepared, rules, level).withColumnRenamed("score", name)
+                      for level, name in (("pollution_air", "air_score"), ("pollution_particules", "particle_score")))
+    measured = st.indexed.groupBy("station").agg(
+        F.count(F.lit(1)).alias("n_readings"), F.avg("pollution_index").alias("mean_index"))
+    tables = (air, particles, measured, profiles.station_peak_hour(st.profile).select("station", "peak_hour"))
+    found = net.station_lines(_segments(spark, data_dir)).select("station", "lines")
+    for table in tables:
+        found = found.join(table, "station", "full")
+    return found.where(F.col("station") != "").select("station", "lines", *[
+        F.coalesce(c, F.lit(0)).cast(t).alias(c)
+        for c, t in (("air_score", "double"), ("particle_score", "double"), ("n_readings", "long"))
+    ], "mean_index", "peak_hour")
+
+
+def estimate_missing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of all network stations, those without catalogue data estimated from the nearest scored ones."""
+    return routes.spread_scores(
+        attach_scores(spark, data_dir).select("station", "score"), net.graph_edges(_segments(spark, data_dir)))
+
+
+def cleanest_routes(spark: SparkSession, data_dir: str, origin: str | None = None) -> DataFrame:
+    """The least polluted route from ``origin``, by default the station with most lines, to every other station."""
+    if origin is None:
+        busiest = station_lines(spark, data_dir).orderBy(F.desc("n_lines"), "station").first()
+        origin = busiest.station if busiest else None
+    scores = estimate_missing_scores(spark, data_dir).select("station", F.col("estimated_score").alias("cost"))
+    return routes.cheapest_routes(scores, net.graph_edges(_segments(spark, data_dir)), origin)

@@ -129,3 +129,8 @@ def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean pollution index per station and calendar month, next to the daily profile."""
     return profiles.monthly_profile(SensorStages(spark, data_dir, "monthly_profile").indexed)
+
+
+def pollution_episodes(spark: SparkSession, data_dir: str, threshold: float = 1.0) -> DataFrame:
+    """Unbroken runs of hours in which a station's mean index exceeds ``threshold``."""
+    return profiles.pollution_episodes(SensorStages(spark, data_dir, "pollution_episodes").indexed, threshold)

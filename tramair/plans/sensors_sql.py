@@ -316,3 +316,13 @@ checks AS (
   FROM h
 )
 SELECT file_id, time_ok, unknown, repeated, lower_case, time_ok AND has_known AS valid FROM checks"""
+
+POLLUTION_EPISODES_SQL = with_ctes(*_MASKING) + """, hourly AS (
+  SELECT station, date_trunc('hour', ts) AS hour_ts, avg(pollution_index) AS mean FROM indexed GROUP BY ALL
+),
+numbered AS (
+  SELECT *, hour_ts - to_hours(row_number() OVER (PARTITION BY station ORDER BY hour_ts)) AS run
+  FROM hourly WHERE mean > 1.0 + 1e-9
+)
+SELECT station, CAST(min(hour_ts) AS TIMESTAMP) AS start_ts, CAST(count(*) AS BIGINT) AS n_hours,
+  avg(mean) AS mean_index, max(mean) AS peak_index FROM numbered GROUP BY station, run"""

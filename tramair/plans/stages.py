@@ -19,8 +19,8 @@ class SensorStages:
 
     ``exact=True`` uses exact quartiles for the fences; ``exact=False`` uses
     the quantile sketch with ``relative_error`` rank error.  ``readings_dir``
-    names a readings table saved by an earlier run (``<run_dir>/lines/table=readings``),
-    which then takes the place of the raw lines.
+    names a readings table saved by an earlier run, which then takes the place of
+    the raw lines.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, job: str = "sensors",
@@ -66,7 +66,7 @@ class SensorStages:
     def readings(self) -> DataFrame:
         """Typed readings with each file's ``measures`` list."""
         found = self.lines.where(F.col("table") == "readings").drop("table") if self.readings_dir is None else (
-            self.spark.read.parquet(self.readings_dir))
+            reading_ops.with_measure_sets(self.spark.read.parquet(self.readings_dir), self.files))
         return found.drop("date_heure", "reason")
 
     @cached_property
