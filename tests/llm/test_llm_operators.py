@@ -167,6 +167,22 @@ def test_toxicity_finds_marked_documents(spark):
     assert {r.score for r in one_class.collect()} == {0.0}
 
 
+@pytest.mark.parametrize("max_sent", [10**6, 0])  # the second joins the model instead of sending it
+def test_toxic_expressions_of_ordinary_words(spark, max_sent):
+    def text(i, toxic):  # all texts hold both words, only toxic ones side by side
+        words = prose(i, 60).split()
+        return " ".join([*words[:20], "paper", *([] if toxic else words[20:40]), "tiger", *words[40:]])
+
+    rows = [(i, text(i, i % 4 == 0), int(i % 4 == 0)) for i in range(200)] + [(999, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.word_model(toxicity.pair_counts(table.where("doc_id < 150")), max_sent=max_sent)
+    assert (model.sent is None) == (max_sent == 0)
+    found = as_dict(toxicity.with_evidence(table.where("doc_id >= 150"), model))
+    toxic = [found[i]["__pair_evidence"] for i, _, label in rows[150:200] if label]
+    assert min(toxic) > max(found[i]["__pair_evidence"] for i, _, label in rows[150:200] if not label)
+    assert found[999]["__pair_evidence"] == 0
+
+
 # --- secrets; all credentials are made up for the test
 
 def test_secret_spans_and_linking(spark):

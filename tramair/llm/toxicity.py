@@ -1,16 +1,22 @@
 """Toxicity scores from class-conditional Kneser-Ney word models.
 
-Toxic and ordinary documents each get a word distribution built on
-continuation counts: the number of different words that a word follows, not
-how often it occurs, so repeated text does not inflate it.  An absolute
-discount moves weight from rarely seen words to a distribution that both
-classes share; a word seen in no more than ``DISCOUNT`` contexts of either
-class therefore says the same for both.
+Toxic and ordinary documents each get the probability of a word after the word
+before it.  An absolute discount moves weight from rarely seen pairs to the
+word's own distribution, so expressions made of ordinary words count as well as
+single words do.  That distribution is built on continuation counts: the number
+of different words that a word follows, not how often it occurs.  Its own
+discount goes to a distribution that both classes share; a word seen in no more
+than ``DISCOUNT`` contexts of either class therefore says the same for both.
+
+Only words, preceding words and pairs that say more than their defaults are
+kept in the model, as summands of one table.  A small table is sent to every
+task; a larger one is joined to the words of each text.
 
 A document's evidence is the largest mean difference of the two log
 likelihoods over a window of words, so one insult counts in a long text too.
-A logistic curve, fitted on labelled documents that the counts leave out, turns
-it into a probability.
+It is taken twice, from pairs and from the words' own distributions, since few
+labelled texts tell little about pairs.  A logistic curve, fitted on labelled
+documents that the counts leave out, weighs both into a probability.
 
 Defined results for odd input: null and empty texts and texts without a word
 get the score of a document without evidence; unlabelled rows are ignored in
@@ -28,7 +34,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramair.llm.batches import small_batches
@@ -38,102 +44,176 @@ from tramair.sources.tables import materialize
 DISCOUNT = 2
 WINDOW_WORDS = 8
 CALIBRATION_FOLDS = 6  # one of them fits the curve, the others the counts
-CALIBRATION_ROWS = 20_000  # the curve has three parameters; this many rows fix them
-MODEL_WORDS = 10_000_000  # words of one broadcast table, at 12 bytes each
+CALIBRATION_ROWS = 20_000  # the curve has four parameters; this many rows fix them
+MODEL_ENTRIES = 10_000_000  # entries of one broadcast table, at 12 bytes each
+
+MEASURES = ["word_evidence", "pair_evidence", "log_words"]
 
 _SEED = 42
-_CONTEXTS = (1 << 24) - 1  # preceding words are told apart by 24 bits of their hash, which keeps the shuffle small
+_START, _ANY = 0, 1  # stand for the word before a text's first, and for any word
 
 
 def _hashes(words: list[bytes]) -> np.ndarray:
     digest = xxhash.xxh64_intdigest
-    return np.fromiter((digest(w, _SEED) for w in words), np.uint64, len(words)).view("int64")
+    return np.fromiter((digest(w, _SEED) for w in words), np.uint64, len(words))
+
+
+def _before(words: np.ndarray) -> np.ndarray:
+    """The word before each word."""
+    return np.concatenate([np.array([_START], np.uint64), words])[:-1]
+
+
+def _keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Keys of word pairs in the model's table, as ``_key`` makes them."""
+    return ((before << np.uint64(21) | before >> np.uint64(43)) ^ word).view("int64")
+
+
+def _key(before: Column, word: Column) -> Column:
+    return F.shiftleft(before, 21).bitwiseOR(F.shiftrightunsigned(before, 43)).bitwiseXOR(word)
+
+
+def _text_keys(words: np.ndarray) -> np.ndarray:
+    """For each word the keys of itself, of the word before it and of both, in three rows."""
+    any_word = np.full(len(words), _ANY, np.uint64)
+    before = _before(words)
+    return np.stack([_keys(any_word, words), _keys(before, any_word), _keys(before, words)])
 
 
 @dataclass
 class WordModel:
-    """Log-likelihood differences, toxic less ordinary, by word hash; other words have ``unseen``."""
+    """Log-likelihood differences, toxic less ordinary: ``unseen`` for any word, plus the ``value`` of its keys.
 
-    table: Broadcast
+    ``sent`` holds the sorted keys and their values if ``table`` is small enough.
+    """
+
+    table: DataFrame
+    sent: Broadcast | None
     unseen: float
 
 
-def continuation_counts(labelled: DataFrame, text: str = "text", label: str = "toxic") -> DataFrame:
-    """Per word hash, the number of different words it follows in ``toxic`` and ``ordinary`` documents."""
+def pair_counts(labelled: DataFrame, text: str = "text", label: str = "toxic") -> DataFrame:
+    """How often each word hash follows another in ``toxic`` and in ``ordinary`` documents."""
     small_batches(labelled.sparkSession)
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for label, texts in batch.groupby("label")["text"]:
-                found = []
-                for t in texts:
-                    own = _hashes(plain_words(t))
-                    found.append(np.stack([own, np.concatenate([[0], own[:-1]])], axis=1) if len(own) else np.empty((0, 2), "int64"))
-                found = pd.DataFrame(np.concatenate(found), columns=["word", "before"])
-                found = found.assign(before=found["before"] & _CONTEXTS).drop_duplicates()
-                yield found.assign(classes=1 + int(label != 0))
+            found = []
+            for toxic, texts in batch.groupby(batch["label"] != 0)["text"]:
+                words = [_hashes(plain_words(t)) for t in texts]
+                before = np.concatenate([_before(w) for w in words])
+                rows = pd.DataFrame({"word": np.concatenate(words).view("int64"), "before": before.view("int64")})
+                rows = rows.groupby(["word", "before"], sort=False).size().reset_index(name="n")
+                found.append(rows.assign(ordinary=rows["n"] * (not toxic), toxic=rows["n"] * toxic).drop(columns="n"))
+            if found:
+                yield pd.concat(found)
 
     rows = labelled.select(F.col(label).cast("int").alias("label"), F.col(text).alias("text")).dropna()
-    seen = rows.mapInPandas(pairs, "word long, before int, classes int").groupBy("word", "before").agg(
-        F.bit_or("classes").alias("classes"))
-    in_class = [F.sum(F.col("classes").bitwiseAND(F.lit(k)) / k).cast("long") for k in (1, 2)]
-    return seen.groupBy("word").agg(in_class[0].alias("ordinary"), in_class[1].alias("toxic"))
-
-
-def word_model(counts: DataFrame, discount: float = DISCOUNT) -> WordModel | None:
-    """Word differences from continuation counts; None if a class has none."""
-    counts = materialize(counts, "continuation_counts")
-    sizes = counts.agg(
-        F.count(F.lit(1)).alias("words"), F.sum("ordinary").alias("n0"), F.sum("toxic").alias("n1"),
-        F.sum(F.least("ordinary", F.lit(discount))).alias("d0"), F.sum(F.least("toxic", F.lit(discount))).alias("d1"),
-    ).first()
-    if not sizes.n0 or not sizes.n1:
+    return rows.mapInPandas(pairs, "word long, before long, ordinary long, toxic long").groupBy("word", "before").agg(
+        F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+
+
+def word_model(pairs: DataFrame, discount: float = DISCOUNT, max_sent: int = MODEL_ENTRIES) -> WordModel | None:
+    """The model of pair counts, broadcast up to ``max_sent`` entries; None if a class has no words."""
+    classes = ("ordinary", "toxic")
+    pairs = materialize(pairs, "word_pairs")
+    words = materialize(pairs.groupBy("word").agg(*[F.count_if(F.col(c) > 0).alias(c) for c in classes]),
+                        "continuation_counts")
+    sizes = words.agg(F.count(F.lit(1)).alias("words"), *[F.sum(c).alias(c) for c in classes],
+                      *[F.sum(F.least(c, F.lit(discount))).alias(f"{c}_cut") for c in classes]).first()
+    if not sizes.ordinary or not sizes.toxic:
         return None
-    shared = (F.col("ordinary") + F.col("toxic") + 1) / F.lit(float(sizes.n0 + sizes.n1 + sizes.words))
-
-    def likelihood(column: str, total: int, discounted: float):
-        return F.greatest(F.col(column) - discount, F.lit(0)) / float(total) + shared * (discounted / total)
+    shared = (F.col("ordinary") + F.col("toxic") + 1) / F.lit(float(sizes.ordinary + sizes.toxic + sizes.words))
+    moved = {c: sizes[f"{c}_cut"] / sizes[c] for c in classes}  # share of the weight that the discount moves
+    unseen = math.log(moved["toxic"] / moved["ordinary"])
+
+    telling = F.greatest(*classes) > discount
+
+    def kept(column: str) -> Column:
+        return F.greatest(F.col(column) - discount, F.lit(0))
+
+    def difference(name: str) -> Column:
+        return F.log(F.col(f"toxic_{name}") / F.col(f"ordinary_{name}"))
+
+    words = words.select("word", telling.alias("telling"), *[
+        (kept(c) / float(sizes[c]) + shared * moved[c]).alias(f"{c}_p") for c in classes])
+    before = pairs.groupBy("before").agg(F.max(telling).alias("telling"), *[F.sum(c).alias(c) for c in classes],
+                                         *[F.sum(F.least(c, F.lit(discount))).alias(f"{c}_cut") for c in classes])
+    before = materialize(before.where("telling").select("before", *[f"{c}_cut" for c in classes], *[
+        F.when(F.col(c) > 0, F.col(f"{c}_cut") / F.col(c)).otherwise(1.0).alias(f"{c}_moved") for c in classes]), "preceding_words")
+    # how far a pair's own count lifts it above what the word's distribution gives it
+    lift = {c: F.log1p(kept(c) / (F.greatest(f"{c}_cut", F.lit(1)) * F.col(f"{c}_p"))) for c in classes}
+    table = materialize(
+        words.where("telling").select(_key(F.lit(_ANY), F.col("word")).alias("key"), (difference("p") - unseen).alias("value"))
+        .unionByName(before.select(_key(F.col("before"), F.lit(_ANY)).alias("key"), difference("moved").alias("value")))
+        .unionByName(pairs.where(telling).join(words.drop("telling"), "word").join(before, "before").select(
+            _key(F.col("before"), F.col("word")).alias("key"), (lift["toxic"] - lift["ordinary"]).alias("value")))
+        .withColumn("value", F.col("value").cast("float")), "word_model")
+    if table.count() > max_sent:
+        return WordModel(table, None, unseen)
+    found = table.toArrow()
+    keys, values = found["key"].to_numpy(), found["value"].to_numpy()
+    order = np.argsort(keys)
+    return WordModel(table, table.sparkSession.sparkContext.broadcast((keys[order], values[order])), unseen)
+
+
+def _with_entries(docs: DataFrame, table: DataFrame, text: str) -> DataFrame:
+    """Add ``__entries``, the rows of ``table`` for the keys of each text, by a join."""
+    def wanted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for digest, t in zip(batch["digest"], batch["text"]):
+                yield pd.DataFrame({"__digest": digest, "key": np.unique(_text_keys(_hashes(plain_words(t))))})
 
-    value = F.log(likelihood("toxic", sizes.n1, sizes.d1) / likelihood("ordinary", sizes.n0, sizes.d0))
-    known = counts.where(F.greatest("ordinary", "toxic") > discount).select("word", value.cast("float").alias("value"))
-    table = known.limit(MODEL_WORDS + 1).toArrow()
-    if len(table) > MODEL_WORDS:
-        raise ValueError(f"over {MODEL_WORDS} informative words: raise the discount or train on fewer documents")
-    words, values = table["word"].to_numpy(), table["value"].to_numpy()
-    order = np.argsort(words)
-    sent = counts.sparkSession.sparkContext.broadcast((words[order], values[order]))
-    return WordModel(sent, math.log(sizes.d1 / sizes.n1 / (sizes.d0 / sizes.n0)))
+    digest = F.md5(F.col(text))
+    keys = docs.select(digest.alias("digest"), F.col(text).alias("text")).dropna().mapInPandas(wanted, "__digest string, key long")
+    entries = keys.join(table, "key").groupBy("__digest").agg(F.sort_array(F.collect_set(F.struct("key", "value"))).alias("__entries"))
+    return docs.join(entries, digest == F.col("__digest"), "left").drop("__digest")
 
 
 def with_evidence(docs: DataFrame, model: WordModel, text: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
-    """Add ``__evidence``, the largest mean log-likelihood difference of a window, and ``__log_words``."""
+    """Add the largest mean log-likelihood difference of a window, and the logarithm of the text's length.
+
+    The difference is ``__word_evidence`` for words on their own and
+    ``__pair_evidence`` for words after the word before; ``__log_words`` is the length.
+    """
     small_batches(docs.sparkSession)
+    sent, unseen = model.sent, model.unseen
 
-    def evidence(text: str | None) -> tuple[float, float]:
-        known, values = model.table.value
+    def evidence(text: str | None, known: np.ndarray, values: np.ndarray) -> tuple[float, ...]:
         own = _hashes(plain_words(text))
         if not len(own):
-            return 0.0, 0.0
-        each = np.full(len(own), model.unseen)
+            return 0.0, 0.0, 0.0
+        each = np.zeros((3, len(own)))
         if len(known):
-            at = np.minimum(np.searchsorted(known, own), len(known) - 1)
-            each = np.where(known[at] == own, values[at], each)
-        total = np.concatenate([[0.0], np.cumsum(each)])
+            keys = _text_keys(own)
+            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+            each = np.where(known[at] == keys, values[at], 0.0)
         n = min(window, len(own))
-        return float((total[n:] - total[:-n]).max() / n), math.log(len(own))
+        total = np.cumsum(np.pad([each[0] + unseen, each.sum(axis=0) + unseen], ((0, 0), (1, 0))), axis=1)
+        return *((total[:, n:] - total[:, :-n]).max(axis=1) / n).tolist(), math.log(len(own))
+
+    result = ", ".join(f"{c} double" for c in MEASURES)
+    if sent is not None:
+        @F.pandas_udf(result)
+        def measure(texts: pd.Series) -> pd.DataFrame:
+            return pd.DataFrame([evidence(t, *sent.value) for t in texts], columns=MEASURES)
 
-    @F.pandas_udf("evidence double, log_words double")
-    def measure(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([evidence(t) for t in texts], columns=["evidence", "log_words"])
+        found = docs.withColumn("__toxicity", measure(F.col(text)))
+    else:
+        @F.pandas_udf(result)
+        def measure_joined(texts: pd.Series, keys: pd.Series, values: pd.Series) -> pd.DataFrame:
+            none = np.empty(0, "int64")
+            return pd.DataFrame([evidence(t, *((none, none) if k is None else (k, v))) for t, k, v in zip(texts, keys, values)],
+                                columns=MEASURES)
 
-    found = docs.withColumn("__toxicity", measure(F.col(text)))
-    return found.withColumns({f"__{c}": F.col(f"__toxicity.{c}") for c in ("evidence", "log_words")}).drop("__toxicity")
+        found = _with_entries(docs, model.table, text).withColumn(
+            "__toxicity", measure_joined(F.col(text), F.col("__entries.key"), F.col("__entries.value"))).drop("__entries")
+    return found.withColumns({f"__{c}": F.col(f"__toxicity.{c}") for c in MEASURES}).drop("__toxicity")
 
 
-def fit_curve(evidence: np.ndarray, log_words: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def fit_curve(measures: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Logistic regression by Newton steps, with a small ridge so that separable labels stay finite."""
-    x = np.stack([np.ones(len(toxic)), evidence, log_words], axis=1)
-    ridge, w = np.diag([1e-6, 1e-2, 1e-2]), np.zeros(3)
+    x = np.column_stack([np.ones(len(toxic)), measures])
+    ridge, w = np.diag([1e-6] + [1e-2] * measures.shape[1]), np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         step = np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + ridge, x.T @ (toxic - p) - ridge @ w)
@@ -147,12 +227,13 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, text: str = "text", la
     """Add ``score`` (0 to 1, higher is likelier toxic), learned from ``labelled`` texts."""
     rows = labelled.select(F.col(label).cast("int").alias("toxic"), F.col(text).alias("text")).dropna()
     fold = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS))  # copies of a text fall in one fold
-    model = word_model(continuation_counts(rows.where(fold != 0)))
+    model = word_model(pair_counts(rows.where(fold != 0)))
     if model is not None:
         sample = with_evidence(rows.where(fold == 0).limit(CALIBRATION_ROWS), model).drop("text").toPandas()
     if model is None or sample["toxic"].nunique() < 2:
         share = rows.agg(F.avg((F.col("toxic") != 0).cast("double"))).first()[0]
         return docs.withColumn("score", F.lit(float(share or 0.0)))
-    w = fit_curve(*(sample[c].to_numpy("float64") for c in ("__evidence", "__log_words", "toxic")))
-    power = F.lit(float(w[0])) + F.col("__evidence") * float(w[1]) + F.col("__log_words") * float(w[2])
-    return with_evidence(docs, model, text).withColumn("score", 1 / (1 + F.exp(-power))).drop("__evidence", "__log_words")
+    columns = [f"__{c}" for c in MEASURES]
+    w = fit_curve(sample[columns].to_numpy("float64"), sample["toxic"].to_numpy("float64")).tolist()
+    power = sum((F.col(c) * x for c, x in zip(columns, w[1:])), F.lit(w[0]))
+    return with_evidence(docs, model, text).withColumn("score", 1 / (1 + F.exp(-power))).drop(*columns)
