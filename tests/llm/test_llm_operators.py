@@ -183,6 +183,21 @@ def test_toxic_expressions_of_ordinary_words(spark, max_sent):
     assert found[999]["__pair_evidence"] == 0
 
 
+def test_toxicity_curve_sees_both_classes(spark, monkeypatch):
+    rows = [(i, prose(i, 80) + (" vile brute" if i >= 300 else ""), int(i >= 300)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int").coalesce(1)
+
+    def gap(labelled):
+        found = as_dict(toxicity.toxicity_scores(table, labelled))
+        return min(found[i].score for i in range(300, 400)) - max(found[i].score for i in range(300))
+
+    fold = F.pmod(F.xxhash64("text"), F.lit(toxicity.CALIBRATION_FOLDS))
+    assert gap(table.where((F.col("toxic") == 0) | (fold != 0))) > 0  # the first fold has no toxic text
+    assert gap(table.where((F.col("toxic") == 0) | (fold == 3))) > 0  # one fold has all of them
+    monkeypatch.setattr(toxicity, "CALIBRATION_ROWS", 20)
+    assert gap(table) > 0  # rows stored by label, more than the curve is fitted on
+
+
 # --- secrets; all credentials are made up for the test
 
 def test_secret_spans_and_linking(spark):

@@ -16,11 +16,12 @@ A document's evidence is the largest mean difference of the two log
 likelihoods over a window of words, so one insult counts in a long text too.
 It is taken twice, from pairs and from the words' own distributions, since few
 labelled texts tell little about pairs.  A logistic curve, fitted on labelled
-documents that the counts leave out, weighs both into a probability.
+documents that the counts leave out, weighs both into a probability.  When all
+texts of a class fall together, counts and curve learn from the same ones.
 
 Defined results for odd input: null and empty texts and texts without a word
 get the score of a document without evidence; unlabelled rows are ignored in
-training; when one class has no labelled document, every score is the share of
+training; when one class has no labelled text with a word, every score is the share of
 toxic labels (0 without labels); repeated rows are kept.
 """
 
@@ -44,7 +45,7 @@ from tramair.sources.tables import materialize
 DISCOUNT = 2
 WINDOW_WORDS = 8
 CALIBRATION_FOLDS = 6  # one of them fits the curve, the others the counts
-CALIBRATION_ROWS = 20_000  # the curve has four parameters; this many rows fix them
+CALIBRATION_ROWS = 20_000  # about half of each class; the curve has four parameters; this many rows fix them
 MODEL_ENTRIES = 10_000_000  # entries of one broadcast table, at 12 bytes each
 
 MEASURES = ["word_evidence", "pair_evidence", "log_words"]
@@ -210,30 +211,47 @@ def with_evidence(docs: DataFrame, model: WordModel, text: str = "text", window:
     return found.withColumns({f"__{c}": F.col(f"__toxicity.{c}") for c in MEASURES}).drop("__toxicity")
 
 
-def fit_curve(measures: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def fit_curve(measures: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """Logistic regression by Newton steps, with a small ridge so that separable labels stay finite."""
     x = np.column_stack([np.ones(len(toxic)), measures])
     ridge, w = np.diag([1e-6] + [1e-2] * measures.shape[1]), np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + ridge, x.T @ (toxic - p) - ridge @ w)
+        step = np.linalg.solve(x.T @ (x * (weight * p * (1 - p))[:, None]) + ridge, x.T @ (weight * (toxic - p)) - ridge @ w)
         w += step
         if np.abs(step).max() < 1e-8:
             break
     return w
 
 
+def _calibration_fold(sizes: dict[tuple[int, int], int]) -> int | None:
+    """The first fold with both classes in it and outside it, from the rows by fold and class."""
+    folds = [{f for f, c in sizes if c == toxic} for toxic in (0, 1)]
+    return min((f for f in folds[0] & folds[1] if all(len(x) > 1 for x in folds)), default=None)
+
+
 def toxicity_scores(docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "toxic") -> DataFrame:
     """Add ``score`` (0 to 1, higher is likelier toxic), learned from ``labelled`` texts."""
-    rows = labelled.select(F.col(label).cast("int").alias("toxic"), F.col(text).alias("text")).dropna()
-    fold = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS))  # copies of a text fall in one fold
-    model = word_model(pair_counts(rows.where(fold != 0)))
-    if model is not None:
-        sample = with_evidence(rows.where(fold == 0).limit(CALIBRATION_ROWS), model).drop("text").toPandas()
-    if model is None or sample["toxic"].nunique() < 2:
-        share = rows.agg(F.avg((F.col("toxic") != 0).cast("double"))).first()[0]
+    labels = labelled.select((F.col(label).cast("int") != 0).cast("int").alias("toxic"), F.col(text).alias("text")).dropna()
+    rows = labels.where(F.col("text").rlike(r"[A-Za-z0-9]|[^\x00-\x7F]")).withColumns({  # texts with a word
+        "fold": F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)).cast("int"),  # copies of a text fall in one fold
+        "draw": F.shiftrightunsigned(F.xxhash64(F.lit(_SEED), "text"), 11) / float(1 << 53)})
+    found = rows.groupBy("fold", "toxic").agg(F.count(F.lit(1)).alias("n"), F.min("draw").alias("first")).collect()
+    if len({r.toxic for r in found}) < 2:
+        share = labels.agg(F.avg("toxic")).first()[0]
         return docs.withColumn("score", F.lit(float(share or 0.0)))
+
+    fold = _calibration_fold({(r.fold, r.toxic): r.n for r in found})
+    counted, fitted = (rows, rows) if fold is None else (rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold))
+    model = word_model(pair_counts(counted))
+    # each class gives the texts first in hash order, and its weight is that of all its rows
+    own = [[r for r in found if r.toxic == toxic and fold in (None, r.fold)] for toxic in (0, 1)]
+    sizes = [sum(r.n for r in part) for part in own]
+    until = [max(CALIBRATION_ROWS / 2 / n, min(r.first for r in part)) for n, part in zip(sizes, own)]
+    drawn = fitted.where(F.col("draw") <= F.when(F.col("toxic") == 1, until[1]).otherwise(until[0]))
     columns = [f"__{c}" for c in MEASURES]
-    w = fit_curve(sample[columns].to_numpy("float64"), sample["toxic"].to_numpy("float64")).tolist()
+    sample = with_evidence(drawn, model).select("toxic", *columns).toPandas()
+    toxic = sample["toxic"].to_numpy("int64")
+    w = fit_curve(sample[columns].to_numpy("float64"), toxic, (np.array(sizes) / np.bincount(toxic))[toxic]).tolist()
     power = sum((F.col(c) * x for c, x in zip(columns, w[1:])), F.lit(w[0]))
     return with_evidence(docs, model, text).withColumn("score", 1 / (1 + F.exp(-power))).drop(*columns)
