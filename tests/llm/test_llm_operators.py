@@ -220,6 +220,15 @@ def test_secret_spans_and_linking(spark):
     assert masked[1].text == 'é [secret]" and [secret]' and masked[3].text is None and masked[6].text == texts[6]
 
 
+def test_long_secrets_are_linked(spark):
+    long, late = "aB3/" * 250, "Abcdefgh" * 8 + "7"
+    texts = [f"{long} for https://db.example.com", f"user: bob {late} end", f"https://db.example.com {late[::-1]} end"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = as_dict(secret_scan.redact_secrets(table))
+    assert [masked[i].text for i in range(3)] == [
+        "[secret] for https://db.example.com", "user: bob [secret] end", "https://db.example.com [secret] end"]
+
+
 # --- quality
 
 def test_quality_counts_match_brute_force(docs):

@@ -26,7 +26,7 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 KINDS = ("assign", "access", "hex", "linked")
 
-WEAK_SECRET = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[0-9+/_-]{0,40}[A-Za-z])[A-Za-z0-9+/_-]{16,128}(?![A-Za-z0-9+/_-])"
+WEAK_SECRET = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{16,}+"
 IDENTIFIER = r"""AKIA[A-Z0-9]{8,}|(?i:user(?:name)?|login|account|client_?id|access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]+"""
 ENDPOINT = r"""(?:https?|ftp|ssh|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+"""
 PARTS = f"{IDENTIFIER}|{ENDPOINT}"
@@ -68,12 +68,12 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sc
         _spans(body, PARTS, 3).alias("parts"),
     ), "secret_parts")
 
-    # interval join in cells as long as the scope: a part reaches its own cell and those it can touch
+    # interval join in cells as long as the scope: both sides lie in every cell they touch, parts with the scope around them
     weak = found.where(F.size("parts") > 0).select(doc_id, F.explode("weak").alias("w"))
-    weak = weak.withColumn("cell", F.floor(F.col("w.start") / scope))
+    weak = weak.withColumn("cell", F.explode(F.sequence(F.floor(F.col("w.start") / scope), F.floor(F.col("w.end") / scope))))
     part = found.where(F.size("weak") > 0).select(F.col(doc_id).alias("__id"), F.explode("parts").alias("p"))
     part = part.withColumn("__cell", F.explode(F.sequence(
-        F.floor((F.col("p.start") - scope - 128) / scope), F.floor((F.col("p.end") + scope) / scope))))
+        F.floor((F.col("p.start") - scope) / scope), F.floor((F.col("p.end") + scope) / scope))))
     near = (F.col("p.start") <= F.col("w.end") + scope) & (F.col("p.end") >= F.col("w.start") - scope)
     apart = (F.col("p.start") >= F.col("w.end")) | (F.col("p.end") <= F.col("w.start"))
     linked = weak.join(part, F.col(doc_id).eqNullSafe(F.col("__id")) & (F.col("cell") == F.col("__cell")) & near & apart,
