@@ -26,6 +26,17 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert found[0].text == texts[0] and found[6].lang == "en" and found[0].score == 9
 
 
+def test_documents_without_an_id_of_their_own(spark, tmp_path):
+    # the passwords are made up for the test
+    texts = [prose(i, 200) + f" password: hunter{i}{i}{i}{i}" for i in range(6)]
+    rows = [(None if i < 3 else 7, t, "en", "s", None) for i, t in enumerate([*texts, texts[0]])]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = sorted({r.text for r in corpus_pipeline.run(spark, str(tmp_path)).collect()})
+    assert found == sorted(t[:t.index("password")] + "[secret]" for t in texts)
+
+
 def test_empty_table(spark, tmp_path):
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/documents.parquet")

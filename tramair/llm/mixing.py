@@ -19,13 +19,14 @@ documents of their own; an empty table gives an empty mixture.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramair.llm.columns import split_words
 from tramair.operators.joins import lookup_join
-from tramair.sources.tables import materialize
+from tramair.sources.tables import materialize, with_row_key
 
 MAX_PASSES = 2.0
 BLOCK_TOKENS = 1_000_000
@@ -100,14 +101,15 @@ def _draw(*columns: str | Column) -> Column:
 
 def mixture(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text",
             entropy: float | None = None, max_passes: float = MAX_PASSES, budget: int | None = None,
-            block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+            block_tokens: int = BLOCK_TOKENS, carry: Sequence[str] = ()) -> DataFrame:
     """The mixture's order: one row for each reading of a document.
 
     ``pass`` counts a document's readings from 0, ``block`` and ``position``
     give its place in the mixture, and ``weight`` its source's share of it.
+    Columns named in ``carry`` are handed on.
     """
     tokens = materialize(docs.select(
-        F.col(doc_id), F.col(source).alias("source"), F.size(split_words(F.col(text))).cast("long").alias("n_tokens"),
+        F.col(doc_id), *carry, F.col(source).alias("source"), F.size(split_words(F.col(text))).cast("long").alias("n_tokens"),
         _draw(doc_id, text).alias("draw"),
     ), "document_tokens")
     weights, size = source_weights(tokens, entropy, max_passes, budget)
@@ -133,7 +135,7 @@ def mixture(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", tex
     block = F.least(F.floor((F.col("pass") + F.col("share")) / F.col("passes") * blocks), F.lit(blocks - 1))
     order = Window.partitionBy("block").orderBy(_draw("draw", "pass"), doc_id, "pass")
     return read.withColumn("block", block).withColumn("position", F.row_number().over(order) - 1).select(
-        doc_id, F.col("source").alias(source), "pass", "block", "position", "n_tokens", "weight")
+        doc_id, *carry, F.col("source").alias(source), "pass", "block", "position", "n_tokens", "weight")
 
 
 def mix_documents(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
@@ -141,5 +143,6 @@ def mix_documents(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFra
 
     Columns of the documents that have these names are replaced.
     """
-    order = mixture(docs, doc_id, **options).select(F.col(doc_id).alias("__id"), "pass", "block", "position")
-    return docs.drop("pass", "block", "position").join(order, F.col(doc_id).eqNullSafe(F.col("__id"))).drop("__id")
+    rows = with_row_key(docs.drop("pass", "block", "position"))
+    order = mixture(rows, doc_id, carry=["__row"], **options).select("__row", "pass", "block", "position")
+    return rows.join(order, "__row").drop("__row")

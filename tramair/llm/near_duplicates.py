@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tramair.llm.batches import small_batches
 from tramair.operators.components import component_roots
-from tramair.sources.tables import materialize
+from tramair.sources.tables import materialize, with_row_key
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -203,23 +203,26 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS, group_rows:
     return dealt.groupBy("part").applyInPandas(search, "u long, v long")
 
 
+def _classes(own: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """Per distinct ``fp``: ``root``, which names its group, and the smallest ``first`` of its rows."""
+    distinct = own.groupBy("fp").agg(F.min(first).alias("first"))
+    roots = component_roots(fingerprint_links(distinct.select("fp"), max_bits))
+    return distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row per document: its id, ``fp`` and ``component_id``, the smallest id of its group."""
     own = materialize(fingerprints(docs.select(doc_id, text), text, shingle_words).drop(text), "fingerprints")
-    distinct = own.groupBy("fp").agg(F.min(doc_id).alias("first_id"))
-    roots = component_roots(fingerprint_links(distinct.select("fp"), max_bits))
-    classes = (
-        distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
-        .withColumn("root", F.coalesce("root", "fp"))
-    )
-    names = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    classes = _classes(own, F.col(doc_id), max_bits)
+    names = classes.groupBy("root").agg(F.min("first").alias("component_id"))
     return own.join(classes.join(names, "root").select("fp", "component_id"), "fp").select(doc_id, "fp", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Keep the document with the smallest id of every group, once, with all its columns."""
-    groups = near_duplicate_groups(docs, doc_id, text)
-    firsts = groups.where(F.col(doc_id).eqNullSafe(F.col("component_id"))).select(F.col(doc_id).alias("__keep"))
-    kept = docs.join(firsts.distinct(), F.col(doc_id).eqNullSafe(F.col("__keep")), "left_semi")
-    return kept.dropDuplicates([doc_id])
+    """Keep one document of every group, with all its columns: the one with the smallest id, null last."""
+    rows = with_row_key(docs)
+    order = F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("text"), "__row")
+    own = materialize(fingerprints(rows.select(order.alias("__order"), text), text).drop(text), "fingerprints")
+    firsts = _classes(own, F.col("__order"), MAX_BITS).groupBy("root").agg(F.min("first").alias("first"))
+    return rows.join(firsts.select("first.__row"), "__row", "left_semi").select(docs.columns)

@@ -6,8 +6,8 @@ it is reported, with kind ``linked``, if an access identifier or an endpoint
 lies within ``SCOPE`` characters of it in the same document.
 
 Positions count code points, ends are exclusive.  Defined results for odd
-input: a null text counts as empty; repeated rows are kept and get the same
-spans; a null id is an id like any other.
+input: a null text counts as empty; every row is a document
+of its own, whether its id is null, repeated or neither.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramair.llm.columns import let
-from tramair.sources.tables import materialize
+from tramair.sources.tables import materialize, with_row_key
 
 SCOPE = 200
 
@@ -59,27 +59,27 @@ def _assigned(match: Column) -> Column:
 
 
 def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", scope: int = SCOPE) -> DataFrame:
-    """One row per id with ``base`` and ``spans``, the strong spans and all spans, ordered by start and kind."""
+    """One row per document with ``base`` and ``spans``, the strong spans and all spans, ordered by start and kind."""
     body = F.coalesce(F.col(text), F.lit(""))
     found = materialize(docs.select(
-        F.col(doc_id),
+        F.col(doc_id), F.monotonically_increasing_id().alias("__part_of"),
         F.array_sort(F.concat(_spans(body, ASSIGN, 0, _assigned), _spans(body, ACCESS, 1), _spans(body, HEX, 2))).alias("base"),
         _spans(body, WEAK_SECRET, 3).alias("weak"),
         _spans(body, PARTS, 3).alias("parts"),
     ), "secret_parts")
 
     # interval join in cells as long as the scope: both sides lie in every cell they touch, parts with the scope around them
-    weak = found.where(F.size("parts") > 0).select(doc_id, F.explode("weak").alias("w"))
+    weak = found.where(F.size("parts") > 0).select("__part_of", F.explode("weak").alias("w"))
     weak = weak.withColumn("cell", F.explode(F.sequence(F.floor(F.col("w.start") / scope), F.floor(F.col("w.end") / scope))))
-    part = found.where(F.size("weak") > 0).select(F.col(doc_id).alias("__id"), F.explode("parts").alias("p"))
+    part = found.where(F.size("weak") > 0).select(F.col("__part_of").alias("__id"), F.explode("parts").alias("p"))
     part = part.withColumn("__cell", F.explode(F.sequence(
         F.floor((F.col("p.start") - scope) / scope), F.floor((F.col("p.end") + scope) / scope))))
     near = (F.col("p.start") <= F.col("w.end") + scope) & (F.col("p.end") >= F.col("w.start") - scope)
     apart = (F.col("p.start") >= F.col("w.end")) | (F.col("p.end") <= F.col("w.start"))
-    linked = weak.join(part, F.col(doc_id).eqNullSafe(F.col("__id")) & (F.col("cell") == F.col("__cell")) & near & apart,
+    linked = weak.join(part, (F.col("__part_of") == F.col("__id")) & (F.col("cell") == F.col("__cell")) & near & apart,
                        "left_semi")
-    linked = linked.groupBy(F.col(doc_id).alias("__id")).agg(F.collect_set("w").alias("linked"))
-    joined = found.select(doc_id, "base").join(linked, F.col(doc_id).eqNullSafe(F.col("__id")), "left")
+    linked = linked.groupBy("__part_of").agg(F.collect_set("w").alias("linked"))
+    joined = found.select(doc_id, "__part_of", "base").join(linked, "__part_of", "left")
     covered = F.filter(F.coalesce("linked", F.array().cast(_SPANS)), lambda w: ~F.exists(
         F.col("base"), lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"])))
     return joined.select(doc_id, "base", F.array_sort(F.concat("base", covered)).alias("spans"))
@@ -110,8 +110,8 @@ def redact(text: Column, spans: Column, mask: str = "[secret]") -> Column:
 
 def redact_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """All documents, with the secrets in their texts masked."""
-    found = find_secrets(docs, doc_id, text).where(F.size("spans") > 0)
-    found = found.select(F.col(doc_id).alias("__id"), F.col("spans").alias("__spans")).dropDuplicates(["__id"])
-    joined = docs.join(found, F.col(doc_id).eqNullSafe(F.col("__id")), "left")
+    rows = with_row_key(docs)
+    found = find_secrets(rows, "__row", text).where(F.size("spans") > 0)
+    joined = rows.join(found.select("__row", F.col("spans").alias("__spans")), "__row", "left")
     masked = F.when(F.col("__spans").isNull(), F.col(text)).otherwise(redact(F.col(text), F.col("__spans")))
     return joined.withColumn(text, masked).select(docs.columns)
