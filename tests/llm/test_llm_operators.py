@@ -121,6 +121,18 @@ def test_repeated_text_matches_brute_force(docs, monkeypatch, crowded):
     assert cut.columns == docs.columns and as_dict(cut)[1].text == "" and as_dict(cut)[4].text is None
 
 
+def test_repeats_among_texts_without_an_id_of_their_own(spark):
+    a, b = prose(31, 40), prose(32, 40)
+    texts = [(None, a + prose(33, 50)), (None, a + prose(34, 50)), (None, prose(35, 100)), (None, None), (None, "short"),
+             (5, b + prose(36, 50)), (5, b + prose(37, 50)), (5, prose(38, 100)), (6, prose(39, 60)), (6, prose(39, 60))]
+    found = repeated_text.repeated_spans(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert len(found) == len(texts)
+    got = {r.text: [(s.start, s.end) for s in r.repeated] for r in found}
+    for first, second, shared in ((0, 1, a), (5, 6, b)):  # one of the two keeps what both begin with
+        assert sorted([got[texts[first][1]], got[texts[second][1]]]) == [[], [(0, len(shared))]]
+    assert not any(got[texts[i][1]] for i in (2, 3, 4, 7, 8))
+
+
 # --- language
 
 def test_languages_on_held_out_texts(spark):

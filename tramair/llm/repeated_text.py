@@ -21,7 +21,8 @@ its spill files hold what exceeds memory.
 
 Defined results for odd input: null and empty texts have no bytes, and texts
 shorter than ``length`` no repeated ones; a null id comes before all others;
-rows with the same id are one document and get the same spans.
+rows with the same id and text are one document and get the same spans, and
+different texts under one id, or without any, are documents of their own.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramair.llm.batches import small_batches
+from tramair.operators.joins import lookup_join
 from tramair.sources.tables import materialize
 
 LENGTH = 100
@@ -179,12 +181,27 @@ def _all_but_first(rows: DataFrame, *key: str) -> DataFrame:
     return rows.join(first.where(F.col("n") > 1).drop("n"), list(key)).where(F.struct("doc", "start") != F.col("first"))
 
 
+def _with_document_key(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Add ``__doc``, a number for each different id and text, in the order of the ids with null first."""
+    digest = F.md5(text)
+    keys = materialize(docs.select(F.col(doc_id).alias("__id"), digest.alias("__digest")).distinct(), "document_keys")
+    if docs.schema[doc_id].dataType.typeName() in ("byte", "short", "integer", "long"):
+        own = F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63)))
+        ids = keys.select(F.coalesce(F.col("__id").cast("long"), F.lit(-(1 << 63)))).distinct()
+        if ids.count() == keys.count():  # the ids tell all texts apart
+            return docs.withColumn("__doc", own)
+    keys = keys.orderBy(F.asc_nulls_first("__id"), F.asc_nulls_first("__digest"))
+    keys = materialize(keys.withColumn("__doc", F.monotonically_increasing_id()), "document_keys")
+    same = F.col(doc_id).eqNullSafe(F.col("__id")) & digest.eqNullSafe(F.col("__digest"))
+    return materialize(lookup_join(docs, keys, same).drop("__id", "__digest"), "keyed_documents")
+
+
 def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH,
                    seed_bytes: int = SEED_BYTES, into: str = "repeated") -> DataFrame:
     """Add the column ``into``: a document's repeated byte ranges, ``(start, end)`` in order, apart from each other."""
     small_batches(docs.sparkSession)
-    doc = F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63)))
-    texts = docs.select(doc.alias("doc"), F.col(text).alias("text"))
+    docs = _with_document_key(docs, doc_id, text)
+    texts = docs.select(F.col("__doc").alias("doc"), F.col(text).alias("text"))
     rows = _rows(texts, length, seed_bytes)
     shared = rows.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where((F.col("n") > 1) | (F.col("seed") == 0))
     found = materialize(rows.join(shared.select("seed"), "seed"), "shared_stretches")
@@ -208,7 +225,7 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     by_doc = spans.groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("places"))
     by_doc = by_doc.select(F.col("doc").alias("__doc"), merged("places").alias("__repeated"))
     return (
-        docs.join(by_doc, doc == F.col("__doc"), "left").withColumn(into, F.coalesce("__repeated", F.array().cast("array<struct<start: int, end: int>>")))
+        docs.join(by_doc, "__doc", "left").withColumn(into, F.coalesce("__repeated", F.array().cast("array<struct<start: int, end: int>>")))
         .drop("__doc", *({"__repeated"} - {into}))
     )
 
