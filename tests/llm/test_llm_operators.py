@@ -314,3 +314,16 @@ def test_every_speaker_becomes_the_assistant(spark):
     assert bob.text == ("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user name=ann\nHi<|im_end|>\n"
                         "<|im_start|>assistant\nHello<|im_end|>\n<|im_start|>user name=cy\n<|im_end|>\n")
     assert [bob.text[m.start:m.end] for m in bob.masks] == ["Hello<|im_end|>"]
+
+
+def test_parts_keep_instructions_and_null_conversations(spark):
+    rows = [(None, 0, "system", "Be kind."), (None, 1, "ann", "Hi"), (None, 2, "bob", "Hello"), (None, 3, "system", "Be brief."),
+            (None, 4, "ann", "Bye"), (None, None, "bob", "lost"), (1, 0, "ann", "alone")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {(r.conv_id, r.speaker, r.part): r for r in chat_format.render_perspectives(table, part_turns=2).collect()}
+    assert set(got) == {(None, s, p) for s in ("ann", "bob") for p in (-1, 0, 1, 2)} | {(1, "ann", 0)}
+    said = {p: re.findall(r"\n(.*?)<.im_end", got[None, "ann", p].text) for p in (-1, 0, 1, 2)}
+    assert said == {-1: ["Be kind.", "Be brief.", "lost"], 0: ["Be kind.", "Hi"], 1: ["Be kind.", "Hello", "Be brief."],
+                    2: ["Be kind.", "Be brief.", "Bye"]}
+    last = got[None, "ann", 2]
+    assert [last.text[m.start:m.end] for m in last.masks] == ["Bye<|im_end|>"]
