@@ -279,6 +279,14 @@ def test_urls(spark):
     assert url_filter.judge_urls(pages).count() == len(rows)
 
 
+def test_queries_and_urls_without_scheme_are_scored(spark):
+    rows = [(i, f"https://a.org/p?good={i}") for i in range(40)] + [(100 + i, f"http://x.com/de/p?spam={i}") for i in range(40)]
+    rows += [(200, "http://new.net/p?good=7"), (201, "http://new.net/p?spam=7"), (202, "new.net/p?spam=8"), (203, None)]
+    got = as_dict(url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string")), "page_id")
+    assert got[200].path == got[201].path == "/p" and got[200].score > got[201].score
+    assert got[202].score < 0 == got[203].score
+
+
 # --- mixing
 
 def test_mixture_follows_weights(spark):

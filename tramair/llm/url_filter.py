@@ -1,13 +1,14 @@
 """URL filtering: path rules first, and a character language-model ratio for the rest.
 
-URLs that the rules decide teach two variable-order Markov models, one for
+Rules look at host and path, the model at the whole URL with its query and
+fragment.  URLs that the rules decide teach two variable-order Markov models, one for
 accepted and one for rejected URLs.  The probability of a character after its
 ``ORDER`` predecessors is smoothed with the one after fewer, down to a uniform
 distribution.  A URL's score is the difference of its two log likelihoods per
 character, and the threshold is the one that best separates the taught URLs.
 
 Defined results for odd input: a null URL, or one without ``://``, has an empty
-host and path, fits no rule and scores 0; repeated URLs teach once; without
+host and path and fits no rule; a null or empty URL scores 0; repeated URLs teach once; without
 accepted or rejected URLs every score is 0 and every undecided URL is allowed.
 """
 
@@ -116,7 +117,7 @@ def best_threshold(scored: DataFrame) -> float:
 
 def judge_urls(pages: DataFrame, url: str = "url", rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``score`` and ``verdict`` (``allow`` or ``block``) to every row."""
-    ruled = with_rule(with_host_and_path(pages, url), rules).withColumn("__text", F.concat("host", "path"))
+    ruled = with_rule(with_host_and_path(pages, url), rules).withColumn("__text", F.coalesce(F.col(url), F.lit("")))
     texts = ruled.groupBy(F.col("__text").alias("text")).agg(*[
         F.max((F.coalesce("__ruling", F.lit("")) == verdict).cast("int")).alias(name)
         for verdict, name in (("allow", "accepted"), ("block", "rejected"))])
