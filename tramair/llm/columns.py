@@ -19,3 +19,9 @@ def split_words(text: Column) -> Column:
     """Runs of anything but ASCII white space; no words for null."""
     inner = F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE))
     return let(inner, lambda t: F.when(t == "", F.array().cast("array<string>")).otherwise(F.split(t, r"[\x20\x09-\x0D]+")))
+
+
+def lower_ascii(text: Column) -> Column:
+    """The text with A-Z in lower case and every other character as it is."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.translate(text, upper, upper.lower())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tramair.llm import (
@@ -10,15 +10,18 @@ from tramair.llm import (
     decontamination,
     language_id,
     line_quality,
+    merkle_manifest,
     mixing,
     near_duplicates,
+    orchard_clusters,
     repeated_text,
     secret_scan,
     toxicity,
     url_filter,
 )
+from tramair.llm.columns import lower_ascii
 from tramair.operators.joins import lookup_join
-from tramair.sources.tables import read_table
+from tramair.sources.tables import materialize, read_table
 
 LANGUAGE_FOLDS = 5
 LANGUAGE_HELD_OUT = 0
@@ -97,3 +100,25 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def speaker_dialogues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation rendered for each of its speakers."""
     return chat_format.render_perspectives(read_table(spark, data_dir, "conversations"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of every document, checked against its row after a change of letter case in every third one."""
+    docs = read_table(spark, data_dir, "documents")
+    fields = [F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars").cast("long")]
+    leaf = merkle_manifest.row_digest([*fields, F.col("text")])
+    changed = merkle_manifest.row_digest([*fields, lower_ascii(F.col("text"))])
+    rows = materialize(docs.select("doc_id", "lang", leaf.alias("leaf"), F.when(_fold("doc_id", 3) == 0, changed).alias("changed")), "leaves")
+    proven = merkle_manifest.with_proofs(merkle_manifest.build_manifest(rows, "lang", "doc_id"))
+    folded = merkle_manifest.fold(F.coalesce("changed", "leaf"), F.col("proof"))
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding, with its distance and a digest of its centroid."""
+    assigned, clusters = orchard_clusters.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    facts = clusters.select("cluster", F.col("inertia").alias("cluster_inertia"), F.sum("inertia").over(Window.partitionBy()).alias("inertia"),
+                            orchard_clusters.centroid_digest(F.col("centroid")).alias("centroid_sha256"))
+    return assigned.join(F.broadcast(facts), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
