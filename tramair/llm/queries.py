@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tramair.llm import (
     chat_format,
     decontamination,
+    disclosure,
     language_id,
     line_quality,
     merkle_manifest,
@@ -122,3 +123,11 @@ def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
                             orchard_clusters.centroid_digest(F.col("centroid")).alias("centroid_sha256"))
     return assigned.join(F.broadcast(facts), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def document_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and places of personal data in every document, with the terms that reveal it."""
+    found = disclosure.find_private_data(read_table(spark, data_dir, "documents"))
+    counts = [disclosure.count_kind(F.col("base"), k).alias(f"n_{k}") for k in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(disclosure.span_list(F.col("base")), 256).alias("base_sha256"),
+                        disclosure.span_list(F.col("spans")).alias("spans"))
