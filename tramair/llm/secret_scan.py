@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tramair.llm.columns import let
+from tramair.llm.columns import find_matches, replace_spans
 from tramair.sources.tables import materialize, with_row_key
 
 SCOPE = 200
@@ -35,23 +35,10 @@ _SPANS = "array<struct<start: int, kind: int, end: int>>"
 
 
 def _spans(text: Column, pattern: str, kind: int, valid=None) -> Column:
-    """Spans of a pattern's matches: the pieces between matches give their places."""
-    def place(matches: Column) -> Column:
-        sizes = F.zip_with(F.slice(F.split(text, pattern), 1, F.size(matches)), matches,
-                           lambda gap, m: F.struct(F.length(gap).alias("gap"), F.length(m).alias("size"), m.alias("match")))
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-
-        def add(state: Column, m: Column) -> Column:
-            begin, end = state["at"] + m["gap"], state["at"] + m["gap"] + m["size"]
-            one = F.array(F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
-            found = F.concat(state["spans"], one)
-            return F.struct(end.alias("at"), (found if valid is None else
-                                              F.when(valid(m["match"]), found).otherwise(state["spans"])).alias("spans"))
-
-        return F.when(F.size(matches) == 0, F.array().cast(_SPANS)).otherwise(
-            F.aggregate(sizes, start, add, lambda state: state["spans"]))
-
-    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), place)
+    """Spans of a pattern's matches."""
+    found = find_matches(text, pattern)
+    found = found if valid is None else F.filter(found, lambda m: valid(m["match"]))
+    return F.transform(found, lambda m: F.struct(m["start"].alias("start"), F.lit(kind).alias("kind"), m["end"].alias("end")))
 
 
 def _assigned(match: Column) -> Column:
@@ -97,15 +84,7 @@ def count_kind(spans: Column, kind: str) -> Column:
 
 def redact(text: Column, spans: Column, mask: str = "[secret]") -> Column:
     """The text with every span replaced by ``mask``; overlapping spans become one."""
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-
-    def add(state: Column, s: Column) -> Column:
-        before = F.concat(F.substr(text, state["at"] + 1, s["start"] - state["at"]), F.lit(mask))
-        return F.struct(F.concat(state["out"], F.when(s["start"] >= state["at"], before).otherwise("")).alias("out"),
-                        F.greatest(state["at"], s["end"]).alias("at"))
-
-    whole = F.aggregate(spans, start, add, lambda state: F.concat(state["out"], F.substr(text, state["at"] + 1)))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    return replace_spans(text, spans, lambda span: F.lit(mask))
 
 
 def redact_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
