@@ -112,8 +112,8 @@ def disclosing_terms(texts: DataFrame, mentions: DataFrame, scope: int = SCOPE)
     likely = materialize(together.where(F.col("passages") >= MIN_PASSAGES).groupBy("term").agg(F.max("together").alias("together")), "nearby_terms")
     if likely.isEmpty():
         return likely.select("term", F.lit(0.0).alias("bits"))
-    words = texts.select(F.explode(_terms(F.col("body"))).alias("term"))
-    holding = lookup_join(words, likely, "term").groupBy("term", "together").count()
+    # all terms are counted before the join: common ones would make more rows the larger the corpus is
+    holding = texts.select(F.explode(_terms(F.col("body"))).alias("term")).groupBy("term").count().join(likely, "term")
     return materialize(holding.select("term", F.log2(F.col("count") / F.col("together")).alias("bits")).where(F.col("bits") <= GENERALISE_BITS),
                        "disclosing_terms")
 
