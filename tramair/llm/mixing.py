@@ -8,11 +8,12 @@ source is repeated more than a limit allows.
 The weights are realised exactly: every source is a fixed random permutation
 of its documents, read as often as its weight asks, and the mixture is cut into
 blocks that each hold every source in proportion.  Unless a token budget is
-given, it is the smallest one that uses every document at least once.
+given, it is the smallest one that uses every document at least once.  A budget
+that would repeat a source more than ``max_passes`` times is cut down to that.
 
 Defined results for odd input: a null source is a source of its own; a null
 text has no tokens; documents without tokens go where their neighbours in the
-permutation go, and a source without any token is used once; repeated rows are
+permutation go, and a source without any token is used once, spread over the mixture; repeated rows are
 documents of their own; an empty table gives an empty mixture.
 """
 
@@ -25,8 +26,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramair.llm.columns import split_words
+from tramair.llm.row_keys import KEY, with_content_key, without_copies
 from tramair.operators.joins import lookup_join
-from tramair.sources.tables import materialize, with_row_key
+from tramair.sources.tables import materialize
 
 MAX_PASSES = 2.0
 BLOCK_TOKENS = 1_000_000
@@ -90,7 +92,8 @@ def source_weights(tokens: DataFrame, entropy: float | None = None, max_passes:
         used_once = weighted.where(F.col("total") > 0).agg(F.max(F.col("total") / F.col("weight"))).first()[0]
         size = float(used_once or 0.0) * (1 + 1e-9)
     else:
-        size = float(budget)
+        most = weighted.where(F.col("total") > 0).agg(F.max(F.col("weight") / F.col("total"))).first()[0]
+        size = min(float(budget), max_passes / most) if most else 0.0
     passes = F.when(F.col("total") > 0, F.col("weight") * size / F.col("total")).otherwise(1.0)
     return weighted.withColumn("passes", passes), size
 
@@ -128,7 +131,8 @@ def mixture(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", tex
     weights = weights.withColumnRenamed("source", "__weighted")
     placed = lookup_join(placed, weights, F.col("source").eqNullSafe(F.col("__weighted")))
 
-    share = (F.col("offset") + F.col("before")) / F.greatest("total", F.lit(1))
+    share = F.when(F.col("total") > 0, (F.col("offset") + F.col("before")) / F.col("total")).otherwise(
+        F.shiftrightunsigned("draw", 11) / float(1 << 53))
     last = F.ceil(F.col("passes") - share).cast("int") - 1  # readings start at pass + share < passes
     read = placed.withColumn("share", share).where(last >= 0).withColumn("pass", F.explode(F.sequence(F.lit(0), last)))
     blocks = max(1, math.ceil(size / block_tokens))
@@ -143,6 +147,8 @@ def mix_documents(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFra
 
     Columns of the documents that have these names are replaced.
     """
-    rows = with_row_key(docs.drop("pass", "block", "position"))
-    order = mixture(rows, doc_id, carry=["__row"], **options).select("__row", "pass", "block", "position")
-    return rows.join(order, "__row").drop("__row")
+    rows = with_content_key(docs.drop("pass", "block", "position"))
+    order = materialize(mixture(rows, doc_id, carry=KEY, **options).select(*KEY, "pass", "block", "position"), "mixture")
+    # each of several equal rows has readings of its own, all taken from one of them
+    repeated = materialize(rows.groupBy(*KEY).count().where(F.col("count") > 1), "repeated_documents")
+    return without_copies(rows, repeated).join(order, KEY).drop(*KEY)

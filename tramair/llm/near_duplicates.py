@@ -28,8 +28,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramair.llm.batches import small_batches
+from tramair.llm.row_keys import KEY, with_content_key, without_copies
 from tramair.operators.components import component_roots
-from tramair.sources.tables import materialize, with_row_key
+from tramair.operators.joins import lookup_join
+from tramair.sources.tables import materialize
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -220,9 +222,16 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Keep one document of every group, with all its columns: the one with the smallest id, null last."""
-    rows = with_row_key(docs)
-    order = F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("text"), "__row")
+    """Keep one document of every group, with all its columns: the one with the smallest id, null last.
+
+    Only keys of the rows to drop are joined to the documents, whose texts stay where they are.
+    """
+    rows = with_content_key(docs)
+    order = F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), *KEY)
     own = materialize(fingerprints(rows.select(order.alias("__order"), text), text).drop(text), "fingerprints")
     firsts = _classes(own, F.col("__order"), MAX_BITS).groupBy("root").agg(F.min("first").alias("first"))
-    return rows.join(firsts.select("first.__row"), "__row", "left_semi").select(docs.columns)
+    kept = firsts.select("first.*").select(*KEY, F.lit(True).alias("__kept"))
+    counted = own.groupBy(*[F.col(f"__order.{k}").alias(k) for k in KEY]).agg(F.count(F.lit(1)).alias("__rows"))
+    marked = materialize(counted.join(kept, KEY, "left").where(F.col("__kept").isNull() | (F.col("__rows") > 1)), "repeated_documents")
+    left = lookup_join(rows, marked.where(F.col("__kept").isNull()).select(*KEY), KEY, "left_anti")
+    return without_copies(left, marked.where(F.col("__kept")).select(*KEY)).select(docs.columns)

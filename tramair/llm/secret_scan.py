@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramair.llm.columns import find_matches, replace_spans
-from tramair.sources.tables import materialize, with_row_key
+from tramair.llm.row_keys import KEY, with_content_key
+from tramair.operators.joins import lookup_join
+from tramair.sources.tables import materialize
 
 SCOPE = 200
 
@@ -88,9 +90,14 @@ def redact(text: Column, spans: Column, mask: str = "[secret]") -> Column:
 
 
 def redact_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """All documents, with the secrets in their texts masked."""
-    rows = with_row_key(docs)
-    found = find_secrets(rows, "__row", text).where(F.size("spans") > 0)
-    joined = rows.join(found.select("__row", F.col("spans").alias("__spans")), "__row", "left")
-    masked = F.when(F.col("__spans").isNull(), F.col(text)).otherwise(redact(F.col(text), F.col("__spans")))
-    return joined.withColumn(text, masked).select(docs.columns)
+    """All documents, with the secrets in their texts masked.
+
+    Only documents that hold secrets meet their spans in a join; the others stay where they are.
+    """
+    rows = with_content_key(docs)
+    found = find_secrets(rows.select(F.struct(*KEY).alias("__doc"), text), "__doc", text).where(F.size("spans") > 0)
+    found = materialize(found.select("__doc.*", F.col("spans").alias("__spans")).dropDuplicates(KEY), "documents_with_secrets")
+    marked = lookup_join(rows, found.select(*KEY, F.lit(True).alias("__hit")), KEY, "left")
+    hits = lookup_join(marked.where(F.col("__hit")), found, KEY)
+    masked = hits.withColumn(text, redact(F.col(text), F.col("__spans"))).select(docs.columns)
+    return marked.where(F.col("__hit").isNull()).select(docs.columns).unionByName(masked)
