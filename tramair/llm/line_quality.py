@@ -21,18 +21,20 @@ MAX_REPEATED_PERCENT = 50
 MIN_KEPT_SHARE = 0.5
 
 SENTENCE_END = r"""[.!?:;…。！？]["'”’»)\]]*\s*$"""
-NAVIGATION = r"(\S\s*[|›»•·]\s*\S.*){2,}|^\s*(\S+\s*[|>›»]\s*)+$"
+# A navigation bar has two separators between words, or nothing but words that a separator follows.
+SEPARATOR = r"\S\s*+[|›»•·]\s*+\S"
+MENU = r"^\s*+(?:[^\s|>›»]*+\s*+[|>›»]\s*+)++$"
 BOILERPLATE = (
     r"(?i)all rights reserved|cookie policy|privacy policy|terms of (use|service)|enable javascript|"
     r"lorem ipsum|click here|subscribe to our|sign up for|skip to (main )?content"
 )
 
-_PLACE_BITS = 24  # of a packed window: its place in the text; the rest holds bits of its hash
+_PLACE_BITS = 31  # of a packed window: its place in the text, as large as an array can be; the rest holds bits of its hash
 
 
 def good_line(line: Column) -> Column:
     """Whether a line passes the punctuation, navigation and boilerplate rules."""
-    return line.rlike(SENTENCE_END) & ~line.rlike(NAVIGATION) & ~line.rlike(BOILERPLATE)
+    return line.rlike(SENTENCE_END) & (F.regexp_count(line, F.lit(SEPARATOR)) < 2) & ~line.rlike(MENU) & ~line.rlike(BOILERPLATE)
 
 
 def _repeated_places(windows: Column) -> Column:
