@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # The input tables of the analysis, one Parquet dataset each.
 TABLES = ("air_readings", "monitor_files", "station_catalog", "route_segments", "name_rules")
@@ -47,8 +46,3 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     path = new_run_dir(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def with_row_key(df: DataFrame, key: str = "__row") -> DataFrame:
-    """Add a number of its own to every row; the rows are written, so that it stays the same in every use."""
-    return materialize(df.withColumn(key, F.monotonically_increasing_id()), "numbered_rows")
