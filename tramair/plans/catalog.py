@@ -74,9 +74,9 @@ def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.cluster_summary(kmeans_zones(spark, data_dir))
 
 
-def catalog_vs_measured(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_vs_measured(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """Published catalogue score next to the measured mean index of each monitored station."""
-    st = SensorStages(spark, data_dir, "catalog_vs_measured")
+    st = SensorStages(spark, data_dir, "catalog_vs_measured", readings_dir=readings_dir)
     measured = st.indexed.groupBy("station").agg(
         F.avg("pollution_index").alias("mean_index"), F.count(F.lit(1)).alias("n_rows")
     )

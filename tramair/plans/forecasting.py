@@ -20,27 +20,27 @@ TREE_BINS = 32
 TREE_SEED = 42
 
 
-def lag_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+def lag_feature(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """Complete readings with the previous complete reading's index of the same station."""
-    st = SensorStages(spark, data_dir, "lag_feature")
+    st = SensorStages(spark, data_dir, "lag_feature", readings_dir=readings_dir)
     return forecast.lag_feature(st.complete)
 
 
-def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_features(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """Hour, month, weekday and previous index as features; the index as label."""
-    return SensorStages(spark, data_dir, "forecast_features").features.drop("split")
+    return SensorStages(spark, data_dir, "forecast_features", readings_dir=readings_dir).features.drop("split")
 
 
-def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_test_split(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """Reproducible 80/20 split of the forecasting rows by an MD5 of the row key."""
-    return SensorStages(spark, data_dir, "train_test_split").features.select(
+    return SensorStages(spark, data_dir, "train_test_split", readings_dir=readings_dir).features.select(
         "file_id", "line_no", "station", "split"
     )
 
 
-def train_test_split_random(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_test_split_random(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """Seeded random 80/20 split of the forecasting rows."""
-    feats = SensorStages(spark, data_dir, "train_test_split_random").features.drop("split")
+    feats = SensorStages(spark, data_dir, "train_test_split_random", readings_dir=readings_dir).features.drop("split")
     return forecast.random_split(feats, seed=41).select("file_id", "line_no", "station", "split")
 
 
@@ -67,29 +67,29 @@ def _forest_features_per_node() -> int:
     return -(-len(FEATURES) // 3)
 
 
-def forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_linear(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """Per-station ordinary least squares predictions for the test rows."""
-    return _linear(SensorStages(spark, data_dir, "forecast_linear"))
+    return _linear(SensorStages(spark, data_dir, "forecast_linear", readings_dir=readings_dir))
 
 
-def forecast_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_tree(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """Per-station regression tree predictions for the test rows."""
-    return _trees(SensorStages(spark, data_dir, "forecast_tree"), 1, None, False).select(*OUT)
+    return _trees(SensorStages(spark, data_dir, "forecast_tree", readings_dir=readings_dir), 1, None, False).select(*OUT)
 
 
-def forecast_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_forest(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """Per-station 50-tree random forest predictions for the test rows."""
-    return _trees(SensorStages(spark, data_dir, "forecast_forest"), FOREST_TREES,
+    return _trees(SensorStages(spark, data_dir, "forecast_forest", readings_dir=readings_dir), FOREST_TREES,
                   _forest_features_per_node(), True).select(*OUT)
 
 
-def model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_rmse(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """Test RMSE of the linear model, the tree and the forest per station.
 
     Stations with no complete rows, or without both train and test rows, get
     no row.  The run's folder keeps both tables, ``model_rmse`` and ``skipped_stations``.
     """
-    st = SensorStages(spark, data_dir, "model_rmse")
+    st = SensorStages(spark, data_dir, "model_rmse", readings_dir=readings_dir)
     feats = st.features
     counts = feats.groupBy("station").agg(
         F.count_if(F.col("split") == "train").alias("n_train"),
@@ -129,26 +129,26 @@ def _skipped(st: SensorStages) -> DataFrame:
     )
 
 
-def skipped_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def skipped_stations(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """Monitored stations that get no model, with the first step at which they drop out.
 
     ``no_complete_rows``; ``no_previous_reading`` for a single complete row,
     which has no lag; ``no_train_rows`` and ``no_test_rows``.
     """
-    return _skipped(SensorStages(spark, data_dir, "skipped_stations"))
+    return _skipped(SensorStages(spark, data_dir, "skipped_stations", readings_dir=readings_dir))
 
 
-def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_sample(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """The 20 earliest forest test predictions per station, with hour and label."""
-    st = SensorStages(spark, data_dir, "prediction_sample")
+    st = SensorStages(spark, data_dir, "prediction_sample", readings_dir=readings_dir)
     shown = forecast.earliest_rows(test_rows(st.features))
     return _trees(st, FOREST_TREES, _forest_features_per_node(), True, shown).select(
         "file_id", "line_no", "station", "hour", "label", "prediction")
 
 
-def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_counts(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """The headline counts: catalogue rows, clustering rows, complete, train and test rows."""
-    st = SensorStages(spark, data_dir, "row_counts")
+    st = SensorStages(spark, data_dir, "row_counts", readings_dir=readings_dir)
     catalog = read_table(spark, data_dir, "station_catalog")
     clustering = standardize_features(parse_catalog_numbers(prepare_catalog(catalog)))
     feats = st.features

@@ -157,9 +157,9 @@ def line_network_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def line_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_hourly_profile(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """Per line and hour: mean of the member stations' hourly means."""
-    prof = SensorStages(spark, data_dir, "line_hourly_profile").profile
+    prof = SensorStages(spark, data_dir, "line_hourly_profile", readings_dir=readings_dir).profile
     return profiles.line_hourly_profile(prof, net.memberships(_segments(spark, data_dir)).select("line", "station").distinct())
 
 
@@ -178,14 +178,14 @@ def _attach_profiles(st: SensorStages, seg: DataFrame) -> DataFrame:
     )
 
 
-def attach_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_profiles(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """Vertices with their station's hourly profile map, empty when unmonitored."""
-    return _attach_profiles(SensorStages(spark, data_dir, "attach_profiles"), _segments(spark, data_dir))
+    return _attach_profiles(SensorStages(spark, data_dir, "attach_profiles", readings_dir=readings_dir), _segments(spark, data_dir))
 
 
-def profile_graph_to(spark: SparkSession, data_dir: str, out_dir: str, lines=None) -> DataFrame:
+def profile_graph_to(spark: SparkSession, data_dir: str, out_dir: str, lines=None, readings_dir: str | None = None) -> DataFrame:
     """Build the profile graph over ``lines`` (default all), write nodes and edges, return vertices."""
-    st = SensorStages(spark, data_dir, "profile_graph")
+    st = SensorStages(spark, data_dir, "profile_graph", readings_dir=readings_dir)
     seg = _segments(spark, data_dir, lines)
     wide = profiles.map_to_wide(_attach_profiles(st, seg)).select(
         "station_id", "station", "lines", "has_profile", *profiles.HOUR_COLUMNS
@@ -207,9 +207,9 @@ def export_profile_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_files.read_semicolon(spark, f"{out}/nodes", graph_files.PROFILE_NODE_SCHEMA)
 
 
-def station_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_overview(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """Lines, published scores, measured pollution and worst hour of every station known to any table."""
-    st = SensorStages(spark, data_dir, "station_overview")
+    st = SensorStages(spark, data_dir, "station_overview", readings_dir=readings_dir)
     prepared = cat.prepare_catalog(read_table(spark, data_dir, "station_catalog"))
     rules = read_table(spark, data_dir, "name_rules")
     air, particles = (cat.station_max_score(prepared, rules, level).withColumnRenamed("score", name)

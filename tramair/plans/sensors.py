@@ -1,17 +1,22 @@
 """Sensor jobs: ingestion, validation, fences, masking, index and hourly profiles.
 
-Each public function takes ``(spark, data_dir)`` and returns a DataFrame.
+Each public function takes ``(spark, data_dir)`` and returns a DataFrame.  With
+``readings_dir``, a readings table saved earlier (by ``publishing``, or read from
+station files with ``readings_from_files``), a job starts from it and needs no raw lines.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tramair.functions.measures import MEASURES
+from tramair.functions.timeparse import parse_wall_clock
 from tramair.operators import fences as fence_ops
 from tramair.operators import ingest, profiles, quality
 from tramair.operators import readings as reading_ops
 from tramair.plans.stages import SensorStages
+from tramair.sources.sensor_files import read_sensor_files
 from tramair.sources.tables import read_table
 
 
@@ -25,6 +30,17 @@ def readings_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return SensorStages(spark, data_dir, "readings_ingest").readings_out()
 
 
+def readings_from_files(spark: SparkSession, folder: str, files: DataFrame, drop_repeated: bool = False) -> DataFrame:
+    """Typed readings from delimited station files, each read by its own header; lines without a readable time are left out.
+
+    ``folder`` and ``files`` are as for ``sources.sensor_files``.  Saved as Parquet,
+    the result can be any other job's ``readings_dir``.
+    """
+    lines = ingest.normalize_measures(read_sensor_files(spark, folder, files, drop_repeated))
+    readings = lines.withColumn("ts", parse_wall_clock(F.col("date_heure"))).where(F.col("ts").isNotNull())
+    return readings.select(*ingest.READING_COLUMNS, "measures")
+
+
 def quarantine_bad_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rejected lines with raw time text and reason (unknown_file or bad_time)."""
     return SensorStages(spark, data_dir, "quarantine").quarantine
@@ -46,66 +62,66 @@ def file_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.file_header_check(read_table(spark, data_dir, "monitor_files"))
 
 
-def union_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_stations(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """Readings of all stations stacked by column name, tagged with the file's measure list."""
-    st = SensorStages(spark, data_dir, "union_stations")
+    st = SensorStages(spark, data_dir, "union_stations", readings_dir=readings_dir)
     return reading_ops.union_stations(st.readings, st.files)
 
 
-def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+def iqr_fences(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """Exact quartiles and fences per station and measure."""
-    return SensorStages(spark, data_dir, "iqr_fences", exact=True).fences
+    return SensorStages(spark, data_dir, "iqr_fences", exact=True, readings_dir=readings_dir).fences
 
 
-def iqr_fences_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def iqr_fences_approx(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """Sketch quartiles (1% rank error) and fences per station and measure."""
-    return SensorStages(spark, data_dir, "iqr_fences_approx", exact=False).fences
+    return SensorStages(spark, data_dir, "iqr_fences_approx", exact=False, readings_dir=readings_dir).fences
 
 
-def mask_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def mask_outliers(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """Readings with values outside their station's fences masked to null."""
-    return SensorStages(spark, data_dir, "mask_outliers").masked_out()
+    return SensorStages(spark, data_dir, "mask_outliers", readings_dir=readings_dir).masked_out()
 
 
-def masked_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def masked_value_counts(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """Values lost to masking per station and measure, with the fences used."""
-    st = SensorStages(spark, data_dir, "masked_value_counts")
+    st = SensorStages(spark, data_dir, "masked_value_counts", readings_dir=readings_dir)
     return fence_ops.masked_value_counts(st.readings, st.fences)
 
 
-def pollution_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def pollution_index(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """Weighted pollution index of every reading."""
-    return SensorStages(spark, data_dir, "pollution_index").index_out()
+    return SensorStages(spark, data_dir, "pollution_index", readings_dir=readings_dir).index_out()
 
 
-def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def complete_cases(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """The forecasting base table: readings whose carried measures all survived masking."""
-    return SensorStages(spark, data_dir, "complete_cases").complete
+    return SensorStages(spark, data_dir, "complete_cases", readings_dir=readings_dir).complete
 
 
-def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_profile(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """Mean pollution index per station and hour of day, with exact fences."""
-    return SensorStages(spark, data_dir, "hourly_profile").profile
+    return SensorStages(spark, data_dir, "hourly_profile", readings_dir=readings_dir).profile
 
 
-def hourly_profile_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_profile_sketch(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """Hourly profile whose fences use sketch quartiles of 1% rank error."""
-    return SensorStages(spark, data_dir, "hourly_profile_sketch", exact=False).profile
+    return SensorStages(spark, data_dir, "hourly_profile_sketch", exact=False, readings_dir=readings_dir).profile
 
 
-def station_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_peak_hour(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """Hour of the highest mean index per station (earliest on ties)."""
-    return profiles.station_peak_hour(SensorStages(spark, data_dir, "peak_hour").profile)
+    return profiles.station_peak_hour(SensorStages(spark, data_dir, "peak_hour", readings_dir=readings_dir).profile)
 
 
-def profile_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_map(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """Each station's hourly profile packed into one map."""
-    return profiles.profile_map(SensorStages(spark, data_dir, "profile_map").profile)
+    return profiles.profile_map(SensorStages(spark, data_dir, "profile_map", readings_dir=readings_dir).profile)
 
 
-def profile_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_wide(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """Each station's hourly profile over 24 columns, 0.0 for hours without data."""
-    return profiles.profile_wide(SensorStages(spark, data_dir, "profile_wide").profile)
+    return profiles.profile_wide(SensorStages(spark, data_dir, "profile_wide", readings_dir=readings_dir).profile)
 
 
 def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,17 +136,17 @@ def reading_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_coverage(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """Per station: files, rows, time span, hours with data and complete rows."""
-    st = SensorStages(spark, data_dir, "station_coverage")
+    st = SensorStages(spark, data_dir, "station_coverage", readings_dir=readings_dir)
     return quality.station_coverage(st.readings, st.complete)
 
 
-def station_monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_monthly_profile(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """Mean pollution index per station and calendar month, next to the daily profile."""
-    return profiles.monthly_profile(SensorStages(spark, data_dir, "monthly_profile").indexed)
+    return profiles.monthly_profile(SensorStages(spark, data_dir, "monthly_profile", readings_dir=readings_dir).indexed)
 
 
-def pollution_episodes(spark: SparkSession, data_dir: str, threshold: float = 1.0) -> DataFrame:
+def pollution_episodes(spark: SparkSession, data_dir: str, threshold: float = 1.0, readings_dir: str | None = None) -> DataFrame:
     """Unbroken runs of hours in which a station's mean index exceeds ``threshold``."""
-    return profiles.pollution_episodes(SensorStages(spark, data_dir, "pollution_episodes").indexed, threshold)
+    return profiles.pollution_episodes(SensorStages(spark, data_dir, "pollution_episodes", readings_dir=readings_dir).indexed, threshold)
