@@ -81,13 +81,15 @@ def test_exact_quartiles_match_brute_force(spark, accuracy):
         "fixture": [-1.0, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 100.0],
     }
     for g, vals in groups.items():
-        rows += [(g, "PM10", v) for v in vals]
-    df = spark.createDataFrame(rows, "station string, measure string, value double").where(
-        F.col("value").isNotNull() & ~F.isnan("value")
-    ).repartition(7)
-    got = {r.station: (r.n_values, r.q_0, r.q_1) for r in fences.exact_quartiles(df, accuracy=accuracy).collect()}
+        rows += [(g, v, 2 * v if v else None) for v in vals]
+    df = spark.createDataFrame(rows, "station string, PM10 double, TEMP double").repartition(7)
+    df = df.withColumns({m: F.lit(None).cast("double") for m in MEASURES if m not in ("PM10", "TEMP")})
+    found = fences.exact_quartiles(df, accuracy=accuracy).collect()
+    got = {(r.station, r.measure): (r.n_values, r.q_0, r.q_1) for r in found}
     for g, vals in groups.items():
-        assert got[g] == _brute_quartiles(vals), g
+        assert got[g, "PM10"] == _brute_quartiles(vals), g
+        assert got[g, "TEMP"] == _brute_quartiles([2 * v if v else None for v in vals]), g
+    assert len(got) == 2 * len(groups)
 
 
 def test_fences_and_masking(spark):
@@ -128,7 +130,7 @@ def test_approx_quartiles_within_rank_error(spark, data_root, scale):
 
     st = SensorStages(spark, f"{data_root}/{scale}", "test_approx", exact=False)
     approx = {(r.station, r.measure): r for r in st.fences.collect()}
-    values = fences.measure_values(st.readings).toPandas()
+    values = st.readings.unpivot("station", list(MEASURES), "measure", "value").where("value IS NOT NULL AND NOT isnan(value)").toPandas()
     for (station, measure), grp in values.groupby(["station", "measure"]):
         vals = sorted(grp["value"])
         n = len(vals)

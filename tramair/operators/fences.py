@@ -9,19 +9,20 @@ kept.
 Two quartile flavours are offered:
 
 * ``approx_fences`` -- a mergeable quantile sketch with a given rank error,
-  one partial aggregate per partition;
+  one partial aggregate per partition, with a column for each measure;
 * ``exact_fences`` -- observed values at ranks ``ceil(p n)``.  A fine sketch
   first brackets each quartile between two values; one more pass counts the
   values below the bracket and aggregates the few values inside it by
   distinct value, and a window over that small table finds the exact rank.
   No task ever holds a whole station's history, however skewed the stations
-  are.  A bracket that misses (never observed, but not excluded by the
-  sketch's guarantee) is recomputed without a bracket for that group only.
+  are.  A bracket that misses is widened for that group only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramair.functions.measures import MEASURES
@@ -32,15 +33,6 @@ KEYS = ("station", "measure")
 QUARTILES = (0.25, 0.75)
 
 
-def measure_values(readings: DataFrame) -> DataFrame:
-    """Long format ``(station, measure, value)`` of the non-null, non-NaN values."""
-    cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in MEASURES])
-    return (
-        readings.select("station", F.inline(cells))
-        .where(F.col("value").isNotNull() & ~F.isnan("value"))
-    )
-
-
 def station_measures(readings: DataFrame, sets: DataFrame) -> DataFrame:
     """``(station, measure)`` pairs carried by some file of a station that has readings."""
     carried = sets.select("station", F.explode("measures").alias("measure")).distinct()
@@ -68,103 +60,89 @@ def _finish(pairs: DataFrame, stats: DataFrame) -> DataFrame:
     return _fence_columns(out)
 
 
+def _clean(m: str) -> Column:
+    """The measure's values that count: neither null nor NaN."""
+    return F.when(~F.isnan(m), F.col(m))
+
+
+def _per_measure(wide: DataFrame, *names: str) -> DataFrame:
+    """One row per station and measure from the columns ``<name>_<measure>`` of one row per station."""
+    cells = F.array(*[F.struct(F.lit(m).alias("measure"), *[F.col(f"{n}_{m}").alias(n) for n in names]) for m in MEASURES])
+    return wide.select("station", F.inline(cells))
+
+
+def _sketched(readings: DataFrame, probs, accuracy: int) -> DataFrame:
+    """``n_values`` and sketch quantiles ``qs`` per station and measure, from one row per reading."""
+    aggregates = [a for m in MEASURES for a in (
+        F.count(_clean(m)).alias(f"n_values_{m}"), F.percentile_approx(_clean(m), list(probs), accuracy).alias(f"qs_{m}"))]
+    return _per_measure(readings.groupBy("station").agg(*aggregates), "n_values", "qs").where(F.col("n_values") > 0)
+
+
 def approx_fences(readings: DataFrame, sets: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Fences from sketch quartiles whose rank is within ``relative_error * n``.
 
     The sketch is built ten times finer, as merging partial sketches adds error.
     """
-    accuracy = int(round(10.0 / relative_error))
-    stats = (
-        measure_values(readings)
-        .groupBy(*KEYS)
-        .agg(
-            F.count("value").alias("n_values"),
-            F.percentile_approx("value", list(QUARTILES), accuracy).alias("qs"),
-        )
-        .select(*KEYS, "n_values", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("q3"))
-    )
+    stats = _sketched(readings, QUARTILES, int(round(10.0 / relative_error)))
+    stats = stats.select(*KEYS, "n_values", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("q3"))
     return _finish(station_measures(readings, sets), stats)
 
 
-def _exact_ranks(values: DataFrame, brackets: DataFrame, probs) -> DataFrame:
-    """Value at rank ``ceil(p n)`` inside each bracket, with a flag saying if it was found.
+def _inside_brackets(readings: DataFrame, brackets: DataFrame, probs) -> DataFrame:
+    """The value at rank ``ceil(p n)`` of every bracket that holds it.
 
-    ``brackets`` holds ``KEYS, n_values`` and, per probability index ``i``,
-    ``lo_i`` and ``hi_i``.
+    ``brackets`` has ``KEYS``, ``i`` (which of ``probs``), ``target``, ``lo`` and ``hi``.  A reading stays one
+    row while the values below each bracket are counted; only values inside
+    a bracket become rows of their own, summed up by distinct value.
     """
-    joined = lookup_join(values, brackets, list(KEYS))
-    per_prob = F.array(
-        *[
-            F.when(
-                F.col("value") <= F.col(f"hi_{i}"),
-                F.struct(
-                    F.lit(i).alias("i"),
-                    F.ceil(F.lit(float(p)) * F.col("n_values")).alias("target"),
-                    F.when(F.col("value") >= F.col(f"lo_{i}"), F.col("value")).alias("band_value"),
-                ),
-            )
-            for i, p in enumerate(probs)
-        ]
-    )
-    band = (
-        joined.select(*KEYS, F.explode(per_prob).alias("b"))
-        .where(F.col("b").isNotNull())
-        .select(*KEYS, "b.i", "b.target", "b.band_value")
-        .groupBy(*KEYS, "i", "target", "band_value")
-        .count()
-    )
-    w = Window.partitionBy(*KEYS, "i").orderBy(F.col("band_value").asc_nulls_first())
-    ranked = band.withColumn("cum", F.sum("count").over(w))
-    return ranked.groupBy(*KEYS, "i").agg(
-        F.min(F.when(F.col("band_value").isNotNull() & (F.col("cum") >= F.col("target")),
-                     F.col("band_value"))).alias("q"),
-        F.max(F.when(F.col("band_value").isNull(), F.col("cum"))).alias("below"),
-        F.first("target").alias("target"),
-    ).withColumn(
-        "found", F.col("q").isNotNull() & (F.coalesce(F.col("below"), F.lit(0)) < F.col("target"))
-    )
-
-
-def exact_quartiles(values: DataFrame, probs=QUARTILES, accuracy: int = 10_000) -> DataFrame:
+    slots = [(m, i) for m in MEASURES for i in range(len(probs))]
+    per_station = brackets.groupBy("station").agg(*[
+        F.max(F.when((F.col("measure") == m) & (F.col("i") == i), F.struct("lo", "hi"))).alias(f"{m}_{i}") for m, i in slots])
+    joined = lookup_join(readings.select("station", *[_clean(m).alias(m) for m in MEASURES]), per_station, "station")
+    below = joined.groupBy("station").agg(*[F.count_if(F.col(m) < F.col(f"{m}_{i}.lo")).alias(f"{m}_{i}") for m, i in slots])
+    below = below.select("station", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.lit(i).alias("i"), F.col(f"{m}_{i}").alias("below")) for m, i in slots])))
+    within = {(m, i): F.col(m).between(F.col(f"{m}_{i}.lo"), F.col(f"{m}_{i}.hi")) for m, i in slots}
+    cells = F.array_compact(F.array(*[
+        F.when(w, F.struct(F.lit(m).alias("measure"), F.lit(i).alias("i"), F.col(m).alias("value"))) for (m, i), w in within.items()]))
+    held = joined.where(reduce(Column.__or__, within.values())).select("station", F.inline(cells)).groupBy(*KEYS, "i", "value").count()
+    up_to = F.sum("count").over(Window.partitionBy(*KEYS, "i").orderBy("value")) + F.col("below")
+    ranked = held.join(below, [*KEYS, "i"]).join(brackets.select(*KEYS, "i", "target"), [*KEYS, "i"]).withColumn("up_to", up_to)
+    reached = (F.col("up_to") >= F.col("target")) & (F.col("below") < F.col("target"))
+    return ranked.where(reached).groupBy(*KEYS, "i").agg(F.min("value").alias("q"))
+
+
+def exact_quartiles(readings: DataFrame, probs=QUARTILES, accuracy: int = 10_000) -> DataFrame:
     """Exact quantiles ``q_i`` (observed values at rank ``ceil(p_i n)``) per ``KEYS``.
 
-    Returns ``KEYS, n_values, q_0, q_1, ...``.
+    Returns ``KEYS, n_values, q_0, q_1, ...``.  A bracket from the sketch that misses its
+    rank is widened tenfold until it holds it.
     """
-    margin = 3.0 / accuracy
-    bounds = []
-    for p in probs:
-        bounds += [max(p - margin, 0.0), min(p + margin, 1.0)]
-    sketch = values.groupBy(*KEYS).agg(
-        F.count("value").alias("n_values"),
-        F.percentile_approx("value", bounds, accuracy).alias("br"),
-    )
-    brackets = sketch.select(
-        *KEYS,
-        "n_values",
-        *[F.col("br")[2 * i].alias(f"lo_{i}") for i in range(len(probs))],
-        *[F.col("br")[2 * i + 1].alias(f"hi_{i}") for i in range(len(probs))],
-    )
-    brackets = materialize(brackets, "quartile_brackets")
-    picked = materialize(_exact_ranks(values, brackets, probs), "quartile_ranks")
-    missed = picked.where(~F.col("found")).select(*KEYS).distinct()
-    if missed.take(1):
-        open_brackets = brackets.join(missed, list(KEYS), "left_semi").select(
-            *KEYS,
-            "n_values",
-            *[F.lit(float("-inf")).alias(f"lo_{i}") for i in range(len(probs))],
-            *[F.lit(float("inf")).alias(f"hi_{i}") for i in range(len(probs))],
-        )
-        redo = _exact_ranks(values.join(missed, list(KEYS), "left_semi"), open_brackets, probs)
-        picked = picked.where(F.col("found")).unionByName(redo)
-    wide = picked.groupBy(*KEYS).agg(
-        *[F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"q_{i}") for i in range(len(probs))]
-    )
-    return brackets.select(*KEYS, "n_values").join(wide, list(KEYS), "left")
+    margin, found = 3.0 / accuracy, None
+    open_ = None
+    while open_ is None or not open_.isEmpty():
+        bounds = [b for p in probs for b in (max(p - margin, 0.0), min(p + margin, 1.0))]
+        rows = readings if open_ is None else readings.join(open_.select("station").distinct(), "station", "left_semi")
+        sketch = _sketched(rows, bounds, accuracy)
+        limits = F.posexplode(F.array(*[F.struct(
+            F.ceil(F.lit(float(p)) * F.col("n_values")).alias("target"),
+            (F.lit(float("-inf")) if margin >= 1 else F.col("qs")[2 * i]).alias("lo"),
+            (F.lit(float("inf")) if margin >= 1 else F.col("qs")[2 * i + 1]).alias("hi")) for i, p in enumerate(probs)]))
+        brackets = sketch.select(*KEYS, "n_values", limits.alias("i", "b")).select(*KEYS, "n_values", "i", "b.*")
+        if open_ is not None:
+            brackets = brackets.join(open_, [*KEYS, "i"], "left_semi")
+        brackets = materialize(brackets, "quartile_brackets")
+        ranked = brackets.join(_inside_brackets(rows, brackets, probs), [*KEYS, "i"], "left")
+        ranked = materialize(ranked.select(*KEYS, "n_values", "i", "q"), "quartile_ranks")
+        found = ranked if found is None else found.unionByName(ranked)
+        open_, margin = ranked.where(F.col("q").isNull()).select(*KEYS, "i"), margin * 10
+    return found.groupBy(*KEYS).agg(
+        F.max("n_values").alias("n_values"), *[F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"q_{i}") for i in range(len(probs))])
 
 
 def exact_fences(readings: DataFrame, sets: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Fences from exact quartiles at ranks ``ceil(0.25 n)`` and ``ceil(0.75 n)``."""
-    qs = exact_quartiles(measure_values(readings), QUARTILES, accuracy).select(
+    qs = exact_quartiles(readings, QUARTILES, accuracy).select(
         *KEYS, "n_values", F.col("q_0").alias("q1"), F.col("q_1").alias("q3")
     )
     return _finish(station_measures(readings, sets), qs)
