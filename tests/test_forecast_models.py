@@ -137,3 +137,36 @@ def test_forest_stays_within_labels_of_small_stations(spark):
     model = models.fit_trees(table, FEATURES, n_trees=50, features_per_node=2, bootstrap=True, seed=7)
     for r in models.predict_trees(table, model, FEATURES).collect():
         assert 1.0 <= r.prediction <= float(r.station[1:])
+
+
+def test_forecasts_ahead_feed_on_themselves(spark):
+    feats = _series(spark, n=(900, 300)).drop("split")
+    feats = feats.withColumn("ts", F.make_timestamp_ntz(F.lit(2023), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)) + F.make_dt_interval(hours=F.col("line_no").cast("int"), mins=F.lit(25)))
+    last = feats.groupBy("station").agg(F.max_by("ts", "line_no").alias("ts"), F.max_by("label", "line_no").alias("label"))
+    linear = models.fit_linear(feats, FEATURES)
+    forest = models.fit_trees(feats, FEATURES, n_trees=5, features_per_node=2, bootstrap=True)
+    got = {(r.station, r.ahead): r for r in models.forecast_ahead(last, linear, {"forest": forest}).collect()}
+    assert set(got) == {(s, a) for s in ("hub", "small") for a in range(1, 25)}
+    ends = {r.station: r for r in last.collect()}
+    for name in ("linear", "forest"):
+        # every step again as an ordinary prediction from the step before
+        rows = [(s, a, r.ts.hour, r.ts.month, r.ts.isoweekday() % 7 + 1, float(got[s, a - 1][name] if a > 1 else ends[s].label))
+                for (s, a), r in got.items()]
+        table = spark.createDataFrame(rows, "station string, ahead int, hour int, month int, weekday int, previous_index double")
+        found = models.predict_linear(table, linear, FEATURES) if name == "linear" else models.predict_trees(table, forest, FEATURES)
+        assert all(math.isclose(r.prediction, got[r.station, r.ahead][name], rel_tol=1e-9) for r in found.collect())
+    first = got["small", 1].ts
+    assert first == ends["small"].ts.replace(minute=0) + datetime.timedelta(hours=1)
+
+
+def test_sample_from_a_saved_forest(spark, data_root, tmp_path):
+    from tramair.plans import forecasting
+
+    tables = f"{data_root}/sf0.001"
+    rmse = forecasting.model_rmse(spark, tables, out_dir=f"{tmp_path}/out")
+    assert rmse.exceptAll(spark.read.parquet(f"{tmp_path}/out/model_rmse")).isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/out/skipped_stations").columns == ["station", "reason"]
+    saved = forecasting.prediction_sample(spark, tables, forest_dir=f"{tmp_path}/out/models/forest").collect()
+    fitted = {(r.file_id, r.line_no): r.prediction for r in forecasting.prediction_sample(spark, tables).collect()}
+    assert len(saved) == len(fitted) > 0
+    assert all(math.isclose(r.prediction, fitted[r.file_id, r.line_no], rel_tol=1e-9) for r in saved)

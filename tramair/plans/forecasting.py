@@ -50,21 +50,18 @@ def _linear(st: SensorStages) -> DataFrame:
     return models.predict_linear(test_rows(feats), coef, FEATURES).select(*OUT)
 
 
-def _trees(st: SensorStages, n_trees: int, features_per_node: int | None, bootstrap: bool,
-           rows: DataFrame | None = None) -> DataFrame:
-    """Fit on the training rows and predict ``rows``, the test rows by default."""
-    feats = st.features
-    model = models.fit_trees(
-        train_rows(feats), FEATURES, n_trees=n_trees, max_depth=TREE_DEPTH, max_bins=TREE_BINS,
-        features_per_node=features_per_node, bootstrap=bootstrap, seed=TREE_SEED,
-    )
-    if rows is None:
-        rows = test_rows(feats).select(*OUT[:-1], *FEATURES)
-    return models.predict_trees(rows, model, FEATURES)
+def _fit_tree(rows: DataFrame) -> models.TreeModel:
+    return models.fit_trees(rows, FEATURES, max_depth=TREE_DEPTH, max_bins=TREE_BINS, seed=TREE_SEED)
+
 
+def _fit_forest(rows: DataFrame) -> models.TreeModel:
+    return models.fit_trees(rows, FEATURES, n_trees=FOREST_TREES, max_depth=TREE_DEPTH, max_bins=TREE_BINS,
+                            features_per_node=-(-len(FEATURES) // 3), bootstrap=True, seed=TREE_SEED)
 
-def _forest_features_per_node() -> int:
-    return -(-len(FEATURES) // 3)
+
+def _predicted(st: SensorStages, model: models.TreeModel) -> DataFrame:
+    """The model's predictions for the test rows."""
+    return models.predict_trees(test_rows(st.features).select(*OUT[:-1], *FEATURES), model, FEATURES).select(*OUT)
 
 
 def forecast_linear(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
@@ -74,40 +71,50 @@ def forecast_linear(spark: SparkSession, data_dir: str, readings_dir: str | None
 
 def forecast_tree(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """Per-station regression tree predictions for the test rows."""
-    return _trees(SensorStages(spark, data_dir, "forecast_tree", readings_dir=readings_dir), 1, None, False).select(*OUT)
+    st = SensorStages(spark, data_dir, "forecast_tree", readings_dir=readings_dir)
+    return _predicted(st, _fit_tree(train_rows(st.features)))
 
 
 def forecast_forest(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """Per-station 50-tree random forest predictions for the test rows."""
-    return _trees(SensorStages(spark, data_dir, "forecast_forest", readings_dir=readings_dir), FOREST_TREES,
-                  _forest_features_per_node(), True).select(*OUT)
+    st = SensorStages(spark, data_dir, "forecast_forest", readings_dir=readings_dir)
+    return _predicted(st, _fit_forest(train_rows(st.features)))
 
 
-def model_rmse(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
+def model_rmse(spark: SparkSession, data_dir: str, readings_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Test RMSE of the linear model, the tree and the forest per station.
 
     Stations with no complete rows, or without both train and test rows, get
-    no row.  The run's folder keeps both tables, ``model_rmse`` and ``skipped_stations``.
+    no row.  ``out_dir``, a new folder, receives the tables ``model_rmse`` and
+    ``skipped_stations`` and the fitted trees under ``models``; unnamed, it is one below the shared folder.
     """
     st = SensorStages(spark, data_dir, "model_rmse", readings_dir=readings_dir)
+    out_dir = out_dir or f"{st.run_dir}/results"
     feats = st.features
     counts = feats.groupBy("station").agg(
         F.count_if(F.col("split") == "train").alias("n_train"),
         F.count_if(F.col("split") == "test").alias("n_test"),
     )
+    tree, forest = _fit_tree(train_rows(feats)), _fit_forest(train_rows(feats))
+    tree.save(f"{out_dir}/models/tree")
+    forest.save(f"{out_dir}/models/forest")
     parts = [
         forecast.rmse_by_station(_linear(st), "linear"),
-        forecast.rmse_by_station(_trees(st, 1, None, False), "tree"),
-        forecast.rmse_by_station(_trees(st, FOREST_TREES, _forest_features_per_node(), True), "forest"),
+        forecast.rmse_by_station(_predicted(st, tree), "tree"),
+        forecast.rmse_by_station(_predicted(st, forest), "forest"),
     ]
-    rmse = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    st.keep(_skipped(st), "skipped_stations")
-    return st.keep(
-        counts.where((F.col("n_train") > 0) & (F.col("n_test") > 0))
-        .join(rmse, "station")
-        .select("station", "model", "n_train", "n_test", "rmse"),
-        "model_rmse",
-    )
+    rmse = counts.where((F.col("n_train") > 0) & (F.col("n_test") > 0)).join(parts[0].unionByName(parts[1]).unionByName(parts[2]), "station")
+    _skipped(st).write.parquet(f"{out_dir}/skipped_stations")
+    rmse.select("station", "model", "n_train", "n_test", "rmse").write.parquet(f"{out_dir}/model_rmse")
+    return spark.read.parquet(f"{out_dir}/model_rmse")
+
+
+def forecast_next_day(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
+    """The index of the 24 hours after each station's last complete reading, from three models fitted on its whole history."""
+    feats = SensorStages(spark, data_dir, "forecast_next_day", readings_dir=readings_dir).features
+    newest = F.max(F.struct("ts", "file_id", "line_no", "label"))
+    last = feats.groupBy("station").agg(newest.alias("last")).select("station", "last.ts", "last.label")
+    return models.forecast_ahead(last, models.fit_linear(feats, FEATURES), {"tree": _fit_tree(feats), "forest": _fit_forest(feats)})
 
 
 def _skipped(st: SensorStages) -> DataFrame:
@@ -138,12 +145,15 @@ def skipped_stations(spark: SparkSession, data_dir: str, readings_dir: str | Non
     return _skipped(SensorStages(spark, data_dir, "skipped_stations", readings_dir=readings_dir))
 
 
-def prediction_sample(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
-    """The 20 earliest forest test predictions per station, with hour and label."""
+def prediction_sample(spark: SparkSession, data_dir: str, readings_dir: str | None = None, forest_dir: str | None = None) -> DataFrame:
+    """The 20 earliest forest test predictions per station, with hour and label.
+
+    ``forest_dir`` names a forest that ``model_rmse`` saved, which is used instead of fitting one.
+    """
     st = SensorStages(spark, data_dir, "prediction_sample", readings_dir=readings_dir)
+    forest = _fit_forest(train_rows(st.features)) if forest_dir is None else models.TreeModel.load(spark, forest_dir)
     shown = forecast.earliest_rows(test_rows(st.features))
-    return _trees(st, FOREST_TREES, _forest_features_per_node(), True, shown).select(
-        "file_id", "line_no", "station", "hour", "label", "prediction")
+    return models.predict_trees(shown, forest, FEATURES).select("file_id", "line_no", "station", "hour", "label", "prediction")
 
 
 def row_counts(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
