@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tramair.operators import ingest
 from tramair.plans.incremental import load_increments
 from tramair.streaming import ingest as stream_ingest
+from tramair.streaming import levels as stream_levels
 from tramair.streaming import profile as stream_profile
 from tramair.operators import fences
 from tramair.operators.profiles import hourly_profile
@@ -96,9 +97,7 @@ def test_stream_ingest_survives_restart(spark, tmp_path):
 
     def run():
         lines = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(landing)
-        for q in stream_ingest.start_readings_ingest(lines, files, str(tmp_path / "r"), str(tmp_path / "q"),
-                                                     str(tmp_path / "ck")):
-            q.awaitTermination()
+        stream_ingest.start_readings_ingest(lines, files, str(tmp_path / "r"), str(tmp_path / "q"), str(tmp_path / "ck")).awaitTermination()
 
     for f in frames[:2]:
         f.coalesce(1).write.mode("append").parquet(landing)
@@ -127,3 +126,37 @@ def test_stream_profile_equals_batch_profile(spark, tmp_path):
     w = {(r.station, r.hour): r.avg_index for r in want.collect()}
     assert g.keys() == w.keys()
     assert all(abs(g[k] - w[k]) < 1e-9 for k in w)
+
+
+def test_a_batch_reads_only_the_buckets_of_its_stations(spark, tmp_path):
+    raw, files = _tables(spark)
+    store = str(tmp_path / "store")
+    stream_profile.profile_batch(raw.where("file_id = 1"), 0, files, store)
+    stream_profile.profile_batch(raw.where("file_id = 2 AND line_no < 40"), 1, files, store)
+    buckets = {r.station: r.b for r in files.select(F.trim("station_name").alias("station")).withColumn(
+        "b", stream_profile.station_bucket(F.col("station"))).collect()}
+    assert buckets["Alpha"] != buckets["Beta"]
+    # without the other station's bucket the next batch still works: it never looks there
+    (tmp_path / "store" / "readings" / f"bucket={buckets['Alpha']}").rename(tmp_path / "elsewhere")
+    stream_profile.profile_batch(raw.where("file_id = 2"), 2, files, store)
+    stored = spark.read.parquet(f"{store}/readings")
+    assert stored.where("station = 'Beta'").count() == _batch(raw, files)[0].where("station = 'Beta'").count()
+
+
+def test_current_levels_in_any_order_and_after_a_restart(spark, tmp_path):
+    raw, files = _tables(spark)
+    want = {}
+    for r in _batch(raw, files)[0].collect():
+        for m in ("PM10", "TEMP", "HUMI"):
+            if r[m] is not None and (r.station, m) not in want or r[m] is not None and want[r.station, m][0] < (r.ts, r.file_id, r.line_no):
+                want[r.station, m] = (r.ts, r.file_id, r.line_no), r[m]
+    frames = _land(spark, raw, None, 4)
+    for order in ((0, 1, 2, 3), (3, 1, 0, 2)):
+        folder = tmp_path / str(order[0])
+        for k in order:  # each start goes on from the checkpoint; the first slice is delivered twice
+            for frame in (frames[k], frames[order[0]]):
+                frame.coalesce(1).write.mode("append").parquet(f"{folder}/landing")
+            lines = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/landing")
+            stream_levels.start_current_levels(lines, files, f"{folder}/levels", f"{folder}/checkpoint").awaitTermination()
+        got = stream_levels.current_levels(spark, f"{folder}/levels").collect()
+        assert {(r.station, r.measure): (r.ts, r.value) for r in got} == {k: (rank[0], value) for k, (rank, value) in want.items()}

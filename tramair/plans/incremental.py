@@ -18,12 +18,11 @@ job (``days_per_run``); the result is the same as applying them one by one.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramair.operators import ingest
-from tramair.sources.tables import materialize, new_run_dir, read_table
+from tramair.sources.tables import materialize, new_run_dir, read_if_written, read_table
 
 KEY = ["file_id", "line_no"]
 
@@ -33,13 +32,6 @@ def batch_day(received_at: F.Column) -> F.Column:
     return F.floor(F.unix_seconds(received_at) / F.lit(86400)).cast("int")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def load_increments(
     spark: SparkSession,
     air_readings: DataFrame,
@@ -58,7 +50,7 @@ def load_increments(
     quarantine_path = f"{target_dir}/quarantine"
     progress_path = f"{target_dir}/_progress"
     lines = air_readings.withColumn("batch_day", batch_day(F.col("received_at")))
-    done = _read_or_none(spark, progress_path)
+    done = read_if_written(spark, progress_path)
     applied = set() if done is None else {tuple(r) for r in done.select("batch_day", "n_lines").distinct().collect()}
     found = {r[0]: r[1] for r in lines.groupBy("batch_day").count().collect()}
     replay = set(replay_days or ())
@@ -70,7 +62,7 @@ def load_increments(
         _apply(spark, lines, monitor_files, days, readings_path, quarantine_path)
         counted = spark.createDataFrame([(d, found[d]) for d in days], "batch_day int, n_lines long")
         counted.write.mode("append").parquet(progress_path)
-    readings = _read_or_none(spark, readings_path)
+    readings = read_if_written(spark, readings_path)
     if readings is None:  # no line at all was accepted
         readings = ingest.ingest_readings(air_readings.limit(0), monitor_files)[0]
     return readings.drop("batch_day")
@@ -89,7 +81,7 @@ def _apply(spark, lines, monitor_files, days, readings_path, quarantine_path) ->
         .select(*KEY, "r.*")
     )
     for path in (readings_path, quarantine_path):
-        existing = _read_or_none(spark, path)
+        existing = read_if_written(spark, path)
         if existing is not None:
             first = first.join(existing.where(~F.col("batch_day").isin(days)).select(*KEY), KEY, "left_anti")
     classified = materialize(ingest.classify_lines(first, monitor_files), "incremental_batch")
