@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from tramair.llm import line_quality, mixing, near_duplicates, secret_scan
+from tramair.llm import chat_format, decontamination, line_quality, mixing, near_duplicates, secret_scan
 
 
 def test_long_navigation_lines(spark):
@@ -47,3 +47,28 @@ def test_no_source_is_repeated_beyond_the_limit(spark):
     for budget in (100, 1_000, 100_000):
         passes = mixing.mixture(docs, budget=budget, max_passes=2.0).groupBy("doc_id").count().agg(F.max("count")).first()[0]
         assert passes <= 2
+
+
+def test_parts_join_into_the_whole_dialogue(spark):
+    # all turns are made up for the test
+    names = ("system", "ann", "bob", "cy")
+    rows = [(7, t, names[t % 4 if t % 50 else 0], f"turn {t} é😀 " * (t % 5)) for t in range(200)] + [(7, None, "bob", "lost")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    whole = {r.speaker: r for r in chat_format.render_perspectives(table.where("turn IS NOT NULL"), part_turns=1000).collect()}
+    parts = chat_format.render_perspectives(table, part_turns=64).where("part >= 0").orderBy("part").collect()
+    assert set(whole) == {"ann", "bob", "cy"} and len(parts) == 12
+    for speaker, dialogue in whole.items():
+        text, masks = "", []
+        for r in (r for r in parts if r.speaker == speaker):
+            masks += [(m.start - r.opening_chars + len(text), m.end - r.opening_chars + len(text)) for m in r.masks]
+            text += r.text[r.opening_chars:]
+        assert text == dialogue.text and masks == [(m.start, m.end) for m in dialogue.masks]
+
+
+def test_short_items_are_found_as_phrases_only():
+    filler = " ".join(f"filler{i}" for i in range(80))
+    items = [("name the capital city", "paris"), (" ".join(f"long{i}" for i in range(300)), "end")]
+    index = decontamination.build_index(items)
+    apart = f"name the {filler} capital {filler} city paris"
+    texts = [apart, "quiz: Name the capital city? Paris!", "name the capital cityscape paris", f"{items[1][0]} end"]
+    assert [set(found) for found in decontamination.search(index, texts)] == [set(), {0}, set(), {1}]

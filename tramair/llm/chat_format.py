@@ -6,7 +6,8 @@ the text to learn from: what the chosen speaker says, and the end of the turn.
 
 Long conversations are rendered in parts of ``PART_TURNS`` turns, so no task
 ever holds a whole one.  Every part opens with the different system messages of
-the parts before it, so the instructions given so far hold in each.
+the parts before it, so the instructions given so far hold in each.  Without
+these openings, whose length is given, the parts join into the whole dialogue.
 
 Defined results for odd input: exact repeats of a message count once; messages
 that share a turn are ordered by speaker and text; messages without a turn come
@@ -50,8 +51,9 @@ def _header(role: Column, name: Column) -> Column:
 
 
 def render_perspectives(conversations: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """One row per conversation, speaker and part: ``text``, ``n_messages`` and ``masks``.
+    """One row per conversation, speaker and part: ``text``, ``n_messages``, ``opening_chars`` and ``masks``.
 
+    ``opening_chars`` is the length of what the text repeats from earlier parts;
     ``masks`` are ``(start, end)`` ranges of code points, end exclusive.
     """
     seen = perspectives(conversations, part_turns)
@@ -72,4 +74,5 @@ def render_perspectives(conversations: DataFrame, part_turns: int = PART_TURNS)
     return grouped.select(
         "conv_id", "speaker", "part", F.size("messages").alias("n_messages"),
         F.array_join(F.transform("messages", lambda m: m["text"]), "").alias("text"),
+        F.aggregate(F.filter("messages", lambda m: ~m["later"]), F.lit(0), lambda n, m: n + F.length(m["text"])).alias("opening_chars"),
         F.aggregate("messages", begin, add, lambda state: state["masks"]).alias("masks"))

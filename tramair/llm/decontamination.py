@@ -100,10 +100,17 @@ def _shingles(words: list[bytes], size: int) -> set[bytes]:
     return {b" ".join(words[i:i + size]) for i in range(len(words) - size + 1)}
 
 
-def _overlap(part: list[bytes], passage: set[bytes], size: int) -> float:
-    """Share of a part's ``size``-word shingles that the passage holds; an empty part is always held."""
+def _overlap(part: list[bytes], passage: dict[int, set[bytes]]) -> float:
+    """Share of a part's shingles that the passage holds.
+
+    A part shorter than a shingle has to be there as a whole phrase; an empty one always is.
+    ``passage`` has the passage's shingles by their number of words.
+    """
+    if not part:
+        return 1.0
+    size = min(len(part), SHINGLE_WORDS)
     own = _shingles(part, size)
-    return len(own & passage) / len(own) if own else 1.0
+    return len(own & passage[size]) / len(own)
 
 
 def candidates(index: Index, texts: list[list[bytes]], min_score: float) -> tuple[np.ndarray, np.ndarray]:
@@ -155,19 +162,19 @@ def search(index: Index, texts: list[str | None], min_score: float = MIN_SCORE,
         return best
     pairs, firsts = candidates(index, words, min_score)
     of_text = np.searchsorted(firsts, pairs[:, 0], "right") - 1
-    last, passage, shingles = -1, set(), set()
+    last, passage, shingles = -1, set(), {}
     for (p, item), k in zip(pairs.tolist(), of_text.tolist()):
         at = (p - int(firsts[k])) * index.span
         if p != last:
             part = words[k][at:at + 2 * index.span]
-            last, passage, shingles = p, set(part), _shingles(part, SHINGLE_WORDS)
+            last, passage, shingles = p, set(part), {}
         score = _exact_score(index, passage, item)
         if score < min_score or score <= best[k].get(item, (0.0,))[0]:
             continue
         question, answer = index.parts[item]
-        whole = len(question) >= SHINGLE_WORDS
-        overlaps = (_overlap(question, shingles if whole else passage, SHINGLE_WORDS if whole else 1),
-                    _overlap(answer, passage, 1))
+        for size in {min(len(x), SHINGLE_WORDS) for x in (question, answer)} - shingles.keys():
+            shingles[size] = _shingles(part, size)
+        overlaps = _overlap(question, shingles), _overlap(answer, shingles)
         if min(overlaps) >= min_overlap:
             best[k][item] = (score, *overlaps, at)
     return best
@@ -199,7 +206,7 @@ def with_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text", min_
 
     ``benchmark`` has ``item_id``, ``question`` and ``answer``.  A match has at
     least ``min_score`` of the item's own BM25 score and ``min_overlap`` of the
-    question's five-word shingles and of the answer's words in one passage.
+    question's and of the answer's five-word shingles in one passage.
     """
     small_batches(docs.sparkSession)
     items = benchmark.select("item_id", "question", "answer")
