@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from tramair.llm import chat_format, decontamination, line_quality, mixing, near_duplicates, secret_scan
+from tramair.llm import chat_format, decontamination, line_quality, mixing, near_duplicates, secret_scan, url_filter
 
 
 def test_long_navigation_lines(spark):
@@ -72,3 +72,18 @@ def test_short_items_are_found_as_phrases_only():
     apart = f"name the {filler} capital {filler} city paris"
     texts = [apart, "quiz: Name the capital city? Paris!", "name the capital cityscape paris", f"{items[1][0]} end"]
     assert [set(found) for found in decontamination.search(index, texts)] == [set(), {0}, set(), {1}]
+
+
+def test_url_threshold_fits_urls_that_taught_nothing(spark):
+    draw = np.random.default_rng(2)
+
+    def word(letters: str) -> str:
+        return "".join(draw.choice(list(letters), 9))
+
+    # invented hosts: one kind of word below allowed hosts, the other below blocked ones, both below a host without a rule
+    rows = [(f"http://{h}/{word(k)}",) for h, k in (("a.org", "abcd"), ("x.com/de", "wxyz")) for _ in range(150)]
+    undecided = [(f"http://new.net/{word(k)}", k) for k in ("abcd", "wxyz") for _ in range(60)]
+    pages = spark.createDataFrame(rows + [(u,) for u, _ in undecided], "url string")
+    verdicts = {r.url: r.verdict for r in url_filter.judge_urls(pages).collect()}
+    right = sum((verdicts[u] == "allow") == (k == "abcd") for u, k in undecided)
+    assert right >= 0.9 * len(undecided)

@@ -5,7 +5,8 @@ fragment.  URLs that the rules decide teach two variable-order Markov models, on
 accepted and one for rejected URLs.  The probability of a character after its
 ``ORDER`` predecessors is smoothed with the one after fewer, down to a uniform
 distribution.  A URL's score is the difference of its two log likelihoods per
-character, and the threshold is the one that best separates the taught URLs.
+character, and the threshold is the one that best separates URLs that were held
+out from teaching (or all, where a class has too few to hold any out).
 
 Defined results for odd input: a null URL, or one without ``://``, has an empty
 host and path and fits no rule; a null or empty URL scores 0; repeated URLs teach once; without
@@ -20,11 +21,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tramair.llm.row_keys import KEY, with_content_key
 from tramair.sources.tables import materialize
 
 ORDER = 4
 SMOOTHING = 2.0  # weight of the shorter context, in characters
 ALPHABET = 128
+HOLD_OUT_ONE_IN = 5
+MIN_HELD_OUT = 20  # of each class; fewer would leave the threshold to chance
 
 # (verdict, host and start of the path); a rule covers all subdomains, and the longest fitting one decides.
 RULES = (
@@ -66,11 +70,11 @@ def with_rule(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Dat
 
 
 def _contexts(texts: DataFrame, order: int) -> DataFrame:
-    """Every character of every text with its ``order`` predecessors."""
+    """Every character of every text with its ``order`` predecessors; the text itself stays behind."""
     padded = F.concat(F.lit(_PAD * order), F.col("text"))
     places = F.sequence(F.lit(1), F.length("text"))
     return texts.where(F.length("text") > 0).select(
-        "*", F.explode(F.transform(places, lambda i: F.substr(padded, i, F.lit(order + 1)))).alias("gram"))
+        *[c for c in texts.columns if c != "text"], F.explode(F.transform(places, lambda i: F.substr(padded, i, F.lit(order + 1)))).alias("gram"))
 
 
 def character_ratios(texts: DataFrame, order: int = ORDER, smoothing: float = SMOOTHING) -> DataFrame:
@@ -97,7 +101,9 @@ def character_ratios(texts: DataFrame, order: int = ORDER, smoothing: float = SM
 def score_texts(texts: DataFrame, order: int = ORDER) -> DataFrame:
     """``text`` with its ``score`` per character; ``texts`` as for ``character_ratios``, each text once."""
     ratios = materialize(character_ratios(texts, order), "url_ratios")
-    return _contexts(texts.select("text"), order).join(ratios, "gram").groupBy("text").agg(F.avg("ratio").alias("score"))
+    keyed = with_content_key(texts.select("text"))
+    scores = _contexts(keyed, order).join(ratios, "gram").groupBy(*KEY).agg(F.avg("ratio").alias("score"))
+    return keyed.join(scores, KEY).select("text", "score")
 
 
 def best_threshold(scored: DataFrame) -> float:
@@ -122,10 +128,16 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: Sequence[tuple[str, st
         F.max((F.coalesce("__ruling", F.lit("")) == verdict).cast("int")).alias(name)
         for verdict, name in (("allow", "accepted"), ("block", "rejected"))])
     texts = materialize(texts, "url_texts")
-    scored = materialize(texts.join(score_texts(texts), "text"), "url_scores")
-    taught = scored.agg(F.max("accepted"), F.max("rejected")).first()
-    both = bool(taught[0] and taught[1])
-    threshold = best_threshold(scored) if both else 0.0
+    held_out = F.pmod(F.xxhash64("text"), F.lit(HOLD_OUT_ONE_IN)) == 0
+    taught, held = ([F.sum(F.when(side, F.col(c)).otherwise(0)) for c in ("accepted", "rejected")] for side in (~held_out, held_out))
+    counts = [n or 0 for n in texts.agg(*taught, *held).first()]
+    both = counts[0] + counts[2] > 0 and counts[1] + counts[3] > 0
+    enough = min(counts) >= MIN_HELD_OUT
+    if not enough:
+        held_out = F.lit(False)
+    lessons = texts.withColumns({c: F.when(held_out, 0).otherwise(F.col(c)) for c in ("accepted", "rejected")})
+    scored = materialize(texts.join(score_texts(lessons), "text"), "url_scores")
+    threshold = best_threshold(scored.where(held_out) if enough else scored) if both else 0.0
     score = F.coalesce("__score", F.lit(0.0)) if both else F.lit(0.0)
     scores = scored.select(F.col("text").alias("__text"), F.col("score").alias("__score"))
     judged = ruled.join(scores, "__text", "left").withColumn("score", score)
