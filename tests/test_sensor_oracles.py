@@ -30,6 +30,7 @@ CASES = [
     (forecasting.train_test_split, S.TRAIN_TEST_SPLIT_SQL),
     (sensors.station_monthly_profile, S.STATION_MONTHLY_PROFILE_SQL),
     (sensors.file_header_check, S.FILE_HEADER_CHECK_SQL),
+    (sensors.limit_exceedances, S.LIMIT_EXCEEDANCES_SQL),
     (incremental.readings_incremental_load, S.READINGS_INGEST_SQL),
 ]
 

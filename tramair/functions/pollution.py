@@ -61,3 +61,7 @@ def pollution_index(measures: Column, weights=None) -> Column:
         total = total + F.when(F.array_contains(measures, m), F.lit(w) * score).otherwise(F.lit(0.0))
     w_sum = weight_sum(measures, weights)
     return F.when(w_sum > F.lit(0.0), total / w_sum).otherwise(F.lit(0.0))
+
+
+# Concentrations above which an hour or a day counts as exceeded.
+LIMITS = {"NO": 400.0, "NO2": 200.0, "PM10": 50.0, "PM2_5": 25.0, "CO2": 1200.0}

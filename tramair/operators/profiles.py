@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+
+from tramair.functions.pollution import LIMITS
 from pyspark.sql import types as T
 
 HOURS = tuple(range(24))
@@ -109,3 +111,21 @@ def pollution_episodes(indexed: DataFrame, threshold: float = 1.0) -> DataFrame:
         start.alias("start_ts"), F.count(F.lit(1)).alias("n_hours"),
         F.avg("mean").alias("mean_index"), F.max("mean").alias("peak_index"),
     ).drop("run")
+
+
+def limit_exceedances(masked: DataFrame, limits: dict[str, float] | None = None) -> DataFrame:
+    """Hours and days per station, measure and year whose mean lies above the measure's limit.
+
+    Readings are averaged within each clock hour first, one row per station and
+    hour with a column for each measure; a day's mean weighs its hours alike.
+    """
+    limits = limits or LIMITS
+    hourly = masked.groupBy("station", F.to_date("ts").alias("day"), F.hour("ts").alias("hour")).agg(*[F.avg(m).alias(m) for m in limits])
+    means = hourly.select("station", "day", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.lit(float(limit)).alias("limit"), F.col(m).alias("mean")) for m, limit in limits.items()])))
+    over = F.col("mean") > F.col("limit") + 1e-9
+    daily = means.where(F.col("mean").isNotNull()).groupBy("station", "measure", "limit", "day").agg(
+        F.count(F.lit(1)).alias("hours"), F.count_if(over).alias("hours_over"), F.avg("mean").alias("mean"))
+    return daily.groupBy("station", "measure", F.year("day").alias("year")).agg(
+        F.sum("hours").alias("n_hours"), F.sum("hours_over").alias("hours_over"),
+        F.count(F.lit(1)).alias("n_days"), F.count_if(over).alias("days_over"), F.max("mean").alias("max_day"))

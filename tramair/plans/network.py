@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramair.operators import catalog as cat
 from tramair.operators import network as net
-from tramair.operators import profiles, routes
+from tramair.operators import profiles, routes, station_names
 from tramair.plans.stages import SensorStages
 from tramair.sources import graph_files
 from tramair.sources.tables import new_run_dir, read_table
@@ -239,3 +241,16 @@ def cleanest_routes(spark: SparkSession, data_dir: str, origin: str | None = Non
         origin = busiest.station if busiest else None
     scores = estimate_missing_scores(spark, data_dir).select("station", F.col("estimated_score").alias("cost"))
     return routes.cheapest_routes(scores, net.graph_edges(_segments(spark, data_dir)), origin)
+
+
+def link_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a station in the network, the catalogue or the sensor files, with the one to use."""
+    found = {
+        "in_network": _segments(spark, data_dir).select(F.explode("stops").alias("name")),
+        "in_catalog": read_table(spark, data_dir, "station_catalog").select(F.col("nom_de_la_station").alias("name")),
+        "in_sensors": read_table(spark, data_dir, "monitor_files").select(F.col("station_name").alias("name")),
+    }
+    tagged = reduce(DataFrame.unionByName, (names.select(F.trim("name").alias("name"), F.lit(source).alias("source")) for source, names in found.items()))
+    names = tagged.where(F.col("name") != "").groupBy("name").agg(*[F.max(F.col("source") == source).alias(source) for source in found])
+    linked = station_names.link_names(names, read_table(spark, data_dir, "name_rules"), "in_network")
+    return linked.select("name", "station", *found)

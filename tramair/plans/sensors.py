@@ -150,3 +150,8 @@ def station_monthly_profile(spark: SparkSession, data_dir: str, readings_dir: st
 def pollution_episodes(spark: SparkSession, data_dir: str, threshold: float = 1.0, readings_dir: str | None = None) -> DataFrame:
     """Unbroken runs of hours in which a station's mean index exceeds ``threshold``."""
     return profiles.pollution_episodes(SensorStages(spark, data_dir, "pollution_episodes", readings_dir=readings_dir).indexed, threshold)
+
+
+def limit_exceedances(spark: SparkSession, data_dir: str, limits: dict[str, float] | None = None, readings_dir: str | None = None) -> DataFrame:
+    """Hours and days above the limits per station, pollutant and year, for air-quality reports."""
+    return profiles.limit_exceedances(SensorStages(spark, data_dir, "limit_exceedances", readings_dir=readings_dir).masked, limits)

@@ -326,3 +326,16 @@ numbered AS (
 )
 SELECT station, CAST(min(hour_ts) AS TIMESTAMP) AS start_ts, CAST(count(*) AS BIGINT) AS n_hours,
   avg(mean) AS mean_index, max(mean) AS peak_index FROM numbered GROUP BY station, run"""
+
+LIMIT_EXCEEDANCES_SQL = f"""WITH masked AS ({MASK_OUTLIERS_SQL}),
+limits(measure, threshold) AS (VALUES ('NO', 400.0), ('NO2', 200.0), ('PM10', 50.0), ('PM2_5', 25.0), ('CO2', 1200.0)),
+cells AS (UNPIVOT masked ON NO, NO2, PM10, PM2_5, CO2 INTO NAME measure VALUE value),
+hourly AS (SELECT station, measure, date_trunc('hour', ts) AS hour_ts, avg(value) AS mean FROM cells GROUP BY ALL),
+daily AS (
+  SELECT station, measure, threshold, CAST(hour_ts AS DATE) AS day, count(*) AS hours,
+    count(*) FILTER (mean > threshold + 1e-9) AS n_over, avg(mean) AS day_mean
+  FROM hourly JOIN limits USING (measure) GROUP BY ALL
+)
+SELECT station, measure, CAST(year(day) AS INTEGER) AS year, CAST(sum(hours) AS BIGINT) AS n_hours, CAST(sum(n_over) AS BIGINT) AS hours_over,
+  CAST(count(*) AS BIGINT) AS n_days, CAST(count(*) FILTER (day_mean > threshold + 1e-9) AS BIGINT) AS days_over, max(day_mean) AS max_day
+FROM daily GROUP BY ALL"""
