@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramair.llm.row_keys import KEY, with_content_key
+from tramair.operators.joins import lookup_join
 from tramair.sources.tables import materialize
 
 ORDER = 4
@@ -102,7 +103,7 @@ def score_texts(texts: DataFrame, order: int = ORDER) -> DataFrame:
     """``text`` with its ``score`` per character; ``texts`` as for ``character_ratios``, each text once."""
     ratios = materialize(character_ratios(texts, order), "url_ratios")
     keyed = with_content_key(texts.select("text"))
-    scores = _contexts(keyed, order).join(ratios, "gram").groupBy(*KEY).agg(F.avg("ratio").alias("score"))
+    scores = lookup_join(_contexts(keyed, order), ratios, "gram").groupBy(*KEY).agg(F.avg("ratio").alias("score"))
     return keyed.join(scores, KEY).select("text", "score")
 
 
