@@ -16,7 +16,6 @@ accepted or rejected URLs every score is 0 and every undecided URL is allowed.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
