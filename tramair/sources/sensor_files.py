@@ -80,10 +80,10 @@ def read_sensor_files(spark: SparkSession, folder: str, files: DataFrame, drop_r
     lines = text.select(F.col("file_id").cast("bigint").alias("file_id"), F.col("_metadata.file_path").alias("file_path"),
                         F.col("_metadata.file_modification_time").alias("received_at"), F.col("_metadata.file_block_start").alias("block"),
                         F.monotonically_increasing_id().alias("place"), "value")
-    survey = materialize(lines.groupBy("file_id", "file_path").agg(
+    headers = materialize(lines.groupBy("file_id", "file_path").agg(
         F.min_by("value", F.struct("block", "place")).alias("header"), F.max(_odd_quotes(F.col("value"))).alias("broken")), "sensor_files")
     names = F.transform(_record_fields("header"), lambda n: F.upper(F.trim(n)))
-    layouts = lookup_join(survey, known, "file_id").select("file_path", "station", "delimiter", "broken", names.alias("names"))
+    layouts = lookup_join(headers, known, "file_id").select("file_path", "station", "delimiter", "broken", names.alias("names"))
     layouts = layouts.withColumn("measures", F.filter(F.array(*[F.lit(m) for m in MEASURES]), lambda m: F.array_contains("names", m)))
     layouts = materialize(layouts, "sensor_file_layouts")
 
