@@ -45,6 +45,24 @@ def test_publishing_again_replaces_and_saved_readings_suffice(spark, data_root,
     assert SensorStages(spark, data_dir, readings_dir=saved).readings.count() == sum(r[2] for r in first if r[0] == "readings")
 
 
+def test_results_start_from_published_datasets_and_replace_earlier_ones(spark, data_root, tmp_path):
+    data_dir, datasets, out = f"{data_root}/sf0.001", f"{tmp_path}/datasets", f"{tmp_path}/out"
+    first = {r.result: r for r in publishing.publish_results_to(spark, data_dir, datasets, out).collect()}
+    # a second run that finds the datasets needs no raw lines: here the folder has none
+    for table in ("monitor_files", "station_catalog", "route_segments", "name_rules"):
+        spark.read.parquet(f"{data_dir}/{table}.parquet").write.parquet(f"{tmp_path}/tables/{table}.parquet")
+    again = {r.result: r for r in publishing.publish_results_to(spark, f"{tmp_path}/tables", datasets, out).collect()}
+    assert {k: r.n_rows for k, r in first.items()} == {k: r.n_rows for k, r in again.items()}
+    assert set(first) == {"score_nodes", "score_edges", "profile_nodes", "profile_edges", "rmse", "skipped", "sample", "zones"}
+    assert all(publishing.dataset_path(spark, out, k) == r.path != first[k].path for k, r in again.items())
+    modelled, skipped = ({r.station for r in spark.read.parquet(again[k].path).collect()} for k in ("rmse", "skipped"))
+    monitored = {r[0].strip(" ") for r in spark.read.parquet(f"{data_dir}/monitor_files.parquet").select("station_name").collect()}
+    assert modelled | skipped == monitored and not modelled & skipped
+    assert again["profile_nodes"].n_rows == network.graph_vertices(spark, data_dir).count()
+    models = publishing.dataset_path(spark, out, "models")
+    assert spark.read.parquet(f"{models}/linear").columns == ["station", "intercept", "coef"]
+
+
 def both_ways(spark, pairs):
     return spark.createDataFrame([p for a, b in pairs for p in ((a, b), (b, a))], "src string, dst string")
 

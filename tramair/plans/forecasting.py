@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramair.operators import forecast, models
+from tramair.operators import backtest, forecast, models
 from tramair.plans.stages import SensorStages, test_rows, train_rows
 from tramair.sources.tables import read_table
 from tramair.operators.catalog import parse_catalog_numbers, prepare_catalog, standardize_features
@@ -44,10 +44,8 @@ def train_test_split_random(spark: SparkSession, data_dir: str, readings_dir: st
     return forecast.random_split(feats, seed=41).select("file_id", "line_no", "station", "split")
 
 
-def _linear(st: SensorStages) -> DataFrame:
-    feats = st.features
-    coef = models.fit_linear(train_rows(feats), FEATURES)
-    return models.predict_linear(test_rows(feats), coef, FEATURES).select(*OUT)
+def _linear(st: SensorStages, coefficients: DataFrame) -> DataFrame:
+    return models.predict_linear(test_rows(st.features), coefficients, FEATURES).select(*OUT)
 
 
 def _fit_tree(rows: DataFrame) -> models.TreeModel:
@@ -66,7 +64,8 @@ def _predicted(st: SensorStages, model: models.TreeModel) -> DataFrame:
 
 def forecast_linear(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """Per-station ordinary least squares predictions for the test rows."""
-    return _linear(SensorStages(spark, data_dir, "forecast_linear", readings_dir=readings_dir))
+    st = SensorStages(spark, data_dir, "forecast_linear", readings_dir=readings_dir)
+    return _linear(st, models.fit_linear(train_rows(st.features), FEATURES))
 
 
 def forecast_tree(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
@@ -86,27 +85,46 @@ def model_rmse(spark: SparkSession, data_dir: str, readings_dir: str | None = No
 
     Stations with no complete rows, or without both train and test rows, get
     no row.  ``out_dir``, a new folder, receives the tables ``model_rmse`` and
-    ``skipped_stations`` and the fitted trees under ``models``; unnamed, it is one below the shared folder.
+    ``skipped_stations`` and the fitted models under ``models``; unnamed, it is one below the shared folder.
     """
     st = SensorStages(spark, data_dir, "model_rmse", readings_dir=readings_dir)
-    out_dir = out_dir or f"{st.run_dir}/results"
+    return evaluate_models(st, out_dir or f"{st.run_dir}/results")
+
+
+def evaluate_models(st: SensorStages, out_dir: str) -> DataFrame:
+    """Fit the three models, save them and their results in the new folder ``out_dir``, and return their test RMSE."""
     feats = st.features
     counts = feats.groupBy("station").agg(
         F.count_if(F.col("split") == "train").alias("n_train"),
         F.count_if(F.col("split") == "test").alias("n_test"),
     )
     tree, forest = _fit_tree(train_rows(feats)), _fit_forest(train_rows(feats))
+    linear = models.fit_linear(train_rows(feats), FEATURES)
+    linear.write.parquet(f"{out_dir}/models/linear")
     tree.save(f"{out_dir}/models/tree")
     forest.save(f"{out_dir}/models/forest")
     parts = [
-        forecast.rmse_by_station(_linear(st), "linear"),
+        forecast.rmse_by_station(_linear(st, linear), "linear"),
         forecast.rmse_by_station(_predicted(st, tree), "tree"),
         forecast.rmse_by_station(_predicted(st, forest), "forest"),
     ]
     rmse = counts.where((F.col("n_train") > 0) & (F.col("n_test") > 0)).join(parts[0].unionByName(parts[1]).unionByName(parts[2]), "station")
     _skipped(st).write.parquet(f"{out_dir}/skipped_stations")
     rmse.select("station", "model", "n_train", "n_test", "rmse").write.parquet(f"{out_dir}/model_rmse")
-    return spark.read.parquet(f"{out_dir}/model_rmse")
+    return st.spark.read.parquet(f"{out_dir}/model_rmse")
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
+    """How well the models forecast each quarter of a station from its earlier readings, next to repeating the previous index."""
+    st = SensorStages(spark, data_dir, "forecast_backtest", readings_dir=readings_dir)
+    feats = st.keep(backtest.fold_features(st.readings, st.sets), "fold_features")
+    train, test = train_rows(feats), test_rows(feats)
+    return backtest.fold_errors(feats, {
+        "previous": test.withColumn("prediction", F.col("previous_index")),
+        "linear": models.predict_linear(test, models.fit_linear(train, FEATURES), FEATURES),
+        "tree": models.predict_trees(test, _fit_tree(train), FEATURES),
+        "forest": models.predict_trees(test, _fit_forest(train), FEATURES),
+    })
 
 
 def forecast_next_day(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
@@ -151,7 +169,11 @@ def prediction_sample(spark: SparkSession, data_dir: str, readings_dir: str | No
     ``forest_dir`` names a forest that ``model_rmse`` saved, which is used instead of fitting one.
     """
     st = SensorStages(spark, data_dir, "prediction_sample", readings_dir=readings_dir)
-    forest = _fit_forest(train_rows(st.features)) if forest_dir is None else models.TreeModel.load(spark, forest_dir)
+    return sample_predictions(st, _fit_forest(train_rows(st.features)) if forest_dir is None else models.TreeModel.load(spark, forest_dir))
+
+
+def sample_predictions(st: SensorStages, forest: models.TreeModel) -> DataFrame:
+    """The forest's predictions for the 20 earliest test rows per station."""
     shown = forecast.earliest_rows(test_rows(st.features))
     return models.predict_trees(shown, forest, FEATURES).select("file_id", "line_no", "station", "hour", "label", "prediction")
 

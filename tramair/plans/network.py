@@ -187,8 +187,12 @@ def attach_profiles(spark: SparkSession, data_dir: str, readings_dir: str | None
 
 def profile_graph_to(spark: SparkSession, data_dir: str, out_dir: str, lines=None, readings_dir: str | None = None) -> DataFrame:
     """Build the profile graph over ``lines`` (default all), write nodes and edges, return vertices."""
-    st = SensorStages(spark, data_dir, "profile_graph", readings_dir=readings_dir)
-    seg = _segments(spark, data_dir, lines)
+    return write_profile_graph(SensorStages(spark, data_dir, "profile_graph", readings_dir=readings_dir), out_dir, lines)
+
+
+def write_profile_graph(st: SensorStages, out_dir: str, lines=None) -> DataFrame:
+    """Write the profile graph's nodes and edges to ``out_dir`` and return its vertices."""
+    seg = _segments(st.spark, st.data_dir, lines)
     wide = profiles.map_to_wide(_attach_profiles(st, seg)).select(
         "station_id", "station", "lines", "has_profile", *profiles.HOUR_COLUMNS
     )

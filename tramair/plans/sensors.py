@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tramair.functions.measures import MEASURES
 from tramair.functions.timeparse import parse_wall_clock
+from tramair.operators import correlations
 from tramair.operators import fences as fence_ops
 from tramair.operators import ingest, profiles, quality
 from tramair.operators import readings as reading_ops
@@ -155,3 +156,8 @@ def pollution_episodes(spark: SparkSession, data_dir: str, threshold: float = 1.
 def limit_exceedances(spark: SparkSession, data_dir: str, limits: dict[str, float] | None = None, readings_dir: str | None = None) -> DataFrame:
     """Hours and days above the limits per station, pollutant and year, for air-quality reports."""
     return profiles.limit_exceedances(SensorStages(spark, data_dir, "limit_exceedances", readings_dir=readings_dir).masked, limits)
+
+
+def station_correlations(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
+    """How closely the pollution of every two stations moves together beyond the common daily cycle."""
+    return correlations.station_correlations(SensorStages(spark, data_dir, "station_correlations", readings_dir=readings_dir).indexed)

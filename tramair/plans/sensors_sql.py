@@ -339,3 +339,11 @@ daily AS (
 SELECT station, measure, CAST(year(day) AS INTEGER) AS year, CAST(sum(hours) AS BIGINT) AS n_hours, CAST(sum(n_over) AS BIGINT) AS hours_over,
   CAST(count(*) AS BIGINT) AS n_days, CAST(count(*) FILTER (day_mean > threshold + 1e-9) AS BIGINT) AS days_over, max(day_mean) AS max_day
 FROM daily GROUP BY ALL"""
+
+STATION_CORRELATIONS_SQL = with_ctes(*_MASKING) + """, hourly AS (
+  SELECT station, date_trunc('hour', ts) AS slot, avg(pollution_index) AS mean FROM indexed GROUP BY ALL
+),
+deviations AS (SELECT station, slot, mean - avg(mean) OVER (PARTITION BY station, hour(slot)) AS d FROM hourly)
+SELECT a.station AS station_a, b.station AS station_b, count(*) AS n_hours,
+  CASE WHEN max(a.d) - min(a.d) > 1e-9 AND max(b.d) - min(b.d) > 1e-9 THEN corr(a.d, b.d) END AS correlation
+FROM deviations a JOIN deviations b ON a.slot = b.slot AND a.station < b.station GROUP BY ALL HAVING count(*) >= 2"""
