@@ -139,6 +139,18 @@ def test_forest_stays_within_labels_of_small_stations(spark):
         assert 1.0 <= r.prediction <= float(r.station[1:])
 
 
+def test_every_leaf_predicts_the_mean_of_its_rows(spark):
+    rng = random.Random(2)
+    rows = [("ab"[i % 2], 1, i, rng.randrange(24), rng.randrange(12), rng.randrange(7), rng.random(), rng.random()) for i in range(800)]
+    table = spark.createDataFrame(rows, "station string, file_id bigint, line_no bigint, hour int, month int, weekday int, "
+                                        "previous_index double, label double")
+    leaves = {}
+    for r in models.predict_trees(table, models.fit_trees(table, FEATURES, max_depth=3), FEATURES).collect():
+        leaves.setdefault((r.station, round(r.prediction, 12)), []).append(r.label)
+    assert len(leaves) == 16
+    assert all(math.isclose(sum(labels) / len(labels), mean, rel_tol=1e-9) for (_, mean), labels in leaves.items())
+
+
 def test_forecasts_ahead_feed_on_themselves(spark):
     feats = _series(spark, n=(900, 300)).drop("split")
     feats = feats.withColumn("ts", F.make_timestamp_ntz(F.lit(2023), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)) + F.make_dt_interval(hours=F.col("line_no").cast("int"), mins=F.lit(25)))
