@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tramair.functions.hashing import string_hash32
 from tramair.functions.levels import level_score
-from tramair.functions.measures import parse_measure
+from tramair.functions.measures import carried_measure, parse_measure
 from tramair.functions.timeparse import parse_wall_clock
 
 
@@ -22,6 +22,11 @@ def test_measure_parsing(spark):
     assert _values(spark, parse_measure, texts) == want
 
 
+def test_only_carried_measures_are_parsed(spark):
+    table = spark.createDataFrame([("<2", ["NO2"]), ("> 50", ["NO2", "NO"]), ("7", ["NO"]), ("7", None), ("ND", ["NO2"])], "NO2 string, measures array<string>")
+    assert [r[0] for r in table.select(carried_measure("NO2")).collect()] == [1.0, 50.0, None, None, None]
+
+
 def test_measure_special_values(spark):
     got = _values(spark, parse_measure, ["NaN", "Infinity", "<NaN"])
     assert math.isnan(got[0]) and got[1] == math.inf and math.isnan(got[2])
