@@ -195,6 +195,16 @@ def test_toxic_expressions_of_ordinary_words(spark, max_sent):
     assert found[999]["__pair_evidence"] == 0
 
 
+def test_word_model_is_sent_in_sorted_slices(spark, monkeypatch):
+    rows = [(prose(i, 60) + (" vile brute" if i % 2 else ""), i % 2) for i in range(60)]
+    pairs = toxicity.pair_counts(spark.createDataFrame(rows, "text string, toxic int"))
+    monkeypatch.setattr(toxicity, "SLICE_ENTRIES", 1)
+    model = toxicity.word_model(pairs)
+    keys, values = toxicity._mapped(model.sent[0], "int64"), toxicity._mapped(model.sent[1], "float32")
+    assert len(keys) > 2 and (keys[1:] > keys[:-1]).all()
+    assert dict(zip(keys.tolist(), values.tolist())) == {r.key: r.value for r in model.table.collect()}
+
+
 def test_toxicity_curve_sees_both_classes(spark, monkeypatch):
     rows = [(i, prose(i, 80) + (" vile brute" if i >= 300 else ""), int(i >= 300)) for i in range(400)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int").coalesce(1)

@@ -9,8 +9,9 @@ discount goes to a distribution that both classes share; a word seen in no more
 than ``DISCOUNT`` contexts of either class therefore says the same for both.
 
 Only words, preceding words and pairs that say more than their defaults are
-kept in the model, as summands of one table.  A small table is sent to every
-task; a larger one is joined to the words of each text.
+kept in the model, as summands of one table.  Every executor gets one sorted copy
+of it as files, which its tasks map into memory together.  Only a table of more than
+``MODEL_ENTRIES`` is joined to the words of each text, which shuffles far more than the texts.
 
 A document's evidence is the largest mean difference of the two log
 likelihoods over a window of words, so one insult counts in a long text too.
@@ -28,13 +29,16 @@ toxic labels (0 without labels); repeated rows are kept.
 from __future__ import annotations
 
 import math
+import os
+import tempfile
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark import Broadcast
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +50,8 @@ DISCOUNT = 2
 WINDOW_WORDS = 8
 CALIBRATION_FOLDS = 6  # one of them fits the curve, the others the counts
 CALIBRATION_ROWS = 20_000  # about half of each class; the curve has four parameters; this many rows fix them
-MODEL_ENTRIES = 10_000_000  # entries of one broadcast table, at 12 bytes each
+MODEL_ENTRIES = 200_000_000  # entries of a table that every executor stores, at 12 bytes each
+SLICE_ENTRIES = 10_000_000  # entries that pass through the driver at once
 
 MEASURES = ["word_evidence", "pair_evidence", "log_words"]
 
@@ -84,11 +89,11 @@ def _text_keys(words: np.ndarray) -> np.ndarray:
 class WordModel:
     """Log-likelihood differences, toxic less ordinary: ``unseen`` for any word, plus the ``value`` of its keys.
 
-    ``sent`` holds the sorted keys and their values if ``table`` is small enough.
+    ``sent`` names the files of the sorted keys and their values if ``table`` is small enough.
     """
 
     table: DataFrame
-    sent: Broadcast | None
+    sent: tuple[str, str] | None
     unseen: float
 
 
@@ -114,7 +119,7 @@ def pair_counts(labelled: DataFrame, text: str = "text", label: str = "toxic") -
 
 
 def word_model(pairs: DataFrame, discount: float = DISCOUNT, max_sent: int = MODEL_ENTRIES) -> WordModel | None:
-    """The model of pair counts, broadcast up to ``max_sent`` entries; None if a class has no words."""
+    """The model of pair counts, sent to the executors up to ``max_sent`` entries; None if a class has no words."""
     classes = ("ordinary", "toxic")
     pairs = materialize(pairs, "word_pairs")
     words = materialize(pairs.groupBy("word").agg(*[F.count_if(F.col(c) > 0).alias(c) for c in classes]),
@@ -149,12 +154,31 @@ def word_model(pairs: DataFrame, discount: float = DISCOUNT, max_sent: int = MOD
         .unionByName(pairs.where(telling).join(words.drop("telling"), "word").join(before, "before").select(
             _key(F.col("before"), F.col("word")).alias("key"), (lift["toxic"] - lift["ordinary"]).alias("value")))
         .withColumn("value", F.col("value").cast("float")), "word_model")
-    if table.count() > max_sent:
-        return WordModel(table, None, unseen)
-    found = table.toArrow()
-    keys, values = found["key"].to_numpy(), found["value"].to_numpy()
-    order = np.argsort(keys)
-    return WordModel(table, table.sparkSession.sparkContext.broadcast((keys[order], values[order])), unseen)
+    entries = table.count()
+    return WordModel(table, _sent(table, entries) if entries <= max_sent else None, unseen)
+
+
+def _sent(table: DataFrame, entries: int) -> tuple[str, str]:
+    """Add the table's sorted keys and their values to the session's files, slice by slice; Spark removes them when it stops."""
+    folder = tempfile.mkdtemp(dir=SparkFiles.getRootDirectory())
+    names = tuple(f"{part}-{uuid.uuid4().hex}" for part in ("keys", "values"))
+    slices = max(1, -(-entries // SLICE_ENTRIES))
+    bounds = [i * (1 << 64) // slices - (1 << 63) for i in range(slices + 1)]  # keys are hashes, so slices are about equal
+    with open(f"{folder}/{names[0]}", "wb") as keys_file, open(f"{folder}/{names[1]}", "wb") as values_file:
+        for low, end in zip(bounds, bounds[1:]):
+            found = table.where(F.col("key").between(low, end - 1)).toArrow()
+            keys = found["key"].to_numpy()
+            order = np.argsort(keys)
+            keys[order].tofile(keys_file)
+            found["value"].to_numpy()[order].tofile(values_file)
+    for name in names:
+        table.sparkSession.sparkContext.addFile(f"{folder}/{name}")
+    return names
+
+
+def _mapped(name: str, dtype: str) -> np.ndarray:
+    path = SparkFiles.get(name)
+    return np.asarray(np.memmap(path, dtype, "r")) if os.path.getsize(path) else np.empty(0, dtype)
 
 
 def _with_entries(docs: DataFrame, table: DataFrame, text: str) -> DataFrame:
@@ -196,7 +220,8 @@ def with_evidence(docs: DataFrame, model: WordModel, text: str = "text", window:
     if sent is not None:
         @F.pandas_udf(result)
         def measure(texts: pd.Series) -> pd.DataFrame:
-            return pd.DataFrame([evidence(t, *sent.value) for t in texts], columns=MEASURES)
+            known, values = _mapped(sent[0], "int64"), _mapped(sent[1], "float32")
+            return pd.DataFrame([evidence(t, known, values) for t in texts], columns=MEASURES)
 
         found = docs.withColumn("__toxicity", measure(F.col(text)))
     else:
