@@ -38,6 +38,16 @@ def test_blocks_change_no_pair_and_flat_stations_have_no_correlation(spark):
         assert value is None or math.isclose(value, split[pair][1], abs_tol=1e-12)
 
 
+def test_series_are_not_copied_for_each_pair_of_blocks(spark, capsys):
+    rows = [(f"s{k}", datetime(2023, 1, 1) + timedelta(hours=i), float((i * (k + 3)) % 17)) for k in range(6) for i in range(48)]
+    table = spark.createDataFrame(rows, "station string, ts timestamp_ntz, pollution_index double")
+    found = correlations.station_correlations(table, block_stations=1)
+    assert found.count() == 15
+    capsys.readouterr()
+    found.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_small_spreads_far_from_zero_are_exact():
     rng = np.random.default_rng(1)
     a, b = 5 + 1e-7 * rng.random(50), 3 + rng.random(50)

@@ -1,9 +1,9 @@
 """Stations whose pollution rises and falls together.
 
 Each station's hourly means, less its usual value at that hour of the day, form
-one series, whose length the calendar bounds.  Stations are dealt to blocks, and every pair of
-blocks is one task that correlates all its stations at once with matrix products,
-so no row is made for each hour that two stations share.
+one series, whose length the calendar bounds.  Stations are dealt to blocks, which are written
+once.  Every pair of blocks is read from there and correlated at once with matrix products,
+so no row is made for each hour that two stations share and no series is copied for each pair.
 """
 
 from __future__ import annotations
@@ -13,7 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Stations of one block, on average; a task holds two blocks of hourly series.
+from tramair.operators.batches import bounded_batches
+from tramair.sources.tables import materialize
+
+# Stations of one block, on average; two blocks of hourly series are correlated at a time.
 BLOCK_STATIONS = 64
 
 # Deviations that differ by no more than this count as constant.
@@ -41,7 +44,7 @@ def _dense(rows: list[dict], first: int, width: int) -> tuple[np.ndarray, np.nda
 
 def _correlate(left: list[dict], right: list[dict]) -> tuple[np.ndarray, np.ndarray]:
     """Common hours and correlation (NaN where undefined) of every station of ``left`` with every one of ``right``."""
-    slots = [s for row in left + right for s in (min(row["slots"]), max(row["slots"]))]
+    slots = [s for row in left + right for s in (np.min(row["slots"]), np.max(row["slots"]))]
     size = min(slots), max(slots) - min(slots) + 1
     (x, in_x), (y, in_y) = _dense(left, *size), _dense(right, *size)
     n = in_x @ in_y.T
@@ -60,32 +63,37 @@ def _correlate(left: list[dict], right: list[dict]) -> tuple[np.ndarray, np.ndar
     return n.astype(np.int64), np.clip(found, -1.0, 1.0)
 
 
+def _series(block: pa.ListScalar) -> list[dict]:
+    """The stations of a block in order, with their hours and deviations as arrays."""
+    names, slots, deviations = (block.values.field(c) for c in ("station", "slots", "deviations"))
+    rows = [{"station": name.as_py(), "slots": s.values.to_numpy(), "deviations": d.values.to_numpy()}
+            for name, s, d in zip(names, slots, deviations)]
+    return sorted(rows, key=lambda r: r["station"])
+
+
 def station_correlations(indexed: DataFrame, block_stations: int = BLOCK_STATIONS) -> DataFrame:
     """Correlation of the hourly deviations of every two stations with at least two hours in common.
 
     ``station_a`` comes before ``station_b``; ``correlation`` is null where one
     of the stations does not vary over the common hours.
     """
-    series = hourly_deviations(indexed).groupBy("station").agg(F.collect_list(F.struct("slot", "deviation")).alias("hours"))
+    series = hourly_deviations(indexed).groupBy("station").agg(F.collect_list(F.struct(F.col("slot").cast("int").alias("slot"), "deviation")).alias("hours"))
     blocks = max(1, -(-indexed.select("station").distinct().count() // block_stations))
     own = F.pmod(F.xxhash64("station"), F.lit(blocks)).cast("int")
-    dealt = series.select("station", F.col("hours.slot").alias("slots"), F.col("hours.deviation").alias("deviations"), own.alias("block"))
-    partner = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    dealt = dealt.withColumn("partner", partner).withColumns(
-        {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}).drop("partner")
-
-    def correlate(table: pa.Table) -> pa.Table:
-        rows = sorted(table.to_pylist(), key=lambda r: r["station"])
-        low, high = table["low"][0].as_py(), table["high"][0].as_py()
-        left, right = ([r for r in rows if r["block"] == b] for b in (low, high))
-        if not left or not right:
-            return pa.table({"station_a": pa.array([], pa.string()), "station_b": pa.array([], pa.string()),
-                             "n_hours": pa.array([], pa.int64()), "correlation": pa.array([], pa.float64())})
-        n, found = _correlate(left, right)
-        i, j = np.nonzero((n >= 2) & ((low != high) | (np.arange(len(left))[:, None] < np.arange(len(right)))))
-        names = [sorted((left[a]["station"], right[b]["station"])) for a, b in zip(i, j)]
-        return pa.table({
-            "station_a": pa.array([a for a, _ in names], pa.string()), "station_b": pa.array([b for _, b in names], pa.string()),
-            "n_hours": n[i, j], "correlation": pa.array(found[i, j], from_pandas=True)})
-
-    return dealt.groupBy("low", "high").applyInArrow(correlate, PAIRS)
+    dealt = series.select(own.alias("low"), F.struct("station", F.col("hours.slot").alias("slots"), F.col("hours.deviation").alias("deviations")).alias("s"))
+    dealt = materialize(dealt.groupBy("low").agg(F.collect_list("s").alias("left")), "station_blocks")
+    pairs = dealt.join(dealt.select(F.col("low").alias("high"), F.col("left").alias("right")), F.col("low") <= F.col("high"))
+
+    def correlate(batches):
+        for batch in batches:
+            for low, high, left, right in zip(*(batch.column(c) for c in ("low", "high", "left", "right"))):
+                left, right = _series(left), _series(right)
+                n, found = _correlate(left, right)
+                i, j = np.nonzero((n >= 2) & ((low != high) | (np.arange(len(left))[:, None] < np.arange(len(right)))))
+                names = [sorted((left[a]["station"], right[b]["station"])) for a, b in zip(i, j)]
+                yield pa.RecordBatch.from_pydict({
+                    "station_a": pa.array([a for a, _ in names], pa.string()), "station_b": pa.array([b for _, b in names], pa.string()),
+                    "n_hours": n[i, j], "correlation": pa.array(found[i, j], from_pandas=True)})
+
+    bounded_batches(indexed.sparkSession)
+    return pairs.mapInArrow(correlate, PAIRS)
