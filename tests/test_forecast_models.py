@@ -182,3 +182,16 @@ def test_sample_from_a_saved_forest(spark, data_root, tmp_path):
     fitted = {(r.file_id, r.line_no): r.prediction for r in forecasting.prediction_sample(spark, tables).collect()}
     assert len(saved) == len(fitted) > 0
     assert all(math.isclose(r.prediction, fitted[r.file_id, r.line_no], rel_tol=1e-9) for r in saved)
+
+
+def test_wide_rows_reach_python_in_small_batches(spark, monkeypatch):
+    from tramair.operators import batches
+
+    monkeypatch.setattr(batches, "BATCH_BYTES", 4 << 20)
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    batches.bounded_batches(spark)
+    wide = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("x"))
+    sizes = wide.mapInPandas(lambda found: (b.iloc[:1].assign(n=len(b))[["n"]] for b in found), "n long")
+    assert max(r.n for r in sizes.collect()) <= 5
+    spark.conf.set(key, before)
