@@ -151,6 +151,21 @@ def test_every_leaf_predicts_the_mean_of_its_rows(spark):
     assert all(math.isclose(sum(labels) / len(labels), mean, rel_tol=1e-9) for (_, mean), labels in leaves.items())
 
 
+def test_trees_of_one_block_need_no_histograms_and_equal_those_of_many(spark, monkeypatch):
+    train = _series(spark).where("split = 'train'")
+    settings = {"n_trees": 4, "features_per_node": 2, "bootstrap": True, "max_depth": 4}
+
+    def nodes():
+        found = models.fit_trees(train, FEATURES, **settings).nodes.collect()
+        return {(r.station, r.tree, r.node): (r.feature, r.bin, r.threshold, round(r.prediction, 9)) for r in found}
+
+    monkeypatch.setattr(models, "BLOCK_ROWS", 700)  # the hub has several blocks, the small station one
+    divided = nodes()
+    monkeypatch.setattr(models, "BLOCK_ROWS", 100_000)
+    monkeypatch.setattr(models, "_histograms", None)
+    assert nodes() == divided
+
+
 def test_forecasts_ahead_feed_on_themselves(spark):
     feats = _series(spark, n=(900, 300)).drop("split")
     feats = feats.withColumn("ts", F.make_timestamp_ntz(F.lit(2023), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)) + F.make_dt_interval(hours=F.col("line_no").cast("int"), mins=F.lit(25)))
