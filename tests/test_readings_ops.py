@@ -159,3 +159,14 @@ def test_file_header_check_and_sets(spark):
     assert sets[1].station == "S" and sets[1].measures == ["PM10", "TEMP", "HUMI"]
     assert math.isclose(sets[1].weight_sum, 0.25)
     assert sets[2].measures == ["PM10", "HUMI"] and sets[3].measures == [] and sets[3].weight_sum == 0.0
+
+
+def test_distinct_lines_keep_a_file_together_but_for_long_ones(spark, tmp_path):
+    copies = spark.range(2).select(F.lit("x").alias("NO"))
+    lines = spark.range(4000).selectExpr("id % 40 AS file_id", f"IF(id % 40 = 0, id * {ingest.RUN_LINES}, id) AS line_no").crossJoin(copies)
+    lines.repartition(8).write.parquet(f"{tmp_path}/lines")
+    found = ingest.distinct_lines(spark.read.parquet(f"{tmp_path}/lines"))
+    assert found.columns == lines.columns and found.count() == 4000
+    found.write.parquet(f"{tmp_path}/distinct")
+    places = spark.read.parquet(f"{tmp_path}/distinct").where("file_id > 0").select("file_id", F.input_file_name()).distinct()
+    assert places.count() == 39
