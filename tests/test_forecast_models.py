@@ -46,6 +46,15 @@ def test_lag_matches_brute_force_across_days_and_files(spark):
     assert got == want
 
 
+def test_lag_reads_its_rows_twice_only(spark, tmp_path):
+    spark.range(100).selectExpr(
+        "id AS file_id", "id AS line_no", "'s' AS station", "timestamp_ntz'2024-01-01 00:00:00' + make_interval(0, 0, 0, 0, id) AS ts",
+        "id / 7D AS pollution_index").write.parquet(f"{tmp_path}/complete")
+    lagged = forecast.lag_feature(spark.read.parquet(f"{tmp_path}/complete"))
+    assert lagged.count() == 99
+    assert lagged._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 2
+
+
 def test_hash_split_is_about_80_percent_and_stable(spark):
     df = spark.range(20000).select(F.lit(1).cast("bigint").alias("file_id"), F.col("id").alias("line_no"))
     a = forecast.hash_split(df)
