@@ -160,3 +160,13 @@ def test_current_levels_in_any_order_and_after_a_restart(spark, tmp_path):
             stream_levels.start_current_levels(lines, files, f"{folder}/levels", f"{folder}/checkpoint").awaitTermination()
         got = stream_levels.current_levels(spark, f"{folder}/levels").collect()
         assert {(r.station, r.measure): (r.ts, r.value) for r in got} == {k: (rank[0], value) for k, (rank, value) in want.items()}
+
+
+def test_current_levels_keep_one_row_of_state_per_station(spark, tmp_path):
+    raw, files = _tables(spark)
+    raw.write.parquet(f"{tmp_path}/landing")
+    query = stream_levels.start_current_levels(
+        spark.readStream.schema(raw.schema).parquet(f"{tmp_path}/landing"), files, f"{tmp_path}/levels", f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    rows = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"])
+    assert rows == _batch(raw, files)[0].select("station").distinct().count()

@@ -1,9 +1,9 @@
 """The newest value of every station's measures, kept while sensor lines stream in.
 
-The state holds one value per station and measure: the one with the greatest
-time, then file and line.  A late or repeated line has a smaller or equal rank,
+The state holds one row per station, with one value for each measure: the one with
+the greatest time, then file and line.  A late or repeated line has a smaller or equal rank,
 so it changes nothing, in whatever order lines arrive.  A missing value is no
-value and never hides an older one.  Each micro-batch writes only what it changed.
+value and never hides an older one.  Each micro-batch writes only the stations it has lines of.
 """
 
 from __future__ import annotations
@@ -22,10 +22,10 @@ KEY = ["station", "measure"]
 def newest_levels(lines: DataFrame, monitor_files: DataFrame) -> DataFrame:
     """``station``, ``measure`` and ``newest``, its latest value with time, file and line; for tables and streams."""
     readings = ingest.typed_readings(ingest.classify_lines(lines, monitor_files))
-    values = readings.select("station", "ts", "file_id", "line_no", F.inline(F.array(*[
-        F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in MEASURES])))
-    values = values.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    return values.groupBy(*KEY).agg(F.max(F.struct("ts", "file_id", "line_no", "value")).alias("newest"))
+    newest = readings.groupBy("station").agg(*[
+        F.max(F.when(F.col(m).isNotNull() & ~F.isnan(m), F.struct("ts", "file_id", "line_no", F.col(m).alias("value")))).alias(m) for m in MEASURES])
+    by_measure = F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("newest")) for m in MEASURES]))
+    return newest.select("station", by_measure).where(F.col("newest").isNotNull())
 
 
 def start_current_levels(lines: DataFrame, monitor_files: DataFrame, levels_dir: str, checkpoint_dir: str,
