@@ -219,3 +219,20 @@ def test_wide_rows_reach_python_in_small_batches(spark, monkeypatch):
     sizes = wide.mapInPandas(lambda found: (b.iloc[:1].assign(n=len(b))[["n"]] for b in found), "n long")
     assert max(r.n for r in sizes.collect()) <= 5
     spark.conf.set(key, before)
+
+
+def test_number_hashes_equal_those_of_columns(spark):
+    from tramair.functions.number_hashes import hash_int, hash_long
+
+    numbers = [0, 1, -1, 7, 3221238104, -(1 << 63), (1 << 63) - 1]
+    rows = spark.createDataFrame([(n,) for n in numbers], "n bigint").select("n", F.xxhash64(F.lit(42), F.lit(-3), "n").alias("h"))
+    want = {r.n: r.h for r in rows.collect()}
+    got = hash_long(np.array(numbers), hash_int(-3, hash_int(42))).astype(np.int64)
+    assert dict(zip(numbers, got.tolist())) == want
+
+
+def test_training_rows_are_not_written_while_growing_small_groups(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(models, "materialize", lambda df, label="stage": written.append((label, df.columns)) or df)
+    models.fit_trees(_series(spark), FEATURES, n_trees=3, features_per_node=2, bootstrap=True)
+    assert [label for label, _ in written] == ["large_groups", "tree_nodes"]
