@@ -170,3 +170,14 @@ def test_distinct_lines_keep_a_file_together_but_for_long_ones(spark, tmp_path):
     found.write.parquet(f"{tmp_path}/distinct")
     places = spark.read.parquet(f"{tmp_path}/distinct").where("file_id > 0").select("file_id", F.input_file_name()).distinct()
     assert places.count() == 39
+
+
+@pytest.mark.parametrize("accuracy", [10_000, 2])
+def test_exact_quartiles_of_long_histories_match_brute_force(spark, monkeypatch, accuracy):
+    monkeypatch.setattr(fences, "WHOLE_ROWS", 0)  # no station is short enough to be sorted in one task
+    test_exact_quartiles_match_brute_force(spark, accuracy)
+
+
+def test_short_histories_need_no_brackets(spark, monkeypatch):
+    monkeypatch.setattr(fences, "_bracketed_quartiles", None)
+    test_exact_quartiles_match_brute_force(spark, 10_000)
